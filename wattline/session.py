@@ -37,3 +37,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return value
+
+
+def output_dir(spark: SparkSession) -> str:
+    """Root for tables and exports written by the jobs: ``spark.wattline.output.dir`` when set,
+    else a folder below the shared checkpoint folder."""
+    value = spark.conf.get("spark.wattline.output.dir", None)
+    return value.rstrip("/") if value else f"{checkpoint_dir(spark).rstrip('/')}/wattline-output"
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` below :func:`output_dir`."""
+    import uuid
+
+    return f"{output_dir(spark)}/{job}/{uuid.uuid4().hex}"
