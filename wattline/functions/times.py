@@ -63,15 +63,18 @@ def week_ending_sunday(d: Column) -> Column:
     return F.date_add(d, (F.lit(8) - F.dayofweek(d)) % 7)
 
 
-def month_from_name(label: Column) -> Column:
-    """Month number (1-12) of an English month name, its first three letters or an alias,
-    compared after trimming and upper-casing; null otherwise."""
+def month_from_name(label: Column, aliases: bool = True) -> Column:
+    """Month number (1-12) of an English month name, its first three letters or (with
+    ``aliases``) an alias spelling, compared after trimming and upper-casing; null otherwise."""
     key = F.upper(F.trim(label))
-    pairs = []
+    spellings = {}
     for number, name in enumerate(MONTH_NAMES, start=1):
-        pairs += [F.lit(name), F.lit(number), F.lit(name[:3]), F.lit(number)]
-    for alias, number in MONTH_ALIASES.items():
-        pairs += [F.lit(alias), F.lit(number)]
+        spellings[name] = spellings[name[:3]] = number
+    if aliases:
+        spellings.update(MONTH_ALIASES)
+    pairs = []
+    for spelling, number in spellings.items():
+        pairs += [F.lit(spelling), F.lit(number)]
     return F.try_element_at(F.create_map(*pairs), key)
 
 
