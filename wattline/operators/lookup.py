@@ -33,19 +33,24 @@ def versions_at(
     start: str = "valid_from",
     end: str = "valid_to",
     broadcast_rows: int = REGISTER_BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
     """Validity-dated join: attach each version whose ``start <= at <= end`` (inclusive; a null
     end is open) on equal ``key``.
 
     With ``row_key`` (columns unique per fact row) only the version with the latest start is
-    kept; otherwise overlapping versions all match. Facts with no valid version drop out.
-    The equality on ``key`` keeps this an equi-join with a residual range filter.
+    kept (ties broken on the other version columns, so the pick is deterministic); otherwise
+    overlapping versions all match. Facts with no valid version drop out, or with ``how='left'``
+    are kept with null version columns. The equality on ``key`` keeps this an equi-join with a
+    residual range filter; a register small enough is broadcast, so the hot plant never lands in
+    one join task.
     """
     v = versions.withColumnRenamed(key, "_vkey")
-    cond = (F.col(key) == F.col("_vkey")) & (F.col(start) <= at) & (F.col(end).isNull() | (at <= F.col(end)))
-    joined = facts.join(broadcast_if_small(v, broadcast_rows), cond, "inner").drop("_vkey")
+    cond = (F.col("_vkey") == F.col(key)) & (F.col(start) <= at) & (F.col(end).isNull() | (at <= F.col(end)))
+    joined = facts.join(broadcast_if_small(v, broadcast_rows), cond, how).drop("_vkey")
     if row_key:
-        w = Window.partitionBy(*row_key).orderBy(F.col(start).desc())
+        others = [c for c in versions.columns if c not in (key, start)]
+        w = Window.partitionBy(*row_key).orderBy(F.col(start).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in others])
         joined = joined.withColumn("_vrank", F.row_number().over(w)).where("_vrank = 1").drop("_vrank")
     return joined
 

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from wattline.functions.numbers import nan_to_null
 from wattline.functions.times import hour_floor, local_to_utc as to_utc, week_ending_sunday
+from wattline.operators import contracts as K
 from wattline.operators import quality as Q
 from wattline.operators import vintages as V
 from wattline.operators.lookup import broadcast_if_small, versions_at
 from wattline.plans.register import COUNTRY_ISO3_SQL, RECODE_FUELS_SQL, enriched_register
+from wattline.sinks import tables as sinks
 from wattline.sources.tables import read_table
 
 READING_COLUMNS = ["plant_id", "reading_ts", "mw", "forecast_mw", "status", "file_path", "export_ts"]
@@ -200,6 +202,37 @@ SELECT country, product, utc_hour,
 FROM u WHERE utc_hour IS NOT NULL GROUP BY 1, 2, 3
 """
 
+LOOKUP_WITH_REJECTS_SQL = f"""
+WITH fuel AS ({RECODE_FUELS_SQL}),
+x AS (SELECT * FROM (
+  SELECT l.plant_id, l.reading_ts, p.valid_from, p.region, p.fuel_label,
+         row_number() OVER (PARTITION BY l.plant_id, l.reading_ts ORDER BY p.valid_from DESC) AS vr
+  FROM ({LATEST_SQL}) l LEFT JOIN plants p ON p.plant_id = l.plant_id
+   AND p.valid_from <= CAST(l.reading_ts AS DATE)
+   AND (p.valid_to IS NULL OR CAST(l.reading_ts AS DATE) <= p.valid_to)) v WHERE vr = 1)
+SELECT reason, label, count(*) AS rows FROM (
+  SELECT CASE WHEN x.valid_from IS NULL THEN 'no_version' WHEN x.region IS NULL THEN 'no_region'
+              WHEN f.product IS NULL THEN 'unmapped_fuel' END AS reason,
+         CASE WHEN x.valid_from IS NULL THEN CAST(x.plant_id AS VARCHAR) WHEN x.region IS NULL THEN x.region
+              ELSE x.fuel_label END AS label
+  FROM x LEFT JOIN fuel f ON f.fuel_label = x.fuel_label) y
+WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+STANDARDIZE_OBSERVATIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT plant_id, reading_ts, mw FROM plant_readings
+           WHERE mw IS NOT NULL AND NOT isnan(mw) AND mw > -30000 AND mw < 1000000),
+v AS (SELECT * FROM (
+  SELECT r.*, p.country, row_number() OVER (PARTITION BY r.plant_id, r.reading_ts, r.mw ORDER BY p.valid_from DESC) AS vr
+  FROM r JOIN plants p ON p.plant_id = r.plant_id AND p.valid_from <= CAST(r.reading_ts AS DATE)
+   AND (p.valid_to IS NULL OR CAST(r.reading_ts AS DATE) <= p.valid_to)) x WHERE vr = 1),
+s AS (SELECT plant_id, reading_ts, CAST(reading_ts AS DATE) AS local_date, country, sum(mw) AS value FROM v GROUP BY 1, 2, 3, 4),
+c AS ({COUNTRY_ISO3_SQL})
+SELECT s.plant_id, s.reading_ts AS local_datetime, s.local_date, c.iso3 AS country, s.value,
+       TIMESTAMP '2025-01-01 00:00:00' AS export_ts
+FROM s JOIN c ON c.country = s.country
+"""
+
 # ---------------------------------------------------------------------------------------------
 # DataFrame-level building blocks.
 
@@ -432,3 +465,116 @@ def plant_generation_mix(spark: SparkSession, root: str) -> DataFrame:
     register = enriched_register(read_table(spark, root, "plants"), read_table(spark, root, "term_vocabulary"),
                                  read_table(spark, root, "areas"))
     return generation_mix(latest_readings(readings), register)
+
+
+# Contract product names of the generation fuels, by vocabulary product code. Codes not listed
+# (refined oil products, liquids) have no electricity product and are reported by the check.
+GENERATION_PRODUCTS = {
+    "HYDRO": "Hydro", "WIND": "Wind", "SOLAR": "Solar", "NUCLEAR": "Nuclear", "COAL": "Coal",
+    "GAS": "Natural Gas", "OIL": "Oil", "GASDIES": "Diesel", "RESFUEL": "Oil", "CRUDE": "Oil",
+    "COMRENEW": "Biomass",
+}
+
+
+def generation_observations(mix: DataFrame, run_ts: dt.datetime, products: dict | None = None,
+                            source: str = "plant_readings") -> DataFrame:
+    """Electricity observations (metric ``Generation``) from a generation mix."""
+    names = F.create_map(*[F.lit(x) for kv in (products or GENERATION_PRODUCTS).items() for x in kv])
+    return mix.select(
+        F.col("utc_hour").alias("utc_datetime"), F.to_date("utc_hour").alias("utc_date"), "country",
+        F.lit("Generation").alias("metric"), F.try_element_at(names, F.col("product")).alias("product"),
+        F.lit(source).alias("source"), "value", F.lit(run_ts).cast("timestamp_ntz").alias("export_ts"))
+
+
+def electricity_contract_check(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Violations of the electricity observation contract by the generation observations built
+    from the readings: (rule, column_name, value, rows)."""
+    return K.contract_violations(generation_observations(plant_generation_mix(spark, root), run_ts), K.ELECTRICITY)
+
+
+def run_generation_mix(spark: SparkSession, root: str, table: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Build the generation observations, check them against the electricity contract (raising
+    on any violation, before writing), and append them with the run stamp. Returns the rows."""
+    obs = generation_observations(plant_generation_mix(spark, root), run_ts).persist()
+    K.assert_valid(obs, K.ELECTRICITY)
+    sinks.append(obs, table, partition_by=["utc_date"])
+    return obs
+
+
+def standardize_observations(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Readings standardised into observations; fails on empty input or an unknown country."""
+    return K.standardize(readings_table(spark, root, ["plant_id", "reading_ts", "mw"]),
+                         read_table(spark, root, "plants"), read_table(spark, root, "areas"), run_ts)
+
+
+def resolved_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Latest readings with their register version (latest valid_from), null where none, and
+    ``reason`` / ``label`` for readings that cannot be resolved to a region and fuel product."""
+    latest = latest_readings(readings_table(spark, root)).select("plant_id", "reading_ts", "mw")
+    register = enriched_register(read_table(spark, root, "plants"), read_table(spark, root, "term_vocabulary"),
+                                 read_table(spark, root, "areas"))
+    reg = register.select("plant_id", "valid_from", "valid_to", "region", "fuel_label", "product", "iso3")
+    attached = versions_at(latest, reg, "plant_id", F.to_date("reading_ts"), row_key=["plant_id", "reading_ts"], how="left")
+    reason = (F.when(F.col("valid_from").isNull(), "no_version").when(F.col("region").isNull(), "no_region")
+              .when(F.col("product").isNull(), "unmapped_fuel"))
+    label = (F.when(reason == "no_version", F.col("plant_id").cast("string"))
+             .when(reason == "no_region", F.col("region")).otherwise(F.col("fuel_label")))
+    return attached.withColumn("reason", reason).withColumn("label", label)
+
+
+def lookup_with_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Reject list: readings that do not resolve to a region and fuel, counted per reason and label."""
+    rows = resolved_readings(spark, root)
+    return rows.where(F.col("reason").isNotNull()).groupBy("reason", "label").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def run_lookup_with_rejects(spark: SparkSession, root: str, matched_table: str, rejects_table: str) -> DataFrame:
+    """Write resolved readings onward and rejected ones to the reject location, from one
+    persisted, flagged frame; returns the reject summary."""
+    rows = resolved_readings(spark, root).persist()
+    sinks.append(rows.where(F.col("reason").isNull()).drop("reason", "label"), matched_table)
+    sinks.append(rows.where(F.col("reason").isNotNull()), rejects_table)
+    summary = rows.where(F.col("reason").isNotNull()).groupBy("reason", "label").agg(F.count(F.lit(1)).alias("rows"))
+    return summary
+
+
+def run_file_audit(spark: SparkSession, root: str, table: str) -> int:
+    """Write the per-file audit as its own table version."""
+    return sinks.publish(Q.file_audit(readings_table(spark, root)), table)
+
+
+class NoFilePassedError(RuntimeError):
+    """Every landed file failed validation."""
+
+
+def run_quarantine(spark: SparkSession, root: str, clean_table: str, quarantine_table: str) -> DataFrame:
+    """Validate each file alone; append rows of passed files to the clean table and rows of
+    quarantined files to the quarantine location. Fails, writing nothing, if no file passes.
+    Input is never deleted."""
+    readings = readings_table(spark, root)
+    verdicts = Q.file_verdicts(readings, read_table(spark, root, "plants", ["plant_id"])).persist()
+    if verdicts.where(F.col("verdict") == "passed").limit(1).count() == 0:
+        raise NoFilePassedError("no landed file passed validation")
+    tagged = readings.join(broadcast_if_small(verdicts.select("file_path", "verdict")), "file_path")
+    sinks.append(tagged.where(F.col("verdict") == "passed").drop("verdict"), clean_table)
+    sinks.append(tagged.where(F.col("verdict") == "quarantined").drop("verdict"), quarantine_table)
+    return verdicts
+
+
+def run_append_vintage(spark: SparkSession, root: str, table: str, export_folder: str,
+                       run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Append the stamped readings to the observation table and write a dated CSV export."""
+    rows = append_vintage(spark, root, run_ts)
+    sinks.append(rows, table)
+    sinks.export_csv(rows, export_folder, run_ts.date())
+    return rows
+
+
+def run_archive_by_year(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Rewrite the raw readings as a year-partitioned Parquet table, replacing only the years
+    present in the input, and return the per-year summary of what the table now holds for them."""
+    readings = readings_table(spark, root).withColumn("year", F.year("reading_ts").cast("int"))
+    sinks.overwrite_partitions(readings, table, ["year"])
+    written = spark.read.parquet(table)
+    years = readings.select("year").distinct()
+    return year_summary(written.join(F.broadcast(years), "year", "left_semi"))
