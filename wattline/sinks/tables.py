@@ -81,7 +81,10 @@ def append(df: DataFrame, path: str, partition_by=None) -> None:
 def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite); a re-run
     for the same input replaces rather than duplicates them."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    # Cluster rows by partition value first so each partition gets one file per task, not one
+    # file per shuffle partition.
+    df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(*partition_by).parquet(path)
 
 
 def export_csv(df: DataFrame, folder: str, run_date: dt.date) -> str:
