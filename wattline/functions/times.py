@@ -34,21 +34,21 @@ def local_to_utc(local_ts: Column, zone: Column | str) -> Column:
       forward (New York 2021-03-14 02:30 gives 07:00 UTC);
     * a local time that occurs twice gives null (New York 2021-11-07 01:30).
 
-    Let ``u`` be Spark's plain conversion. The time was skipped if ``u`` does not convert back to
-    it; it is repeated if ``u`` plus or minus one hour also converts back to it. This assumes
-    one-hour changes that start on the hour, which holds for the zones the feeds use.
+    Let ``u`` be Spark's plain conversion, which shifts a skipped time forward by the gap and
+    resolves a repeated time to its earlier instant. The time was skipped if ``u`` does not
+    convert back to it; the start of its hour, shifted forward, is then ``u`` less the minutes
+    and seconds past the hour. It is repeated if ``u`` plus one hour also converts back to it.
+    Three zone conversions per row; this assumes one-hour changes that start on the hour, which
+    holds for the zones the feeds use.
     """
     zone = _as_column(zone)
-    utc, hour = F.lit("UTC"), _one_hour()
+    utc = F.lit("UTC")
     u = F.convert_timezone(zone, utc, local_ts)
-    back = F.convert_timezone(utc, zone, u)
-    skipped = back != local_ts
-    repeated = (F.convert_timezone(utc, zone, u + hour) == local_ts) | (
-        F.convert_timezone(utc, zone, u - hour) == local_ts
-    )
-    hour_start = F.convert_timezone(zone, utc, hour_floor(local_ts))
+    skipped = F.convert_timezone(utc, zone, u) != local_ts
+    repeated = F.convert_timezone(utc, zone, u + _one_hour()) == local_ts
+    past_hour = local_ts - hour_floor(local_ts)
     return F.when(local_ts.isNull() | zone.isNull(), F.lit(None).cast("timestamp_ntz")) \
-        .when(skipped, hour_start) \
+        .when(skipped, u - past_hour) \
         .when(repeated, F.lit(None).cast("timestamp_ntz")) \
         .otherwise(u)
 

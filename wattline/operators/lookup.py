@@ -19,9 +19,14 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = REGISTER_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only for a side proven to hold at most ``max_rows`` rows."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_rows: int = REGISTER_BROADCAST_ROWS, small: bool | None = None) -> DataFrame:
+    """Broadcast hint only for a side proven to hold at most ``max_rows`` rows.
+
+    ``small`` passes a bound the caller has already proven (for instance on the table a lookup
+    was derived from), which saves the counting job."""
+    if small is None:
+        small = has_at_most(df, max_rows)
+    return F.broadcast(df) if small else df
 
 
 def versions_at(
@@ -34,6 +39,7 @@ def versions_at(
     end: str = "valid_to",
     broadcast_rows: int = REGISTER_BROADCAST_ROWS,
     how: str = "inner",
+    small: bool | None = None,
 ) -> DataFrame:
     """Validity-dated join: attach each version whose ``start <= at <= end`` (inclusive; a null
     end is open) on equal ``key``.
@@ -47,7 +53,7 @@ def versions_at(
     """
     v = versions.withColumnRenamed(key, "_vkey")
     cond = (F.col("_vkey") == F.col(key)) & (F.col(start) <= at) & (F.col(end).isNull() | (at <= F.col(end)))
-    joined = facts.join(broadcast_if_small(v, broadcast_rows), cond, how).drop("_vkey")
+    joined = facts.join(broadcast_if_small(v, broadcast_rows, small), cond, how).drop("_vkey")
     if row_key:
         others = [c for c in versions.columns if c not in (key, start)]
         w = Window.partitionBy(*row_key).orderBy(F.col(start).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in others])
@@ -56,7 +62,7 @@ def versions_at(
 
 
 def country_iso3(labels: DataFrame, label_col: str, areas: DataFrame, out: str = "iso3",
-                 matched: str | None = "matched") -> DataFrame:
+                 matched: str | None = "matched", small: bool | None = None) -> DataFrame:
     """Resolve country labels to ISO alpha-3.
 
     Tried in order: the area whose ``long_name`` equals the label, then whose ``iso_alpha_2``
@@ -70,10 +76,12 @@ def country_iso3(labels: DataFrame, label_col: str, areas: DataFrame, out: str =
         .agg(F.min("iso_alpha_3").alias("_iso"))
     lab = F.col(label_col)
     res = labels
+    if small is None:
+        small = has_at_most(areas, 100_000)
     for tag, table, key in (("n", by_name, lab), ("a", by_a2, lab),
                             ("c", by_name, F.substring_index(lab, ",", 1))):
         t = broadcast_if_small(table.select(F.col("_k").alias(f"_k{tag}"), F.col("_iso").alias(f"_iso{tag}"),
-                                            F.lit(True).alias(f"_hit{tag}")), 100_000)
+                                            F.lit(True).alias(f"_hit{tag}")), small=small)
         res = res.join(t, key == F.col(f"_k{tag}"), "left").drop(f"_k{tag}")
     iso = (F.when(F.col("_hitn"), F.col("_ison")).when(F.col("_hita"), F.col("_isoa"))
            .when(F.col("_hitc"), F.col("_isoc")).otherwise(lab))

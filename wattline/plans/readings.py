@@ -18,7 +18,7 @@ from wattline.functions.times import hour_floor, local_to_utc as to_utc, week_en
 from wattline.operators import contracts as K
 from wattline.operators import quality as Q
 from wattline.operators import vintages as V
-from wattline.operators.lookup import broadcast_if_small, versions_at
+from wattline.operators.lookup import REGISTER_BROADCAST_ROWS, broadcast_if_small, has_at_most, versions_at
 from wattline.plans.register import COUNTRY_ISO3_SQL, RECODE_FUELS_SQL, enriched_register
 from wattline.sinks import tables as sinks
 from wattline.sources.tables import read_table
@@ -245,17 +245,17 @@ def latest_readings(readings: DataFrame, count_col: str | None = None) -> DataFr
     return V.latest_vintage(readings, count_col=count_col)
 
 
-def attach_version(readings: DataFrame, register: DataFrame, latest_only: bool = True) -> DataFrame:
+def attach_version(readings: DataFrame, register: DataFrame, latest_only: bool = True, small: bool | None = None) -> DataFrame:
     """Attach the register version valid on the reading's local date (inclusive range, open end).
 
     ``latest_only`` keeps one version per reading, the latest ``valid_from``; the ranking window
     is keyed like the vintage window, so it reuses that shuffle.
     """
     row_key = ["plant_id", "reading_ts"] if latest_only else None
-    return versions_at(readings, register, "plant_id", F.to_date("reading_ts"), row_key=row_key)
+    return versions_at(readings, register, "plant_id", F.to_date("reading_ts"), row_key=row_key, small=small)
 
 
-def generation_mix(latest: DataFrame, register: DataFrame) -> DataFrame:
+def generation_mix(latest: DataFrame, register: DataFrame, small: bool | None = None) -> DataFrame:
     """Total generation per country, product and UTC hour from latest-vintage readings and an
     enriched register (see :func:`wattline.plans.register.enriched_register`).
 
@@ -265,7 +265,7 @@ def generation_mix(latest: DataFrame, register: DataFrame) -> DataFrame:
     """
     valid = Q.bound_values(latest.select("plant_id", "reading_ts", "mw"))
     reg = register.select("plant_id", "valid_from", "valid_to", "product", "iso3", "time_zone")
-    attached = attach_version(valid, reg).where(F.col("product").isNotNull())
+    attached = attach_version(valid, reg, small=small).where(F.col("product").isNotNull())
     hourly = attached.withColumn("utc_hour", to_utc(hour_floor(F.col("reading_ts")), F.col("time_zone"))) \
         .where(F.col("utc_hour").isNotNull())
     totals = hourly.groupBy(F.col("iso3").alias("country"), "product", "utc_hour").agg(F.sum("mw").alias("value"))
@@ -462,9 +462,10 @@ def profile_columns(spark: SparkSession, root: str) -> DataFrame:
 def plant_generation_mix(spark: SparkSession, root: str) -> DataFrame:
     """Total generation per country, fuel product and UTC hour."""
     readings = readings_table(spark, root, ["plant_id", "reading_ts", "mw", "forecast_mw", "status", "file_path", "export_ts"])
-    register = enriched_register(read_table(spark, root, "plants"), read_table(spark, root, "term_vocabulary"),
-                                 read_table(spark, root, "areas"))
-    return generation_mix(latest_readings(readings), register)
+    plants = read_table(spark, root, "plants")
+    small = has_at_most(plants, REGISTER_BROADCAST_ROWS)
+    register = enriched_register(plants, read_table(spark, root, "term_vocabulary"), read_table(spark, root, "areas"), small)
+    return generation_mix(latest_readings(readings), register, small)
 
 
 # Contract product names of the generation fuels, by vocabulary product code. Codes not listed

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wattline.functions.text import make_code
 from wattline.functions.text import normalize_text as normalize
 from wattline.operators.lookup import country_iso3 as resolve_country
-from wattline.operators.lookup import broadcast_if_small, tag_texts
+from wattline.operators.lookup import REGISTER_BROADCAST_ROWS, broadcast_if_small, has_at_most, tag_texts
 from wattline.sources.tables import read_table
 
 # DuckDB reference for the normalised labels.
@@ -92,14 +92,17 @@ def recode_fuels(spark: SparkSession, root: str) -> DataFrame:
     return fuel_products(read_table(spark, root, "plants", ["fuel_label"]), read_table(spark, root, "term_vocabulary"))
 
 
-def enriched_register(plants: DataFrame, vocabulary: DataFrame, areas: DataFrame) -> DataFrame:
+def enriched_register(plants: DataFrame, vocabulary: DataFrame, areas: DataFrame, small: bool | None = None) -> DataFrame:
     """The plant register with ``product`` (recoded fuel) and ``iso3`` / ``country_matched``.
 
-    Labels are resolved once per distinct value and joined back; the register is far smaller
-    than the readings, and the label tables are smaller still.
+    Labels are resolved once per distinct value and joined back. One bounded count on the
+    register proves the size of everything derived from it (distinct labels cannot outnumber
+    register rows), so the label tables are broadcast without further counting jobs.
     """
+    if small is None:
+        small = has_at_most(plants, REGISTER_BROADCAST_ROWS)
     products = fuel_products(plants, vocabulary)
     countries = resolve_country(plants.select("country").where(F.col("country").isNotNull()).distinct(),
-                                "country", areas, out="iso3", matched="country_matched")
-    return plants.join(broadcast_if_small(products), "fuel_label", "left") \
-        .join(broadcast_if_small(countries), "country", "left")
+                                "country", areas, out="iso3", matched="country_matched", small=small)
+    return plants.join(broadcast_if_small(products, small=small), "fuel_label", "left") \
+        .join(broadcast_if_small(countries, small=small), "country", "left")
