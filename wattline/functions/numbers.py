@@ -34,3 +34,45 @@ def parse_locale_decimal(c: Column) -> Column:
     """
     text = F.translate(F.trim(c), ",", ".")
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
+
+
+# Barrels in one cubic metre.
+BARRELS_PER_CUBIC_METRE = 6.289811
+# Multipliers of scale words in macro tables; a missing word means units.
+SCALE_WORDS = {"Billions": 1e9, "Millions": 1e6, "Thousands": 1e3, "Units": 1.0}
+
+
+def extract_number(c: Column, percent: bool = False) -> Column:
+    """First number in the text (``12%`` with ``percent`` gives 0.12); null if there is none."""
+    n = F.regexp_extract(c, r"(-?[0-9]+(?:\.[0-9]+)?)", 1)
+    value = F.when(n != "", n.try_cast("double"))
+    if percent:
+        value = F.when(c.rlike(r"%"), value / 100).otherwise(value)
+    return value
+
+
+def split_quote(c: Column) -> Column:
+    """A price with a trailing ``A`` (ask) or ``B`` (bid): struct(price, side)."""
+    m = F.regexp_extract(c, r"^\s*(-?[0-9]+(?:\.[0-9]+)?)\s*([AB]?)\s*$", 1)
+    side = F.regexp_extract(c, r"^\s*(-?[0-9]+(?:\.[0-9]+)?)\s*([AB]?)\s*$", 2)
+    return F.struct(F.when(m != "", m.try_cast("double")).alias("price"),
+                    F.when(side == "A", "Ask").when(side == "B", "Bid").alias("side"))
+
+
+def to_kbd(volume: Column, period_start: Column, unit: str = "bbl", digits: int = 3) -> Column:
+    """Monthly volume to thousand barrels a day: bbl / 1000 / days in the month, rounded half to
+    even. ``unit='m3'`` converts cubic metres to barrels first."""
+    bbl = volume * BARRELS_PER_CUBIC_METRE if unit == "m3" else volume
+    return F.bround(bbl / 1000 / F.dayofmonth(F.last_day(period_start)), digits)
+
+
+def rescale(c: Column, factor: float, digits: int | None = None) -> Column:
+    """Multiply by a unit factor (kg to kt is 1e-6, GWh/day to MW is 1000/24), optionally rounded."""
+    v = c * F.lit(factor)
+    return F.bround(v, digits) if digits is not None else v
+
+
+def apply_scale(value: Column, word: Column) -> Column:
+    """Multiply by the scale word (Billions, Millions, Thousands, Units); null means units."""
+    m = F.create_map(*[F.lit(x) for kv in SCALE_WORDS.items() for x in kv])
+    return value * F.coalesce(F.try_element_at(m, word), F.lit(1.0))

@@ -101,3 +101,69 @@ def period_start(code: Column) -> Column:
                                      F.substring(code, 1, 1).cast("int") * 3 - 2, F.lit(1)))
         .when(monthly & month.isNotNull(), F.make_date(F.substring(code, 4, 4).cast("int"), month, F.lit(1)))
     )
+
+
+def fiscal_year(d: Column, start_month: int = 4) -> Column:
+    """Fiscal year (named by its starting calendar year) of date ``d``; April start by default."""
+    return F.year(F.add_months(d, 1 - start_month))
+
+
+def fiscal_month_start(fiscal_year_col: Column, month: Column, start_month: int = 4) -> Column:
+    """Calendar month start of a month number within a fiscal year: January of fiscal 2020 is
+    January 2021 when the year starts in April."""
+    year = F.when(month >= start_month, fiscal_year_col).otherwise(fiscal_year_col + 1)
+    return F.make_date(year, month, F.lit(1))
+
+
+def slot_start(day: Column, slot: Column, minutes: int = 60, base: int = 1) -> Column:
+    """Start of a numbered slot of a day: hour-ending 1-24 (``minutes=60, base=1``), half-hour
+    1-48 (``minutes=30``) or a 0-based hour (``base=0``). Hour-ending 24 is 23:00 the same day."""
+    offset = (slot - F.lit(base)) * minutes
+    return F.timestamp_add("MINUTE", offset, F.to_timestamp_ntz(F.date_format(day, "yyyy-MM-dd")))
+
+
+def wall_clock(ts: Column) -> Column:
+    """Drop the zone but keep the clock reading (session zone is UTC)."""
+    return ts.cast("timestamp_ntz")
+
+
+def from_epoch_days(c: Column) -> Column:
+    return F.date_from_unix_date(c.cast("int"))
+
+
+def from_epoch_seconds(c: Column) -> Column:
+    return F.timestamp_seconds(c).cast("timestamp_ntz")
+
+
+def from_parts(year: Column, month0: Column, day: Column, hour: Column | None = None) -> Column:
+    """Timestamp from parts with a 0-based month."""
+    return F.try_make_timestamp_ntz(year, month0 + 1, day, hour if hour is not None else F.lit(0), F.lit(0), F.lit(0))
+
+
+def calendar_anchor(d: Column, anchor: str) -> Column:
+    """Monday of the week, the latest Thursday on or before, month start or end, ISO week, or
+    hour floor."""
+    if anchor == "monday":
+        return F.date_trunc("week", d).cast("date")
+    if anchor == "thursday":
+        return F.date_sub(F.next_day(d, "Thu"), 7)
+    if anchor == "month_start":
+        return F.trunc(d, "month")
+    if anchor == "month_end":
+        return F.last_day(d)
+    if anchor == "iso_week":
+        return F.weekofyear(d)
+    if anchor == "hour":
+        return hour_floor(d)
+    raise ValueError(anchor)
+
+
+def parse_time(c: Column, formats: list[str], two_digit_year_pivot: int = 69) -> Column:
+    """Parse with the first format that fits; a weekday name prefix is stripped first (Spark
+    patterns cannot parse it), and two-digit years from ``pivot`` to 99 mean 19xx."""
+    text = F.regexp_replace(F.trim(c), r"^(?i)(mon|tue|wed|thu|fri|sat|sun)[a-z]*,?\s+", "")
+    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]).cast("timestamp_ntz")
+    if all("yy" in f and "yyyy" not in f for f in formats):
+        parsed = F.when(F.year(parsed) >= 2000 + two_digit_year_pivot,
+                        F.timestamp_add("YEAR", F.lit(-100), parsed)).otherwise(parsed)
+    return parsed

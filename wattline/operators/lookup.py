@@ -193,3 +193,87 @@ def convert_units(points: DataFrame, unit_col: str, value_col: str, unit_factors
     joined = points.join(lk, key == F.col("label_key"), "inner")
     return joined.withColumn(value_col, F.col(value_col) * F.col("_factor")) \
         .withColumn(unit_col, F.col("_std_unit")).drop("label_key", "_std_unit", "_factor")
+
+
+class UnmappedKeysError(ValueError):
+    """A strict lookup found keys with no match."""
+
+
+def enrich(df: DataFrame, dim: DataFrame, on, max_rows: int = REGISTER_BROADCAST_ROWS) -> DataFrame:
+    """Left equi-join; rows without a match keep nulls, duplicate lookup keys multiply rows."""
+    return df.join(broadcast_if_small(dim, max_rows), on, "left")
+
+
+def match(df: DataFrame, dim: DataFrame, on, max_rows: int = REGISTER_BROADCAST_ROWS) -> DataFrame:
+    """Inner equi-join; unmatched rows vanish."""
+    return df.join(broadcast_if_small(dim, max_rows), on, "inner")
+
+
+def semi_anti(df: DataFrame, other: DataFrame, on, keep: bool = True) -> DataFrame:
+    """Rows whose key is (``keep``) or is not in ``other``."""
+    return df.join(other.select(*([on] if isinstance(on, str) else on)).distinct(), on, "left_semi" if keep else "left_anti")
+
+
+def lookup_strict(df: DataFrame, dim: DataFrame, on: str, sample: int = 20) -> DataFrame:
+    """Inner join that first raises :class:`UnmappedKeysError` listing up to ``sample`` unmapped
+    keys; only that bounded sample reaches the driver."""
+    missing = df.select(on).distinct().join(dim.select(on).distinct(), on, "left_anti").limit(sample).collect()
+    if missing:
+        raise UnmappedKeysError(f"unmapped {on}: " + ", ".join(repr(r[0]) for r in missing))
+    return match(df, dim, on)
+
+
+def split_matches(df: DataFrame, lookups: list[tuple[DataFrame, str, str]]):
+    """Left-join each (dim, key, name) lookup with a match flag. Returns (matched, rejects):
+    rows that matched every lookup, and (lookup, key value, rows) for each miss."""
+    out = df
+    flags = []
+    for dim, key, name in lookups:
+        flag = f"_hit_{name}"
+        out = out.join(broadcast_if_small(dim.withColumn(flag, F.lit(True))), key, "left")
+        flags.append((flag, key, name))
+    ok = F.lit(True)
+    for flag, _, _ in flags:
+        ok = ok & F.col(flag).isNotNull()
+    matched = out.where(ok).drop(*[f for f, _, _ in flags])
+    misses = None
+    for flag, key, name in flags:
+        part = out.where(F.col(flag).isNull()).groupBy(F.col(key).cast("string").alias("value")) \
+            .agg(F.count(F.lit(1)).alias("rows")).withColumn("lookup", F.lit(name))
+        misses = part if misses is None else misses.unionByName(part)
+    return matched, misses.select("lookup", "value", "rows")
+
+
+def recode(df: DataFrame, column: str, mapping: dict, out: str | None = None, on_missing: str = "null",
+           other: str = "Other") -> DataFrame:
+    """Dictionary lookup through a map literal. A miss gives null (``null``), the input
+    (``keep``) or ``other`` (``other``); ``error`` raises listing the unmapped values."""
+    m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    hit = F.try_element_at(m, F.col(column))
+    target = out or column
+    if on_missing == "error":
+        bad = df.where(hit.isNull() & F.col(column).isNotNull()).select(column).distinct().limit(20).collect()
+        if bad:
+            raise UnmappedKeysError(f"unmapped {column}: " + ", ".join(repr(r[0]) for r in bad))
+    fallback = {"null": F.lit(None).cast("string"), "keep": F.col(column), "other": F.lit(other),
+                "error": F.lit(None).cast("string")}[on_missing]
+    return df.withColumn(target, F.coalesce(hit, fallback))
+
+
+def resolve_cascade(df: DataFrame, column: str, aliases: DataFrame, out: str = "code") -> DataFrame:
+    """Resolve labels through a priority-ranked alias table ``(alias, code, priority)``: the
+    lowest priority that matches wins, in one join on distinct labels."""
+    labels = df.select(column).distinct()
+    best = labels.join(broadcast_if_small(aliases), F.col(column) == F.col("alias")) \
+        .groupBy(column).agg(F.min(F.struct("priority", "code"))["code"].alias(out))
+    return df.join(best, column, "left")
+
+
+def align_series(frames: dict, on) -> DataFrame:
+    """Full outer alignment of several series on ``on``; each frame's value columns are prefixed
+    with its name."""
+    out = None
+    for name, frame in frames.items():
+        renamed = frame.select(*on, *[F.col(c).alias(f"{name}_{c}") for c in frame.columns if c not in on])
+        out = renamed if out is None else out.join(renamed, on, "full")
+    return out

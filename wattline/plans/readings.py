@@ -331,8 +331,9 @@ def plant_attributes_at_time(spark: SparkSession, root: str) -> DataFrame:
 
 def local_to_utc(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct local reading time and plant zone, converted to UTC."""
-    times = readings_table(spark, root, ["plant_id", "reading_ts"]).distinct()
+    times = readings_table(spark, root, ["plant_id", "reading_ts"])
     zones = read_table(spark, root, "plants", ["plant_id", "time_zone"]).distinct()
+    # One aggregate (with map-side combining) after a broadcast join: no shuffle of raw rows.
     pairs = times.join(broadcast_if_small(zones), "plant_id").select("reading_ts", "time_zone").distinct()
     utc = to_utc(F.col("reading_ts"), F.col("time_zone"))
     return pairs.select("reading_ts", "time_zone", utc.alias("utc_ts"), F.to_date(utc).alias("utc_date"))
