@@ -10,7 +10,7 @@ import duckdb
 
 TABLE_NAMES = (
     "plant_readings", "plants", "source_files", "source_manifest", "fact_store", "fact_batch",
-    "series_feed", "sheet_cells", "areas", "term_vocabulary", "unit_factors",
+    "series_feed", "sheet_cells", "areas", "term_vocabulary", "unit_factors", "pages",
 )
 
 
