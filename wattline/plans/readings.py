@@ -580,3 +580,22 @@ def run_archive_by_year(spark: SparkSession, root: str, table: str) -> DataFrame
     written = spark.read.parquet(table)
     years = readings.select("year").distinct()
     return year_summary(written.join(F.broadcast(years), "year", "left_semi"))
+
+
+def feed_of(path_col: str = "file_path") -> F.Column:
+    """The landing feed (utility or market operator) a file came from: the folder after
+    ``landing/`` in its path."""
+    return F.regexp_extract(F.col(path_col), r"(?:^|/)landing/([^/]+)/", 1)
+
+
+def utility_demand(spark: SparkSession, root: str, scale: float = 10.0) -> DataFrame:
+    """Hourly demand per utility: latest vintages of on-the-hour readings, without marker lines,
+    zeros or missing values, summed per utility (the landing feed) and local hour, in landed
+    units of ten MW multiplied by ``scale``."""
+    latest = latest_readings(readings_table(spark, root))
+    clean = Q.drop_sentinels(latest).where(F.col("mw").isNotNull() & ~F.isnan("mw"))
+    hourly = clean.where((F.minute("reading_ts") == 0) & (F.second("reading_ts") == 0))
+    return hourly.groupBy(feed_of().alias("utility"), F.col("reading_ts").alias("local_datetime")).agg(
+        (F.sum("mw") * scale).alias("value")).select(
+        "utility", "local_datetime", F.to_date("local_datetime").alias("local_date"),
+        F.lit("Demand").alias("metric"), F.lit("ELE").alias("product"), "value")
