@@ -6,7 +6,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock (all stored times are zone-less), AQE for runtime
 # re-planning (partition coalescing, skew-join splitting, broadcast conversion) and no web UI.
+# The pre-shuffle top-1 of ranking windows is off: vintages of one (plant, time) arrive in
+# different files, so a map-side sort of every row before the shuffle removes almost nothing
+# and made vintage selection 2.5x slower.
 DEFAULT_CONF = {
+    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
