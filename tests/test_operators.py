@@ -177,3 +177,14 @@ def test_text_helpers(spark):
     meta = spark.createDataFrame([("x", None)], "a string, b string").select(pack_metadata(["a", "b"]).alias("m"))
     assert meta.first().m == '{"a":"x"}'
     assert meta.select(*unpack_metadata(F.col("m"), ["a", "b"]).values()).first()[1] == "None"
+
+
+def test_update_members_and_star_join(spark):
+    dim = spark.createDataFrame([("A", "old", 1), ("B", "keep", 2)], "code string, long_name string, n int")
+    cand = spark.createDataFrame([("A", "new", 9), ("Z", "ignored", 0)], "code string, long_name string, n int")
+    got = {r.code: (r.long_name, r.n) for r in M.update_members(dim, cand).collect()}
+    assert got == {"A": ("new", 9), "B": ("keep", 2)}
+    areas = spark.createDataFrame([("FRA", "France"), ("DEU", "Germany")], "code string, name string")
+    trade = spark.createDataFrame([("FRA", "DEU", 1.0), ("FRA", "XXX", 2.0)], "origin string, dest string, v double")
+    out = LK.star_join(trade, [(areas, "origin", "code", "o"), (areas, "dest", "code", "d")]).orderBy("v").collect()
+    assert (out[0].o_name, out[0].d_name) == ("France", "Germany") and out[1].d_name is None

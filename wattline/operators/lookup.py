@@ -277,3 +277,14 @@ def align_series(frames: dict, on) -> DataFrame:
         renamed = frame.select(*on, *[F.col(c).alias(f"{name}_{c}") for c in frame.columns if c not in on])
         out = renamed if out is None else out.join(renamed, on, "full")
     return out
+
+
+def star_join(fact: DataFrame, roles: list[tuple[DataFrame, str, str, str]], how: str = "left") -> DataFrame:
+    """Join a fact to its dimensions, one (dim, fact_key, dim_key, prefix) per role; the same
+    dimension can serve several roles (origin and destination area). Dimension columns are
+    prefixed with the role, and each dimension is broadcast when proven small."""
+    out = fact
+    for dim, fact_key, dim_key, prefix in roles:
+        renamed = dim.select(*[F.col(c).alias(f"{prefix}_{c}") for c in dim.columns])
+        out = out.join(broadcast_if_small(renamed), F.col(fact_key) == F.col(f"{prefix}_{dim_key}"), how)
+    return out
