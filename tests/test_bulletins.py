@@ -52,3 +52,11 @@ def test_utility_demand_matches_recomputation(spark, data_dir):
     merged = got.merge(expected, left_on=["utility", "local_datetime"], right_on=["utility", "reading_ts"])
     assert len(merged) == len(expected)
     assert ((merged.value_x - merged.value_y).abs() < 1e-6).all()
+
+
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
+def test_utility_demand_matches_reference_sql(spark, request, which):
+    from tests.oracle import assert_same
+
+    root = request.getfixturevalue(which)
+    assert_same(R.utility_demand(spark, root), duck(root), R.UTILITY_DEMAND_SQL)

@@ -28,3 +28,9 @@ def test_load_twice_changes_nothing(spark, data_dir, tmp_path):
     assert v1.exceptAll(v2).count() == 0 and v2.exceptAll(v1).count() == 0
     assert sinks.committed_versions(spark, facts) == [1, 2]
     assert sinks.read_current(spark, ents).count() == sinks.read_current(spark, ents).select("code").distinct().count()
+
+
+def test_field_production_matches_reference_sql(spark, data_dir):
+    from tests.oracle import assert_same
+
+    assert_same(P.field_production(spark, data_dir), duck(data_dir), P.FIELD_PRODUCTION_SQL)

@@ -27,6 +27,22 @@ from wattline.sources.tables import read_table
 PROVIDER = "LANDED"
 RUN_TS = dt.datetime(2025, 1, 1)
 
+# DuckDB reference SQL for the facts of changed field files.
+FIELD_PRODUCTION_SQL = f"""
+WITH c AS ({MF.CHANGED_SOURCES_SQL}),
+f AS (SELECT s.code, 'FIELD_' || regexp_replace(upper(trim(split_part(regexp_extract(s.path, '([^/]+?)(\\.[^./]*)?$', 1), '(', 1))),
+                                                '\\s+', '_', 'g') AS entity
+      FROM source_files s JOIN c USING (code)),
+p AS (SELECT code, CAST(date_trunc('month', obs_date) AS DATE) AS m, value FROM ({MF.PARSE_LANDED_CSV_SQL}) x
+      WHERE obs_date IS NOT NULL),
+g AS (SELECT code, m, sum(value) AS volume FROM p GROUP BY code, m HAVING count(value) > 0)
+SELECT 'LANDED' AS provider, g.code AS source, 'None' AS area, 'None' AS to_area, f.entity, 'None' AS detail,
+       'CRUDE' AS product, 'INDPROD' AS flow, 'None' AS sector, 'Monthly' AS frequency,
+       upper(strftime(g.m, '%b%Y')) AS period, 'KBD' AS unit, true AS original,
+       round_even(g.volume / 1000 / day(last_day(g.m)), 3) AS value
+FROM g JOIN f USING (code)
+"""
+
 
 def field_entities(files: DataFrame, stored: DataFrame) -> DataFrame:
     """One entity member per landed field file: code from the file name, long name from the

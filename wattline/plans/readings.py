@@ -233,6 +233,15 @@ SELECT s.plant_id, s.reading_ts AS local_datetime, s.local_date, c.iso3 AS count
 FROM s JOIN c ON c.country = s.country
 """
 
+UTILITY_DEMAND_SQL = f"""
+SELECT utility, reading_ts AS local_datetime, CAST(reading_ts AS DATE) AS local_date, 'Demand' AS metric,
+       'ELE' AS product, sum(mw) * 10 AS value
+FROM (SELECT *, regexp_extract(file_path, '(?:^|/)landing/([^/]+)/', 1) AS utility FROM ({LATEST_SQL}) l) x
+WHERE mw IS NOT NULL AND NOT isnan(mw) AND mw <> 0 AND minute(reading_ts) = 0 AND second(reading_ts) = 0
+  AND (status IS NULL OR lower(trim(status)) NOT IN ('x', 'holiday', 'expired', 'eof'))
+GROUP BY utility, reading_ts
+"""
+
 # ---------------------------------------------------------------------------------------------
 # DataFrame-level building blocks.
 
