@@ -45,9 +45,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def output_dir(spark: SparkSession) -> str:
     """Root for tables and exports written by the jobs: ``spark.wattline.output.dir`` when set,
-    else a folder below the shared checkpoint folder."""
+    else a folder below the shared checkpoint folder, else below the SQL warehouse folder."""
     value = spark.conf.get("spark.wattline.output.dir", None)
-    return value.rstrip("/") if value else f"{checkpoint_dir(spark).rstrip('/')}/wattline-output"
+    if value:
+        return value.rstrip("/")
+    chk = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = chk or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/wattline-output"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
