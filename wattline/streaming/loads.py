@@ -166,8 +166,14 @@ def generation_mix_batch(register: DataFrame, latest_table: str, mix_table: str,
                                                        F.date_add("utc_date", 1))).alias("reading_date")).distinct()
         latest = spark.read.parquet(latest_table).join(broadcast_if_small(local_days), "reading_date", "left_semi")
         totals = mix(latest.select(*READING_COLUMNS), register).withColumn("utc_date", F.to_date("utc_hour"))
-        totals = totals.join(broadcast_if_small(utc_days), "utc_date", "left_semi").checkpoint()
-        sinks.overwrite_partitions(totals, mix_table, ["utc_date"])
+        totals = totals.join(broadcast_if_small(utc_days), "utc_date", "left_semi")
+        # One marker row (null product) per touched date, so a date whose totals all vanished
+        # is still rewritten; readers drop the markers.
+        markers = utc_days.select(F.lit(None).cast("string").alias("country"), F.lit(None).cast("string").alias("product"),
+                                  F.lit(None).cast("timestamp_ntz").alias("utc_hour"), F.lit(None).cast("double").alias("value"),
+                                  "utc_date")
+        out = totals.select("country", "product", "utc_hour", "value", "utc_date").unionByName(markers).checkpoint()
+        sinks.overwrite_partitions(out, mix_table, ["utc_date"])
 
     return run
 
@@ -178,7 +184,8 @@ def start_generation_mix(stream: DataFrame, register: DataFrame, latest_table: s
 
 
 def read_mix(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("country", "product", "utc_hour", "value")
+    """The live generation totals, without the per-date marker rows."""
+    return spark.read.parquet(table).where(F.col("product").isNotNull()).select("country", "product", "utc_hour", "value")
 
 
 __all__ = [
