@@ -19,6 +19,7 @@ CASES = [
     ("export_csv", FX.export_csv, FX.EXPORT_CSV_SQL),
     ("compact_fact_store", FX.compact_fact_store, FX.COMPACT_FACT_STORE_SQL),
     ("check_rules", FX.check_rules, FX.CHECK_RULES_SQL),
+    ("world_oil_balance", FX.world_oil_balance, FX.WORLD_OIL_BALANCE_SQL),
 ]
 
 

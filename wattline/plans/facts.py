@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.numbers import nan_to_null
+from wattline.functions.times import period_start
 from wattline.operators import merge as M
 from wattline.operators.lookup import broadcast_if_small
 from wattline.operators.quality import Rule
@@ -124,6 +125,27 @@ UNION ALL SELECT 'value_present', count(*) FILTER (WHERE value IS NULL OR isnan(
 """
 
 
+WORLD_OIL_BALANCE_SQL = """
+WITH v AS (SELECT dimension, code, long_name FROM term_vocabulary)
+SELECT s.area, a.long_name AS country, a.iso_alpha_3 AS iso3, s.product, p.long_name AS product_name,
+       s.flow, f.long_name AS flow_name, s.unit, s.frequency, s.period,
+       CASE WHEN regexp_full_match(s.period, '[0-9]{4}') THEN make_date(CAST(s.period AS INTEGER), 1, 1)
+            WHEN regexp_full_match(s.period, '[1-4]Q[0-9]{4}')
+              THEN make_date(CAST(substr(s.period, 3, 4) AS INTEGER), CAST(substr(s.period, 1, 1) AS INTEGER) * 3 - 2, 1)
+            WHEN regexp_full_match(s.period, '[A-Z]{3}[0-9]{4}')
+                 AND list_position(['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC'], substr(s.period, 1, 3)) > 0
+              THEN make_date(CAST(substr(s.period, 4, 4) AS INTEGER),
+                             list_position(['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC'], substr(s.period, 1, 3)), 1)
+       END AS period_start,
+       s.value
+FROM fact_store s
+LEFT JOIN v p ON p.dimension = 'product' AND p.code = s.product
+LEFT JOIN v f ON f.dimension = 'flow' AND f.code = s.flow
+LEFT JOIN areas a ON a.code = s.area
+WHERE s.unit IN ('KBD', 'KT') AND s.value IS NOT NULL AND NOT isnan(s.value) AND s.value <> 0
+"""
+
+
 def store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "fact_store", STORE_COLUMNS)
 
@@ -268,3 +290,25 @@ def run_upsert_datapoints(spark: SparkSession, root: str, fact_table: str, entit
     members = new_entities(incoming, target)
     sinks.append(members, entity_table)
     return sinks.publish(merged, fact_table)
+
+
+def oil_balance(store_df: DataFrame, vocabulary: DataFrame, areas: DataFrame, units=("KBD", "KT")) -> DataFrame:
+    """A world oil balance view of the facts: only the given units, without empty or zero values,
+    with product and flow names from the vocabulary, the area's name and ISO code, and a sortable
+    period start. Lookups are small and broadcast; the facts are only scanned."""
+    v = vocabulary.select("dimension", "code", "long_name")
+    products = v.where(F.col("dimension") == "product").select(F.col("code").alias("product"), F.col("long_name").alias("product_name"))
+    flows = v.where(F.col("dimension") == "flow").select(F.col("code").alias("flow"), F.col("long_name").alias("flow_name"))
+    names = areas.select(F.col("code").alias("area"), F.col("long_name").alias("country"), F.col("iso_alpha_3").alias("iso3"))
+    value = nan_to_null(F.col("value"))
+    kept = store_df.where(F.col("unit").isin(list(units)) & value.isNotNull() & (value != 0))
+    j = kept.join(broadcast_if_small(products, 100_000), "product", "left") \
+        .join(broadcast_if_small(flows, 100_000), "flow", "left") \
+        .join(broadcast_if_small(names, 100_000), "area", "left")
+    return j.select("area", "country", "iso3", "product", "product_name", "flow", "flow_name", "unit", "frequency",
+                    "period", period_start(F.col("period")).alias("period_start"), "value")
+
+
+def world_oil_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Oil balance figures in kb/d and kt with product, flow and country mapped."""
+    return oil_balance(store(spark, root), read_table(spark, root, "term_vocabulary"), read_table(spark, root, "areas"))
