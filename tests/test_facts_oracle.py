@@ -20,6 +20,7 @@ CASES = [
     ("compact_fact_store", FX.compact_fact_store, FX.COMPACT_FACT_STORE_SQL),
     ("check_rules", FX.check_rules, FX.CHECK_RULES_SQL),
     ("world_oil_balance", FX.world_oil_balance, FX.WORLD_OIL_BALANCE_SQL),
+    ("exports_by_destination", FX.exports_by_destination, FX.EXPORTS_BY_DESTINATION_SQL),
 ]
 
 

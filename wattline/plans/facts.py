@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.numbers import nan_to_null
 from wattline.functions.times import period_start
+from wattline.operators import lookup as LK
 from wattline.operators import merge as M
 from wattline.operators.lookup import broadcast_if_small
 from wattline.operators.quality import Rule
@@ -146,6 +147,21 @@ WHERE s.unit IN ('KBD', 'KT') AND s.value IS NOT NULL AND NOT isnan(s.value) AND
 """
 
 
+EXPORTS_BY_DESTINATION_SQL = """
+WITH aliases AS (
+  SELECT alias, arg_min(iso, priority) AS iso FROM (
+    SELECT code AS alias, coalesce(iso_alpha_3, code) AS iso, 1 AS priority FROM areas WHERE code IS NOT NULL
+    UNION ALL SELECT long_name, coalesce(iso_alpha_3, code), 2 FROM areas WHERE long_name IS NOT NULL
+    UNION ALL SELECT iso_alpha_2, coalesce(iso_alpha_3, code), 3 FROM areas WHERE iso_alpha_2 IS NOT NULL) x
+  GROUP BY alias)
+SELECT s.area, coalesce(a.iso, s.to_area) AS destination, s.product, s.frequency, s.period, s.unit,
+       sum(s.value) AS value, count(*) AS rows
+FROM fact_store s LEFT JOIN aliases a ON a.alias = s.to_area
+WHERE s.flow = 'EXPORTS' AND s.to_area <> 'None' AND s.value > 0 AND NOT isnan(s.value)
+GROUP BY ALL
+"""
+
+
 def store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "fact_store", STORE_COLUMNS)
 
@@ -312,3 +328,24 @@ def oil_balance(store_df: DataFrame, vocabulary: DataFrame, areas: DataFrame, un
 def world_oil_balance(spark: SparkSession, root: str) -> DataFrame:
     """Oil balance figures in kb/d and kt with product, flow and country mapped."""
     return oil_balance(store(spark, root), read_table(spark, root, "term_vocabulary"), read_table(spark, root, "areas"))
+
+
+def destination_aliases(areas: DataFrame) -> DataFrame:
+    """(alias, code, priority): an area is known by its code, then its name, then its alpha-2
+    code, and resolves to its alpha-3 code (its own code where it has none)."""
+    iso = F.coalesce(F.col("iso_alpha_3"), F.col("code"))
+    parts = [areas.where(F.col(c).isNotNull()).select(F.col(c).alias("alias"), iso.alias("code"), F.lit(p).alias("priority"))
+             for p, c in ((1, "code"), (2, "long_name"), (3, "iso_alpha_2"))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def exports_by_destination(spark: SparkSession, root: str) -> DataFrame:
+    """Positive export values per exporting area, destination country, product and period;
+    destination labels that are aliases of one country (code, name, alpha-2) are summed
+    together. Aliases are resolved once per distinct label, then the facts are aggregated."""
+    s = store(spark, root)
+    value = nan_to_null(F.col("value"))
+    exports = s.where((F.col("flow") == "EXPORTS") & (F.col("to_area") != "None") & (value > 0))
+    resolved = LK.resolve_cascade(exports, "to_area", destination_aliases(read_table(spark, root, "areas")), out="_dest")
+    return resolved.groupBy("area", F.coalesce("_dest", "to_area").alias("destination"), "product", "frequency",
+                            "period", "unit").agg(F.sum("value").alias("value"), F.count(F.lit(1)).alias("rows"))
