@@ -60,3 +60,31 @@ def test_utility_demand_matches_reference_sql(spark, request, which):
 
     root = request.getfixturevalue(which)
     assert_same(R.utility_demand(spark, root), duck(root), R.UTILITY_DEMAND_SQL)
+
+
+def test_refinery_output_partitions_rows(spark, data_dir):
+    """Accepted plus rejected rows equal all monthly values (each row fails at most one lookup
+    here, since every sheet unit is known)."""
+    out = B.refinery_output(spark, data_dir)
+    rejects = B.refinery_rejects(spark, data_dir)
+    monthly = SH.stacked_year_tables(spark, data_dir).count()
+    assert rejects.where("lookup = 'unit'").count() == 0
+    assert monthly == B._tagged_values(spark, data_dir).count()
+    rejected_rows = rejects.agg({"rows": "sum"}).first()[0] or 0
+    accepted = B._tagged_values(spark, data_dir).where("product IS NOT NULL AND std_unit IS NOT NULL").count()
+    assert accepted + rejected_rows == monthly
+    assert out.where("product IS NULL").count() == 0
+
+
+def test_fiscal_years_are_complete(spark, data_dir):
+    out = B.fiscal_year_tables(spark, data_dir).toPandas()
+    monthly = B.standard_units(SH.monthly_values(SH.cells(spark, data_dir)),
+                               spark.read.parquet(f"{data_dir}/unit_factors.parquet")).toPandas()
+    for r in out.head(10).itertuples():
+        m = monthly[(monthly.source == r.source) & (monthly.sheet == r.sheet) & (monthly.field == r.field)]
+        months = pd.to_datetime(m.month)
+        inside = m[((months.dt.year == r.fiscal_year) & (months.dt.month >= 4)) |
+                   ((months.dt.year == r.fiscal_year + 1) & (months.dt.month < 4))]
+        assert len(inside) == 12
+        if r.unit != "KBD":
+            assert abs(inside.value.sum() - r.value) < 1e-6

@@ -74,3 +74,61 @@ def product_balances(spark: SparkSession, root: str) -> DataFrame:
     return j.select("product", side.alias("demand_supply"), "flow", F.col("field").alias("category"),
                     F.col("sheet").alias("subcategory"), F.col("source").alias("area"), F.col("month").alias("date"),
                     "unit", "value")
+
+
+def _tagged_values(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly bulletin values with the year block they sit in, their product code (vocabulary
+    tagging of the cleaned column label) and their resolved standard unit (null when unknown)."""
+    from wattline.functions.text import clean_label
+    from wattline.plans.sheets import blocks
+
+    c = cells(spark, root)
+    monthly = monthly_values(c).withColumn("label", clean_label(F.col("field")))
+    b = blocks(c).select("source", "sheet", "block", F.col("year").alias("block_year"), "first_row", "last_row")
+    fields = tag_texts(monthly.select("label").distinct(), "label", read_table(spark, root, "term_vocabulary"), ["product"])
+    units = unit_lookup(read_table(spark, root, "unit_factors")).where("variants = 1").select("label_key", F.col("unit").alias("std_unit"))
+    j = monthly.join(broadcast_if_small(fields, 100_000), "label", "left") \
+        .join(broadcast_if_small(units, 100_000), F.lower(F.trim("unit")) == F.col("label_key"), "left")
+    with_block = j.join(b, ["source", "sheet"], "left").where(
+        (F.year("month") == F.col("block_year")) | F.col("block").isNull())
+    return with_block
+
+
+def refinery_output(spark: SparkSession, root: str) -> DataFrame:
+    """Output rows of multi-table bulletin sheets: each year block is one table; rows whose
+    column label maps to a product and whose sheet unit is known go on (see
+    :func:`refinery_rejects` for the others)."""
+    rows = _tagged_values(spark, root)
+    ok = rows.where(F.col("product").isNotNull() & F.col("std_unit").isNotNull())
+    return ok.groupBy("source", "sheet", "block", "field", "product", "month", "std_unit").agg(
+        F.sum("value").alias("value")).withColumnRenamed("std_unit", "unit")
+
+
+def refinery_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The reject list: (lookup, label, rows) for column labels without a product and sheet
+    units without a standard unit."""
+    rows = _tagged_values(spark, root)
+    products = rows.where(F.col("product").isNull()).groupBy(F.lit("product").alias("lookup"), F.col("field").alias("label")) \
+        .agg(F.count(F.lit(1)).alias("rows"))
+    units = rows.where(F.col("std_unit").isNull()).groupBy(F.lit("unit").alias("lookup"), F.col("unit").alias("label")) \
+        .agg(F.count(F.lit(1)).alias("rows"))
+    return products.unionByName(units)
+
+
+def fiscal_year_tables(spark: SparkSession, root: str, start_month: int = 4) -> DataFrame:
+    """April-March fiscal-year figures per sheet and field from the monthly bulletin values:
+    quantities summed and rates (kb/d) averaged by days, for fiscal years with all twelve months
+    present; ``period`` is the fiscal year's start month code (``APR2023``)."""
+    from wattline.functions.times import fiscal_year
+
+    monthly = standard_units(monthly_values(cells(spark, root)), read_table(spark, root, "unit_factors"))
+    fy = fiscal_year(F.col("month"), start_month)
+    days = F.dayofmonth(F.last_day("month"))
+    g = monthly.groupBy("source", "sheet", "field", "unit", fy.alias("fiscal_year")).agg(
+        F.count_distinct("month").alias("months"), F.count("value").alias("values"),
+        F.sum(F.col("value") * days).alias("vd"), F.sum(days).alias("d"), F.sum("value").alias("total"))
+    full = g.where((F.col("months") == 12) & (F.col("values") == 12))
+    value = F.when(F.col("unit") == "KBD", F.bround(F.col("vd") / F.col("d"), 3)).otherwise(F.col("total"))
+    start = F.make_date(F.col("fiscal_year"), F.lit(start_month), F.lit(1))
+    return full.select("source", "sheet", "field", "unit", "fiscal_year",
+                       period_code(start, F.lit("Monthly")).alias("period"), value.alias("value"))
