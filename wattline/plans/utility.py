@@ -30,7 +30,10 @@ def utility_generation(files: DataFrame, vocabulary: DataFrame, charset: str = "
     in a group sum with a null key); values are summed per day; a product whose every value that
     day is 0 is dropped (a missing value is not 0), and a day with no value at all gives no row."""
     cells = fuel_cells(files, charset=charset)
-    fuels = tag_texts(cells.select("fuel").distinct(), "fuel", vocabulary, ["product"])
+    # Grouping after tagging makes the product an aggregate output, so the optimizer cannot copy
+    # the null test on the tag (a scan of the whole vocabulary) across the join onto every cell.
+    fuels = tag_texts(cells.select("fuel").distinct(), "fuel", vocabulary, ["product"]) \
+        .groupBy("fuel").agg(F.max("product").alias("product"))
     tagged = cells.join(broadcast_if_small(fuels, 100_000), "fuel").where(F.col("product").isNotNull())
     day = F.try_to_date(F.col("date_text"), "dd/MM/yyyy")
     daily = tagged.groupBy(F.col("code").alias("utility"), day.alias("date"), "product").agg(
