@@ -85,7 +85,10 @@ def _tagged_values(spark: SparkSession, root: str) -> DataFrame:
     c = cells(spark, root)
     monthly = monthly_values(c).withColumn("label", clean_label(F.col("field")))
     b = blocks(c).select("source", "sheet", "block", F.col("year").alias("block_year"), "first_row", "last_row")
-    fields = tag_texts(monthly.select("label").distinct(), "label", read_table(spark, root, "term_vocabulary"), ["product"])
+    # Grouping after tagging makes the product an aggregate output, so the optimizer cannot copy
+    # a null test on the tag (a scan of the whole vocabulary) across the join onto every value.
+    fields = tag_texts(monthly.select("label").distinct(), "label", read_table(spark, root, "term_vocabulary"), ["product"]) \
+        .groupBy("label").agg(F.max("product").alias("product"))
     units = unit_lookup(read_table(spark, root, "unit_factors")).where("variants = 1").select("label_key", F.col("unit").alias("std_unit"))
     j = monthly.join(broadcast_if_small(fields, 100_000), "label", "left") \
         .join(broadcast_if_small(units, 100_000), F.lower(F.trim("unit")) == F.col("label_key"), "left")
