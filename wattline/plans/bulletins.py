@@ -10,6 +10,7 @@ from wattline.functions.numbers import to_kbd
 from wattline.functions.times import period_code
 from wattline.operators.lookup import tag_texts, unit_lookup
 from wattline.operators.lookup import broadcast_if_small
+from wattline.operators import cells as C
 from wattline.plans.sheets import cells, monthly_values
 from wattline.sources.tables import read_table
 
@@ -32,31 +33,44 @@ def standard_units(monthly: DataFrame, unit_factors: DataFrame) -> DataFrame:
 
 def period_totals(monthly: DataFrame) -> DataFrame:
     """Monthly, quarterly and annual figures. Rates (KBD) aggregate as day-weighted means and
-    quantities as sums; a quarter or year is emitted only when all its months are present."""
+    quantities as sums; a quarter or year is emitted only when all its months are present.
+
+    Each month is paired with its quarter and its year and both are aggregated in one pass (one
+    shuffle instead of one per period length)."""
     days = F.dayofmonth(F.last_day("month"))
     rate = F.col("unit") == "KBD"
     m = monthly.withColumn("days", days)
     out = m.select("source", "sheet", "field", "unit", F.lit("Monthly").alias("frequency"),
                    period_code(F.col("month"), F.lit("Monthly")).alias("period"), "value")
-    for frequency, start, months in (("Quarterly", F.trunc("month", "quarter"), 3), ("Annual", F.trunc("month", "year"), 12)):
-        g = m.groupBy("source", "sheet", "field", "unit", start.alias("start")).agg(
-            F.count_distinct("month").alias("n"),
-            F.sum(F.col("value") * F.col("days")).alias("vd"), F.sum("days").alias("d"), F.sum("value").alias("s"),
-            F.count("value").alias("nv"))
-        g = g.where((F.col("n") == months) & (F.col("nv") == months))
-        out = out.unionByName(g.select("source", "sheet", "field", "unit", F.lit(frequency).alias("frequency"),
-                                       period_code(F.col("start"), F.lit(frequency)).alias("period"),
-                                       F.when(rate, F.bround(F.col("vd") / F.col("d"), 3)).otherwise(F.col("s")).alias("value")))
-    return out
+    spans = F.array(
+        F.struct(F.lit("Quarterly").alias("frequency"), F.trunc("month", "quarter").alias("start"), F.lit(3).alias("months")),
+        F.struct(F.lit("Annual").alias("frequency"), F.trunc("month", "year").alias("start"), F.lit(12).alias("months")))
+    paired = m.select("source", "sheet", "field", "unit", "month", "value", "days", F.explode(spans).alias("p")) \
+        .select("source", "sheet", "field", "unit", "month", "value", "days", "p.*")
+    g = paired.groupBy("source", "sheet", "field", "unit", "frequency", "start", "months").agg(
+        F.count_distinct("month").alias("n"),
+        F.sum(F.col("value") * F.col("days")).alias("vd"), F.sum("days").alias("d"), F.sum("value").alias("s"),
+        F.count("value").alias("nv"))
+    g = g.where((F.col("n") == F.col("months")) & (F.col("nv") == F.col("months")))
+    return out.unionByName(g.select("source", "sheet", "field", "unit", "frequency",
+                                    period_code(F.col("start"), F.col("frequency")).alias("period"),
+                                    F.when(rate, F.bround(F.col("vd") / F.col("d"), 3)).otherwise(F.col("s")).alias("value")))
+
+
+def field_labels(sheet_cells: DataFrame) -> DataFrame:
+    """Distinct column names of the sheets' header rows: a superset of the fields of the monthly
+    values, read from the header cells alone so that tagging does not recompute the values."""
+    return C.header_cells(sheet_cells).where((F.col("col") >= 1) & F.col("name").isNotNull()) \
+        .select(F.col("name").alias("field")).distinct()
 
 
 def report_production(spark: SparkSession, root: str) -> DataFrame:
     """Production reported in monthly bulletins: each field's series in standard units (kb/d for
     oil volumes), tagged with a product code, as monthly, quarterly and annual figures."""
-    monthly = standard_units(monthly_values(cells(spark, root)), read_table(spark, root, "unit_factors"))
+    c = cells(spark, root)
+    monthly = standard_units(monthly_values(c), read_table(spark, root, "unit_factors"))
     totals = period_totals(monthly)
-    fields = totals.select("field").distinct()
-    tags = tag_texts(fields, "field", read_table(spark, root, "term_vocabulary"), ["product"], default="None")
+    tags = tag_texts(field_labels(c), "field", read_table(spark, root, "term_vocabulary"), ["product"], default="None")
     return totals.join(broadcast_if_small(tags, 100_000), "field") \
         .select("source", "sheet", "field", "product", "frequency", "period", "unit", "value")
 
@@ -64,10 +78,11 @@ def report_production(spark: SparkSession, root: str) -> DataFrame:
 def product_balances(spark: SparkSession, root: str) -> DataFrame:
     """Supply and demand lines per product and month: the sheet name gives the flow, the column
     the product (both by vocabulary tagging), and the flow decides the side of the balance."""
-    monthly = standard_units(monthly_values(cells(spark, root)), read_table(spark, root, "unit_factors"))
     vocab = read_table(spark, root, "term_vocabulary")
-    sheets = tag_texts(monthly.select("sheet").distinct(), "sheet", vocab, ["flow"], default="None")
-    fields = tag_texts(monthly.select("field").distinct(), "field", vocab, ["product"], default="None")
+    c = cells(spark, root)
+    monthly = standard_units(monthly_values(c), read_table(spark, root, "unit_factors"))
+    sheets = tag_texts(c.select("sheet").distinct(), "sheet", vocab, ["flow"], default="None")
+    fields = tag_texts(field_labels(c), "field", vocab, ["product"], default="None")
     j = monthly.join(broadcast_if_small(sheets, 100_000), "sheet").join(broadcast_if_small(fields, 100_000), "field")
     side = (F.when(F.col("flow").isin(list(SUPPLY_FLOWS)), "supply")
             .when(F.col("flow").isin(list(DEMAND_FLOWS)), "demand").otherwise("other"))
@@ -87,7 +102,8 @@ def _tagged_values(spark: SparkSession, root: str) -> DataFrame:
     b = blocks(c).select("source", "sheet", "block", F.col("year").alias("block_year"), "first_row", "last_row")
     # Grouping after tagging makes the product an aggregate output, so the optimizer cannot copy
     # a null test on the tag (a scan of the whole vocabulary) across the join onto every value.
-    fields = tag_texts(monthly.select("label").distinct(), "label", read_table(spark, root, "term_vocabulary"), ["product"]) \
+    labels = field_labels(c).select(clean_label(F.col("field")).alias("label")).distinct()
+    fields = tag_texts(labels, "label", read_table(spark, root, "term_vocabulary"), ["product"]) \
         .groupBy("label").agg(F.max("product").alias("product"))
     units = unit_lookup(read_table(spark, root, "unit_factors")).where("variants = 1").select("label_key", F.col("unit").alias("std_unit"))
     j = monthly.join(broadcast_if_small(fields, 100_000), "label", "left") \
