@@ -108,9 +108,15 @@ def _tagged_values(spark: SparkSession, root: str) -> DataFrame:
     units = unit_lookup(read_table(spark, root, "unit_factors")).where("variants = 1").select("label_key", F.col("unit").alias("std_unit"))
     j = monthly.join(broadcast_if_small(fields, 100_000), "label", "left") \
         .join(broadcast_if_small(units, 100_000), F.lower(F.trim("unit")) == F.col("label_key"), "left")
-    with_block = j.join(b, ["source", "sheet"], "left").where(
-        (F.year("month") == F.col("block_year")) | F.col("block").isNull())
-    return with_block
+    # Each value goes to the block of its year (an equi-join on the year, so a value never meets
+    # the other blocks of its sheet). Values of sheets without blocks keep a null block; values
+    # of sheets with blocks but none of their year drop out.
+    with_block = j.join(b, (j["source"] == b["source"]) & (j["sheet"] == b["sheet"]) &
+                        (F.year(j["month"]) == b["block_year"]), "left") \
+        .select(j["*"], *[b[c] for c in b.columns if c not in ("source", "sheet")])
+    blocked = b.select("source", "sheet").distinct().withColumn("_blocked", F.lit(True))
+    return with_block.join(blocked, ["source", "sheet"], "left") \
+        .where(F.col("block").isNotNull() | F.col("_blocked").isNull()).drop("_blocked")
 
 
 def refinery_output(spark: SparkSession, root: str) -> DataFrame:
