@@ -26,8 +26,8 @@ from wattline.sources.tables import read_table
 
 WINDOW = 16  # characters that decide whether a chunk ends
 CHUNK = 1024  # characters of a chunk on average
-KEPT_WORDS = 800_000  # bounds on what a task remembers
-KEPT_CHUNK_BYTES = 64_000_000
+KEPT_WORDS = 600_000  # bounds on what a task remembers
+KEPT_CHUNK_BYTES = 32_000_000
 
 
 class _Words(dict):
@@ -160,7 +160,7 @@ def decode_ids(ids, spec: str):
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
         pieces = _pieces(shared.value)
-        lists = [np.frombuffer(x or b"", "<u4").tolist() for x in rows]
+        lists = (np.frombuffer(x or b"", "<u4").tolist() for x in rows)  # one at a time: lists take much memory
         if isinstance(pieces, list):
             return pd.Series([" ".join(map(pieces.__getitem__, x)) for x in lists], dtype=object)
         return pd.Series([pieces.decode(x, skip_special_tokens=False) for x in lists], dtype=object)
