@@ -16,7 +16,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm.graph import connected_components
@@ -120,7 +120,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, key: st
 
 
 def _bands(node_registers: Column) -> Column:
-    """Each band's registers as hexadecimal text behind the band's number."""
+    """A hash for each band of its number and its registers."""
     width = 2 * BAND_ROWS
     return F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND_ROWS - 1)),
                        lambda i: F.xxhash64(i, F.substring(node_registers, i * width + 1, F.lit(width))))
@@ -160,6 +160,13 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
                         F.col("key").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group: the one with the smallest ``key``. Rows
+    that repeat a kept key stay, unless their key is null; of a group of null keys all stay."""
+    kept = near_duplicate_groups(documents, key, text, **options).where("kept").select(F.col(key).alias("_kept")).distinct()
+    return documents.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
+
+
 def _pairs_across(met: DataFrame, nodes: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of nodes that share a band but no group yet and may be as similar as asked. A
     large bucket is dealt out in cells: the members of its hub's group to one cell each, all others
