@@ -69,7 +69,7 @@ def estimated_similarity(equal: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
 def may_reach(equal, size_a, size_b, similarity: float) -> np.ndarray:
     """Whether a pair may be as similar as asked: its sizes allow it, and its estimate isn't five
     standard errors below. Sets smaller than the sketch carry less evidence and get more room."""
-    evidence = np.minimum(REGISTERS, np.minimum(size_a, size_b)) / 2
+    evidence = np.minimum(REGISTERS, np.minimum(size_a, size_b))
     slack = 5 * np.sqrt(similarity * (1 - similarity) / evidence)
     sizes = np.minimum(size_a, size_b) >= similarity * np.maximum(size_a, size_b) - 1e-9
     return sizes & (estimated_similarity(equal, size_a, size_b) >= similarity - slack)
@@ -134,7 +134,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     sketches = sketch(documents, key, text, words).checkpoint()
     nodes = sketches.where("node is not null").groupBy("node").agg(
         F.min("key").alias("key"), F.first("size").alias("size"), F.first("registers").alias("registers")).checkpoint()
-    banded = nodes.select("node", F.explode(_bands(F.col("registers"))).alias("band"))
+    banded = nodes.select("node", F.posexplode(_bands(F.col("registers"))).alias("number", "band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1")
     met = banded.join(buckets, "band").checkpoint()
 
@@ -150,9 +150,11 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     check = lambda pairs: _confirmed(pairs, nodes.select("node", "key"), documents, key, text, words, percent)
     links = check(stars).checkpoint()
     groups = connected_components(links)
-    across = _pairs_across(met, nodes, groups, percent / 100).checkpoint()
-    if not across.isEmpty():
-        groups = connected_components(links.unionAll(check(across)))
+    for nearest_only in (True, False):  # most texts join by their nearest partner; the rest look at all
+        across = _pairs_across(met, nodes, groups, percent / 100, nearest_only).checkpoint()
+        if not across.isEmpty():
+            links = links.unionAll(check(across)).checkpoint()
+            groups = connected_components(links)
     member = sketches.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = member.where("group is not null").groupBy("group").agg(F.min("key").alias("least"))
     found = member.join(least, "group", "left").withColumn("component_id", F.when(F.col("group").isNull(), F.col("key")).otherwise(F.col("least")))
@@ -167,9 +169,10 @@ def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str
     return documents.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
 
 
-def _pairs_across(met: DataFrame, nodes: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of nodes that share a band but no group yet and may be as similar as asked. A
-    large bucket is dealt out in cells: the members of its hub's group to one cell each, all others
+def _pairs_across(met: DataFrame, nodes: DataFrame, groups: DataFrame, similarity: float,
+                  nearest_only: bool) -> DataFrame:
+    """Pairs (a, b) of nodes that share a band but no group yet and may be as similar as asked; with
+    ``nearest_only`` just the likeliest one of each node outside a bucket's main group. A large bucket is dealt out in cells: the members of its hub's group to one cell each, all others
     to every cell."""
     grouped = met.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
@@ -178,19 +181,24 @@ def _pairs_across(met: DataFrame, nodes: DataFrame, groups: DataFrame, similarit
     own = F.array(F.pmod(F.xxhash64("node"), cells).cast("int"))
     rows = (grouped.join(mixed.select("band"), "band").join(hubs, "hub", "left")
             .withColumn("cell", F.explode(F.when(F.col("group") == F.col("hub_group"), own).otherwise(F.sequence(F.lit(0), cells - 1))))
-            .join(nodes.select("node", "size", "registers"), "node").select("band", "cell", "node", "group", "size", "registers"))
+            .join(nodes.select("node", "size", "registers"), "node").select("band", "cell", "number", "node", "group", "size", "registers"))
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         node, group, size = (pdf[c].to_numpy() for c in ("node", "group", "size"))
         sketches = np.stack([np.frombuffer(r, "<i2") for r in pdf["registers"]])
         names, count = np.unique(group, return_counts=True)
         main = names[np.argmax(count)]
-        found = []
+        number, found = pdf["number"].iloc[0], []
         for i in np.flatnonzero(group != main):
-            other = (group != group[i]) & ((group == main) | (node > node[i]))
+            other = np.flatnonzero((group != group[i]) & ((group == main) | (node > node[i])))
             equal = sketches[other] == sketches[i]
-            near = may_reach(equal.mean(axis=1), size[other], np.full(other.sum(), size[i]), similarity)
-            found += [(min(node[i], x), max(node[i], x)) for x in node[other][near]]
+            share = equal.mean(axis=1)
+            near = may_reach(share, size[other], np.full(len(other), size[i]), similarity)
+            if nearest_only and near.any():
+                near = [np.argmax(np.where(near, share, -1))]
+            elif near.any():  # a pair is listed in the first band that it shares
+                near &= equal.reshape(len(other), -1, BAND_ROWS).all(axis=2).argmax(axis=1) == number
+            found += [(min(node[i], x), max(node[i], x)) for x in node[other[near]]]
         return pd.DataFrame(found, columns=["a", "b"])
 
     return rows.groupBy("band", "cell").applyInPandas(compare, "a long, b long").distinct()
