@@ -19,7 +19,8 @@ from wattline.llm.words import sequence_hashes, word_hashes
 from wattline.sources.tables import read_table
 
 END = np.uint64(0x5BD1E9955BD1E995)  # stands behind the last word of every text, and before the first
-FREQUENT = 65_536  # a word with at least 1/FREQUENT of all tokens is frequent, so no more than these are
+COUNTED = 262_144  # exact counts of words with at least 1/COUNTED of all tokens go to the workers: no more than so many
+FREQUENT = 65_536  # pairs are counted of words with at least 1/FREQUENT of all tokens
 SEGMENTS = 64
 SEGMENT_BITS = 1 << 22  # all segments together: 32 MB
 BITS_PER_MARK = 10
@@ -40,7 +41,7 @@ def _pairs(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 
 def _within(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+    return np.isin(values, ordered) if len(ordered) == 0 else ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -137,11 +138,11 @@ def score_documents(documents: DataFrame, training: DataFrame, text: str = "text
     texts = training.select(F.col(text).alias("text"))
     words = count_words(texts).checkpoint()
     total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("n") * FREQUENT >= total).orderBy("gram").toPandas()
+    common = words.where(F.col("n") * COUNTED >= total).orderBy("gram").toPandas()
     grams, counts = common["gram"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
     order = np.argsort(grams)
     grams, counts = (np.append(x[order], last) for x, last in ((grams, np.uint64(2**64 - 1)), (counts, 0)))
-    held = build_filter(words.unionAll(count_frequent_pairs(texts, grams)))
+    held = build_filter(words.unionAll(count_frequent_pairs(texts, grams[counts * FREQUENT >= total])))
     whole = total + 0.5 * (different + 1)
     shared = documents.sparkSession.sparkContext.broadcast((grams, counts, held))
 
@@ -153,7 +154,8 @@ def score_documents(documents: DataFrame, training: DataFrame, text: str = "text
         known = (frequent[place] == tokens) & (their_counts[place] > 0)
         summed = lambda values: np.bincount(at, values, minlength=len(column))
         own = model.counts(tokens)
-        both = known & np.r_[True, known[:-1]]
+        paired = known & (their_counts[place] * FREQUENT >= total)
+        both = paired & np.r_[True, paired[:-1]]
         together = np.zeros(len(tokens))
         together[both] = model.counts(_pairs(tokens, at)[both])
         context = np.r_[model.counts(np.array([END])), own[:-1]]

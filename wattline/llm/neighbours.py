@@ -82,11 +82,12 @@ class Tree:
 
     def calibrate(self, vectors: np.ndarray, k: int) -> None:
         """Set the number of leaves to visit to the smallest with the asked recall on the sample."""
-        leaf, needed = self.file(vectors), []
-        for i in self.random.permutation(len(vectors))[:CALIBRATION]:
-            near = vectors @ vectors[i]
+        leaf, needed, original = self.file(vectors), [], vectors[:, :-1]
+        chosen = self.random.permutation(len(vectors))[:CALIBRATION]
+        for i, query in zip(chosen, _directions(original[chosen], float(np.linalg.norm(vectors[0])))):
+            near = original @ original[i]
             near[i] = -np.inf
-            order = {x: n + 1 for n, x in enumerate(self.search(vectors[i]))}
+            order = {x: n + 1 for n, x in enumerate(self.search(query))}
             needed += [order[x] for x in leaf[np.argsort(-near)[:k]]]
         self.visits = int(np.quantile(needed, RECALL, method="higher")) if needed else 1
 
@@ -104,6 +105,11 @@ def _lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.c_[vectors, np.sqrt(np.maximum(0, longest**2 - (vectors**2).sum(axis=1)))]
 
 
+def _directions(queries: np.ndarray, longest: float) -> np.ndarray:
+    """Queries as points among the lengthened vectors: only their direction decides who is near."""
+    return np.c_[queries / np.linalg.norm(queries, axis=1, keepdims=True) * longest, np.zeros(len(queries))]
+
+
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     """``key``, ``vector`` and ``norm`` of the rows that can take part: a key, and a vector of
     finite numbers that aren't all zero."""
@@ -141,7 +147,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     @F.pandas_udf("array<int>")
     def leaves_for(column: pd.Series) -> pd.Series:
         out = []
-        for query in _lengthened(_matrix(column), longest):
+        for query in _directions(_matrix(column), longest):
             visited, rows = [], 0
             for leaf in shared.value.search(query):
                 if len(visited) >= shared.value.visits and rows > k:

@@ -148,7 +148,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
     that a document with a smaller key holds too. Spans may overlap. Rows with a null key or text take no
     part, and rows that share a key do not count as earlier to each other."""
     texts = documents.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
+        F.col(key).cast("long").alias("key"), F.hash(text).alias("text_key"), F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
     shared = documents.sparkSession.sparkContext.broadcast(shared_anchor_filter(texts.select("text")))
@@ -179,22 +179,22 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                 _, first, back = np.unique(around.view(f"V{CONTEXT + 2}").ravel(), return_index=True, return_inverse=True)
                 copied = ids[rows[first[back]]] < ids[rows]
                 row, start, end = _spans(rows[copied], starts[copied], _inside(around[copied]))
-                yield pd.DataFrame({"part": -1, "key": ids[row], "text_key": text_keys[row], "start": start, "end": end, "context": None})
+                yield pd.DataFrame({"part": ids[row] % parts, "key": ids[row], "text_key": text_keys[row], "start": start, "end": end, "context": None})
                 rows, starts, grams, around = (x[~copied] for x in (rows, starts, grams, around))
                 yield pd.DataFrame({"part": (grams % np.uint64(parts)).astype(np.int64), "key": ids[rows], "text_key": text_keys[rows],
-                                    "start": starts, "end": 0, "context": [x.tobytes() for x in around]})
+                                    "start": starts, "end": None, "context": [x.tobytes() for x in around]})
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf["part"].iloc[0] >= 0:
-            around = np.frombuffer(b"".join(pdf["context"]), np.uint8).reshape(-1, CONTEXT + 2)
-            found = earlier_strings(around, pdf["key"].to_numpy())
-            row, start, end = _spans(np.arange(len(pdf)), pdf["start"].to_numpy(), found)
-            pdf = pd.DataFrame({"key": pdf["key"].to_numpy()[row], "text_key": pdf["text_key"].to_numpy()[row], "start": start, "end": end})
-        return pdf[["key", "text_key", "start", "end"]]
-
-    found = texts.mapInPandas(contexts, "part long, key long, text_key long, start long, end long, context binary").checkpoint()
-    spans = found.where("part >= 0").groupBy("part").applyInPandas(compare, "key long, text_key long, start long, end long")
-    return (spans.unionAll(found.where("part < 0").select("key", "text_key", "start", "end"))
+        ready = pdf[pdf["context"].isna()]
+        pdf = pdf[pdf["context"].notna()]
+        around = np.frombuffer(b"".join(pdf["context"]), np.uint8).reshape(-1, CONTEXT + 2)
+        found = earlier_strings(around, pdf["key"].to_numpy()) if len(pdf) else np.empty((0, 1), bool)
+        row, start, end = _spans(np.arange(len(pdf)), pdf["start"].to_numpy(), found)
+        made = pd.DataFrame({"key": pdf["key"].to_numpy()[row], "text_key": pdf["text_key"].to_numpy()[row], "start": start, "end": end})
+        return pd.concat([ready[list(made)].astype("int64"), made])
+
+    schema = "key long, text_key int, start long, end long"
+    return (texts.mapInPandas(contexts, f"part long, {schema}, context binary").groupBy("part").applyInPandas(compare, schema)
             .groupBy("key", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")).withColumnRenamed("key", key))
 
 
@@ -214,7 +214,7 @@ def remove_spans(documents: DataFrame, spans: DataFrame, key: str = "doc_id", te
             out.append((len(codes), int(gone.sum()), int((gone & ~np.r_[False, gone[:-1]][:len(gone)]).sum()), codes[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    keyed = documents.select(F.col(key), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
+    keyed = documents.select(F.col(key), F.col(text).alias("text"), F.hash(text).alias("text_key"))
     return (keyed.join(spans, [key, "text_key"], "left").withColumn("_cut", cut("text", "spans")).select(key, "_cut.*"))
 
 
