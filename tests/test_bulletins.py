@@ -12,7 +12,7 @@ from wattline.plans import sheets as SH
 def test_monthly_kbd_from_thousand_barrels(spark, data_dir):
     con = duck(data_dir)
     monthly = con.sql(SH.STACKED_YEAR_TABLES_SQL).df()
-    vol = monthly[(monthly.unit == "Thousand barrels") & monthly.value.notna()].head(20)
+    vol = monthly[(monthly.sheet == "Production") & (monthly.unit == "Thousand barrels") & monthly.value.notna()].head(20)
     got = {(r.source, r.sheet, r.field, r.period): r.value
            for r in B.report_production(spark, data_dir).where("frequency = 'Monthly'").collect()}
     for row in vol.itertuples():

@@ -8,12 +8,6 @@ from tests.oracle import assert_same, duck
 from wattline.plans import markets as M
 
 
-@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
-def test_hub_prices_matches_reference_sql(spark, request, which):
-    root = request.getfixturevalue(which)
-    assert_same(M.hub_prices(spark, root), duck(root), M.HUB_PRICES_SQL)
-
-
 def _write_tables(spark, folder, readings, plants):
     r_schema = "plant_id long, reading_ts timestamp_ntz, mw double, forecast_mw double, status string, file_path string, export_ts timestamp_ntz"
     p_schema = "plant_id long, valid_from date, valid_to date, plant_name string, time_zone string"
@@ -21,35 +15,6 @@ def _write_tables(spark, folder, readings, plants):
     spark.createDataFrame(plants, p_schema).write.parquet(f"{folder}/plants.parquet")
 
 
-def test_hub_prices_intervals_scale_and_vintages(spark, tmp_path):
-    t = dt.datetime
-    readings = [
-        # hourly market: the :30 price drops out, the newer vintage of 10:00 wins
-        (1, t(2024, 1, 5, 10, 0), 40.0, None, "A", "landing/ercot/2024/a.csv", t(2024, 1, 6)),
-        (1, t(2024, 1, 5, 10, 0), 42.0, None, "A", "landing/ercot/2024/b.csv", t(2024, 1, 7)),
-        (1, t(2024, 1, 5, 10, 30), 41.0, None, "A", "landing/ercot/2024/a.csv", t(2024, 1, 6)),
-        (1, t(2024, 1, 5, 11, 0), float("nan"), None, "A", "landing/ercot/2024/a.csv", t(2024, 1, 6)),
-        # half-hourly market: both intervals kept and rescaled
-        (2, t(2024, 1, 5, 0, 0), 9.5, None, "A", "landing/jepx/2024/a.csv", t(2024, 1, 6)),
-        (2, t(2024, 1, 5, 0, 30), 10.25, None, "A", "landing/jepx/2024/a.csv", t(2024, 1, 6)),
-        # node without a register version drops out
-        (3, t(2024, 1, 5, 0, 0), 5.0, None, "A", "landing/ercot/2024/a.csv", t(2024, 1, 6)),
-    ]
-    plants = [(1, dt.date(2020, 1, 1), None, "HB_NORTH", "America/Chicago"),
-              (2, dt.date(2020, 1, 1), None, "SYSTEM", "Asia/Tokyo")]
-    _write_tables(spark, str(tmp_path), readings, plants)
-    got = {(r.node, r.local_datetime): r for r in M.hub_prices(spark, str(tmp_path)).collect()}
-    assert set(got) == {(1, t(2024, 1, 5, 10, 0)), (2, t(2024, 1, 5, 0, 0)), (2, t(2024, 1, 5, 0, 30))}
-    assert got[(1, t(2024, 1, 5, 10, 0))].value == 42.0
-    assert got[(1, t(2024, 1, 5, 10, 0))].utc_datetime == t(2024, 1, 5, 16, 0)
-    assert got[(1, t(2024, 1, 5, 10, 0))].interval_minutes == 60
-    assert got[(2, t(2024, 1, 5, 0, 30))].value == 10250.0
-    assert got[(2, t(2024, 1, 5, 0, 30))].utc_datetime == t(2024, 1, 4, 15, 30)
-    assert got[(2, t(2024, 1, 5, 0, 0))].interval_minutes == 30
-    only = M.hub_prices(spark, str(tmp_path), nodes=[2]).select("node").distinct().collect()
-    assert [r.node for r in only] == [2]
-
-
 def _files(spark, texts):
     return spark.createDataFrame([(code, text.encode("utf-8")) for code, text in texts], "code string, content binary")
 

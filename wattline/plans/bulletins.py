@@ -19,6 +19,9 @@ SUPPLY_FLOWS = ("INDPROD", "IMPORTS")
 DEMAND_FLOWS = ("DEMAND", "EXPORTS", "REFINOBS")
 
 
+REFINED_PRODUCTS = ("OIL", "GASOLINE", "GASDIES", "JETKERO", "RESFUEL")
+
+
 def standard_units(monthly: DataFrame, unit_factors: DataFrame) -> DataFrame:
     """Monthly values with the sheet unit resolved (case-insensitive label lookup) and scaled to
     its standard unit; volumes per month (KBBL) become thousand barrels a day (KBD). Rows with an
@@ -64,13 +67,20 @@ def field_labels(sheet_cells: DataFrame) -> DataFrame:
         .select(F.col("name").alias("field")).distinct()
 
 
+def sheets_with_flow(sheet_cells: DataFrame, vocabulary: DataFrame, flow: str) -> DataFrame:
+    """Names of the sheets that report ``flow``, by the words of their name."""
+    names = tag_texts(sheet_cells.select("sheet").distinct(), "sheet", vocabulary, ["flow"], default="None")
+    return names.where(F.col("flow") == flow).select("sheet")
+
+
 def report_production(spark: SparkSession, root: str) -> DataFrame:
-    """Production reported in monthly bulletins: each field's series in standard units (kb/d for
+    """Production reported in the production sheets of monthly bulletins: each field's series in standard units (kb/d for
     oil volumes), tagged with a product code, as monthly, quarterly and annual figures."""
     c = cells(spark, root)
     monthly = standard_units(monthly_values(c), read_table(spark, root, "unit_factors"))
-    totals = period_totals(monthly)
-    tags = tag_texts(field_labels(c), "field", read_table(spark, root, "term_vocabulary"), ["product"], default="None")
+    vocabulary = read_table(spark, root, "term_vocabulary")
+    totals = period_totals(monthly.join(broadcast_if_small(sheets_with_flow(c, vocabulary, "INDPROD"), 100_000), "sheet", "left_semi"))
+    tags = tag_texts(field_labels(c), "field", vocabulary, ["product"], default="None")
     return totals.join(broadcast_if_small(tags, 100_000), "field") \
         .select("source", "sheet", "field", "product", "frequency", "period", "unit", "value")
 
@@ -105,7 +115,7 @@ def _tagged_values(spark: SparkSession, root: str) -> DataFrame:
     labels = field_labels(c).select(clean_label(F.col("field")).alias("label")).distinct()
     fields = tag_texts(labels, "label", read_table(spark, root, "term_vocabulary"), ["product"]) \
         .groupBy("label").agg(F.max("product").alias("product"))
-    units = unit_lookup(read_table(spark, root, "unit_factors")).where("variants = 1").select("label_key", F.col("unit").alias("std_unit"))
+    units = unit_lookup(read_table(spark, root, "unit_factors")).where("variants = 1").select("label_key", F.col("unit").alias("std_unit"), "factor")
     j = monthly.join(broadcast_if_small(fields, 100_000), "label", "left") \
         .join(broadcast_if_small(units, 100_000), F.lower(F.trim("unit")) == F.col("label_key"), "left")
     # Each value goes to the block of its year (an equi-join on the year, so a value never meets
@@ -121,12 +131,13 @@ def _tagged_values(spark: SparkSession, root: str) -> DataFrame:
 
 def refinery_output(spark: SparkSession, root: str) -> DataFrame:
     """Output rows of multi-table bulletin sheets: each year block is one table; rows whose
-    column label maps to a product and whose sheet unit is known go on (see
-    :func:`refinery_rejects` for the others)."""
-    rows = _tagged_values(spark, root)
-    ok = rows.where(F.col("product").isNotNull() & F.col("std_unit").isNotNull())
+    column label maps to a refined product, on a production sheet of known unit, go on (see
+    :func:`refinery_rejects` for unmapped labels). Values are in the unit shown."""
+    made = sheets_with_flow(cells(spark, root), read_table(spark, root, "term_vocabulary"), "INDPROD")
+    rows = _tagged_values(spark, root).join(broadcast_if_small(made, 100_000), "sheet", "left_semi")
+    ok = rows.where(F.col("product").isin(list(REFINED_PRODUCTS)) & F.col("std_unit").isNotNull())
     return ok.groupBy("source", "sheet", "block", "field", "product", "month", "std_unit").agg(
-        F.sum("value").alias("value")).withColumnRenamed("std_unit", "unit")
+        F.sum(F.col("value") * F.col("factor")).alias("value")).withColumnRenamed("std_unit", "unit")
 
 
 def refinery_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -143,7 +143,8 @@ FROM fact_store s
 LEFT JOIN v p ON p.dimension = 'product' AND p.code = s.product
 LEFT JOIN v f ON f.dimension = 'flow' AND f.code = s.flow
 LEFT JOIN areas a ON a.code = s.area
-WHERE s.unit IN ('KBD', 'KT') AND s.value IS NOT NULL AND NOT isnan(s.value) AND s.value <> 0
+WHERE s.product IN ('CRUDE', 'NGL', 'OIL', 'GASOLINE', 'GASDIES', 'JETKERO', 'RESFUEL')
+  AND s.unit IN ('KBD', 'KT') AND s.value IS NOT NULL AND NOT isnan(s.value) AND s.value <> 0
 """
 
 
@@ -308,8 +309,11 @@ def run_upsert_datapoints(spark: SparkSession, root: str, fact_table: str, entit
     return sinks.publish(merged, fact_table)
 
 
+OIL_PRODUCTS = ("CRUDE", "NGL", "OIL", "GASOLINE", "GASDIES", "JETKERO", "RESFUEL")
+
+
 def oil_balance(store_df: DataFrame, vocabulary: DataFrame, areas: DataFrame, units=("KBD", "KT")) -> DataFrame:
-    """A world oil balance view of the facts: only the given units, without empty or zero values,
+    """A world oil balance view of the facts: only oil and its products in the given units, without empty or zero values,
     with product and flow names from the vocabulary, the area's name and ISO code, and a sortable
     period start. Lookups are small and broadcast; the facts are only scanned."""
     v = vocabulary.select("dimension", "code", "long_name")
@@ -317,7 +321,7 @@ def oil_balance(store_df: DataFrame, vocabulary: DataFrame, areas: DataFrame, un
     flows = v.where(F.col("dimension") == "flow").select(F.col("code").alias("flow"), F.col("long_name").alias("flow_name"))
     names = areas.select(F.col("code").alias("area"), F.col("long_name").alias("country"), F.col("iso_alpha_3").alias("iso3"))
     value = nan_to_null(F.col("value"))
-    kept = store_df.where(F.col("unit").isin(list(units)) & value.isNotNull() & (value != 0))
+    kept = store_df.where(F.col("unit").isin(list(units)) & F.col("product").isin(list(OIL_PRODUCTS)) & value.isNotNull() & (value != 0))
     j = kept.join(broadcast_if_small(products, 100_000), "product", "left") \
         .join(broadcast_if_small(flows, 100_000), "flow", "left") \
         .join(broadcast_if_small(names, 100_000), "area", "left")

@@ -1,86 +1,14 @@
-"""Market jobs: node and zone prices, and system balance observations from wide operator files.
-
-Market feeds land in the reading layout: the node (settlement point, zone or hub) is the plant id
-of the register, the price is the reading value, and the landing folder names the market. Prices
-keep their own interval; nothing is averaged across nodes.
-"""
+"""System balance observations from wide operator files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.numbers import nan_to_null, parse_locale_decimal
+from wattline.functions.numbers import parse_locale_decimal
 from wattline.functions.times import hour_floor, local_to_utc as to_utc
 from wattline.operators.lookup import broadcast_if_small, tag_texts
-from wattline.plans.readings import LATEST_SQL, UTC_EXPR, attach_version, feed_of, latest_readings, readings_table
 from wattline.sources.landed import delimited_rows
-from wattline.sources.tables import read_table
-
-# Markets publishing half-hourly prices per kWh, with the factor that turns them into prices per
-# MWh. Their half-hour intervals are all kept; every other market keeps its hour-labelled prices.
-HALF_HOURLY_PRICE_SCALE = {"jepx": 1000.0}
-
-HUB_PRICES_SQL = f"""
-WITH l AS (
-  SELECT plant_id, reading_ts, CASE WHEN isnan(mw) THEN NULL ELSE mw END AS mw,
-         regexp_extract(file_path, '(?:^|/)landing/([^/]+)/', 1) AS market
-  FROM ({LATEST_SQL}) x),
-v AS (SELECT * EXCLUDE (vr) FROM (
-  SELECT l.*, p.plant_name, p.time_zone,
-         row_number() OVER (PARTITION BY l.plant_id, l.reading_ts
-                            ORDER BY p.valid_from DESC, p.valid_to, p.plant_name, p.time_zone) AS vr
-  FROM l JOIN plants p ON p.plant_id = l.plant_id AND p.valid_from <= CAST(l.reading_ts AS DATE)
-   AND (p.valid_to IS NULL OR CAST(l.reading_ts AS DATE) <= p.valid_to)
-  WHERE l.mw IS NOT NULL AND (l.market = 'jepx' OR (minute(l.reading_ts) = 0 AND second(l.reading_ts) = 0))) y
-  WHERE vr = 1),
-u AS (SELECT *, reading_ts AS ts, time_zone AS tz FROM v)
-SELECT market, plant_id AS node, plant_name AS node_name, reading_ts AS local_datetime,
-       CAST(reading_ts AS DATE) AS local_date, utc_datetime, CAST(utc_datetime AS DATE) AS utc_date,
-       CASE WHEN market = 'jepx' THEN 30 ELSE 60 END AS interval_minutes,
-       'Prices' AS metric, 'ELE' AS product,
-       mw * CASE WHEN market = 'jepx' THEN 1000.0 ELSE 1.0 END AS value
-FROM (SELECT *, {UTC_EXPR} AS utc_datetime FROM u) z
-WHERE utc_datetime IS NOT NULL
-"""
-
-
-def hub_prices(spark: SparkSession, root: str, nodes=None, markets=None,
-               half_hourly: dict | None = None) -> DataFrame:
-    """Prices per market, node and interval, in UTC.
-
-    The latest vintage of each (node, local time) is taken; missing prices drop out. Markets in
-    ``half_hourly`` (market -> factor) keep every half-hour interval, multiplied by the factor;
-    the others keep their hour-labelled prices (readings on the full hour). ``nodes`` (node ids)
-    and ``markets`` (landing folder names) choose what to publish; None keeps all. The node's
-    register version valid on the local date names the node and gives its zone; a node without
-    a valid version drops out, as does a local time that occurs twice on a backward clock change.
-    """
-    scale_of = HALF_HOURLY_PRICE_SCALE if half_hourly is None else half_hourly
-    latest = latest_readings(readings_table(spark, root))
-    prices = latest.select("plant_id", "reading_ts", nan_to_null(F.col("mw")).alias("price"),
-                           feed_of().alias("market")).where(F.col("price").isNotNull())
-    if nodes is not None:
-        prices = prices.where(F.col("plant_id").isin(list(nodes)))
-    if markets is not None:
-        prices = prices.where(F.col("market").isin(list(markets)))
-    half = F.col("market").isin(list(scale_of)) if scale_of else F.lit(False)
-    on_hour = (F.minute("reading_ts") == 0) & (F.second("reading_ts") == 0)
-    prices = prices.where(half | on_hour)
-    plants = read_table(spark, root, "plants", ["plant_id", "valid_from", "valid_to", "plant_name", "time_zone"])
-    named = attach_version(prices, plants)
-    factor = F.lit(1.0)
-    for market, f in scale_of.items():
-        factor = F.when(F.col("market") == market, F.lit(float(f))).otherwise(factor)
-    utc = to_utc(F.col("reading_ts"), F.col("time_zone"))
-    out = named.select(
-        "market", F.col("plant_id").alias("node"), F.col("plant_name").alias("node_name"),
-        F.col("reading_ts").alias("local_datetime"), F.to_date("reading_ts").alias("local_date"),
-        utc.alias("utc_datetime"), F.to_date(utc).alias("utc_date"),
-        F.when(half, F.lit(30)).otherwise(F.lit(60)).alias("interval_minutes"),
-        F.lit("Prices").alias("metric"), F.lit("ELE").alias("product"), (F.col("price") * factor).alias("value"))
-    return out.where(F.col("utc_datetime").isNotNull())
-
 
 # Column headers of wide operator files that carry system demand or prices rather than a fuel
 # (compared in upper case, spaces trimmed).

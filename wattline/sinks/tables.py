@@ -36,6 +36,13 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(found)
 
 
+def next_version(spark: SparkSession, table: str) -> int:
+    """The number after every version folder of a table, those of failed writes included."""
+    fs, root, _ = _fs(spark, table)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    return max([int(m.group(1)) for m in map(_VERSION.search, names) if m], default=0) + 1
+
+
 def version_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/version_{version:06d}"
 
@@ -56,8 +63,7 @@ def publish(df: DataFrame, table: str, partition_by=None, sort_within=None, file
     range on ``sort_within`` (or coalesces) to control the number of output files.
     """
     spark = df.sparkSession
-    versions = committed_versions(spark, table)
-    nxt = (versions[-1] + 1) if versions else 1
+    nxt = next_version(spark, table)
     out = df
     if files:
         out = out.repartitionByRange(files, *sort_within) if sort_within else out.repartition(files)
@@ -81,9 +87,9 @@ def append(df: DataFrame, path: str, partition_by=None) -> None:
 def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite); a re-run
     for the same input replaces rather than duplicates them."""
-    # Cluster rows by partition value first so each partition gets one file per task, not one
-    # file per shuffle partition.
-    df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    # Rows are clustered by partition value, so that small partitions get one file; large ones are
+    # split over several tasks.
+    df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*partition_by).parquet(path)
 
 
