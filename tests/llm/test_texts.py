@@ -91,6 +91,14 @@ def test_near_duplicate_groups_equal_an_exact_comparison(spark):
     assert all(r.kept == (r.doc_id == r.component_id) and r.n_shingles == len(sets[r.doc_id]) for r in found)
 
 
+def test_rows_of_one_key_are_compared_by_their_own_texts(spark):
+    first, second = ([f"{name}{i}" for i in range(80)] for name in "pq")
+    rows = [(5, " ".join(first)), (5, " ".join(second)), (7, " ".join([*second[:-1], "other"])), (None, " ".join(first[:-1])),
+            (None, " ".join(f"r{i}" for i in range(40))), (None, " ".join(f"r{i}" for i in range(41)))]
+    found = near_duplicates.near_duplicate_groups(table(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (0, 5), (5, 5), (5, 5), (7, 5)]
+
+
 def test_languages_of_held_out_texts(spark):
     random.seed(4)
     sounds = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "eit", "zw"]}

@@ -27,6 +27,8 @@ REGISTERS = 128
 BAND_ROWS = 4  # 32 bands: a pair at similarity 0.8 is missed once in twenty million times
 MANTISSA_BITS = 9
 CELL_ROWS = 4000  # texts of one bucket that a task compares at a time
+SMALL_BUCKET = 200  # buckets of at most so many texts are compared many at a time
+LOT_ROWS = 20_000  # texts in such a lot of small buckets, about
 BROADCAST_NODES = 2_000_000  # 16 MB of node ids
 
 
@@ -76,19 +78,19 @@ def may_reach(equal, size_a, size_b, similarity: float) -> np.ndarray:
 
 
 def sketch(documents: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """``key``, ``size`` of the shingle set, ``node`` (a 64-bit hash of the set; null for an empty
-    one) and ``registers`` of every text."""
+    """``key``, ``seen`` (a hash of the text), ``size`` of the shingle set, ``node`` (a 64-bit hash of
+    the set; null for an empty one) and ``registers`` of every text."""
     def run(batches):
         for pdf in batches:
             sets = [shingle_set(t, words) for t in pdf["text"]]
             yield pd.DataFrame({
-                "key": pdf["key"], "size": [len(s) for s in sets],
+                "key": pdf["key"], "seen": pdf["seen"], "size": [len(s) for s in sets],
                 "node": pd.array([_node(s) if len(s) else None for s in sets], "Int64"),
                 "registers": [registers(s).tobytes() if len(s) else None for s in sets]})
 
     kind = dict(documents.dtypes)[key]
-    return documents.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
-        run, f"key {kind}, size long, node long, registers binary")
+    return documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("seen")).mapInPandas(
+        run, f"key {kind}, seen long, size long, node long, registers binary")
 
 
 def _node(hashes: np.ndarray) -> int:
@@ -100,18 +102,19 @@ def _node(hashes: np.ndarray) -> int:
 def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, key: str, text: str, words: int,
                percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets are as similar as asked. Sets are made anew from
-    the text of one document per node, for the nodes in question only."""
+    the text of one document per node, found by its key and text hash, for the nodes in question only."""
     asked = pairs.select("a").unionAll(pairs.select("b")).distinct().join(nodes, F.col("a") == F.col("node")).select(
-        F.col("key").alias("_key"), "node").checkpoint()
+        F.col("key").alias("_key"), F.col("seen").alias("_seen"), "node").checkpoint()
     if asked.count() <= BROADCAST_NODES:
         asked = F.broadcast(asked)
-    source = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    source = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(text).alias("_seen"))
 
     @F.pandas_udf("array<long>")
     def shingles(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingle_set(t, words).view(np.int64))
 
-    sets = (source.join(asked, source["_key"].eqNullSafe(asked["_key"])).select("node", shingles("_text").alias("set"))
+    same = source["_key"].eqNullSafe(asked["_key"]) & (source["_seen"] == asked["_seen"])
+    sets = (source.join(asked, same).select("node", shingles("_text").alias("set"))
             .dropDuplicates(["node"]).checkpoint())
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"))
@@ -133,7 +136,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     link with nothing. A null key is larger than any other; a group of null keys only is kept."""
     sketches = sketch(documents, key, text, words).checkpoint()
     nodes = sketches.where("node is not null").groupBy("node").agg(
-        F.min("key").alias("key"), F.first("size").alias("size"), F.first("registers").alias("registers")).checkpoint()
+        F.min("key").alias("key"), F.coalesce(F.min_by("seen", "key"), F.first("seen")).alias("seen"), F.first("size").alias("size"), F.first("registers").alias("registers")).checkpoint()
     banded = nodes.select("node", F.posexplode(_bands(F.col("registers"))).alias("number", "band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1")
     met = banded.join(buckets, "band").checkpoint()
@@ -147,7 +150,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     stars = met.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     stars = (stars.join(side("a"), "a").join(side("b"), "b").where(similar("registers_a", "registers_b", "size_a", "size_b"))
              .select("a", "b").checkpoint())
-    check = lambda pairs: _confirmed(pairs, nodes.select("node", "key"), documents, key, text, words, percent)
+    check = lambda pairs: _confirmed(pairs, nodes.select("node", "key", "seen"), documents, key, text, words, percent)
     links = check(stars).checkpoint()
     groups = connected_components(links)
     for nearest_only in (True, False):  # most texts join by their nearest partner; the rest look at all
@@ -172,36 +175,52 @@ def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str
 def _pairs_across(met: DataFrame, nodes: DataFrame, groups: DataFrame, similarity: float,
                   nearest_only: bool) -> DataFrame:
     """Pairs (a, b) of nodes that share a band but no group yet and may be as similar as asked; with
-    ``nearest_only`` just the likeliest one of each node outside a bucket's main group. A large bucket is dealt out in cells: the members of its hub's group to one cell each, all others
-    to every cell."""
+    ``nearest_only`` just the likeliest one of each node outside a bucket's main group. A large bucket is
+    dealt out in cells: the members of its hub's group to one cell each, all others to every cell. Small
+    buckets go to Python in lots."""
     grouped = met.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
     hubs = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
     cells = F.ceil(F.col("members") / CELL_ROWS).cast("int")
     own = F.array(F.pmod(F.xxhash64("node"), cells).cast("int"))
-    rows = (grouped.join(mixed.select("band"), "band").join(hubs, "hub", "left")
+    lots = F.lit(1 + met.count() // LOT_ROWS)
+    lot = F.when(F.col("members") > SMALL_BUCKET, F.col("band")).otherwise(F.pmod("band", lots))
+    rows = (grouped.join(mixed.select("band"), "band").join(hubs, "hub", "left").withColumn("lot", lot)
             .withColumn("cell", F.explode(F.when(F.col("group") == F.col("hub_group"), own).otherwise(F.sequence(F.lit(0), cells - 1))))
-            .join(nodes.select("node", "size", "registers"), "node").select("band", "cell", "number", "node", "group", "size", "registers"))
+            .join(nodes.select("node", "size", "registers"), "node")
+            .select("lot", "cell", "band", "number", "node", "group", "size", "registers"))
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        node, group, size = (pdf[c].to_numpy() for c in ("node", "group", "size"))
-        sketches = np.stack([np.frombuffer(r, "<i2") for r in pdf["registers"]])
-        names, count = np.unique(group, return_counts=True)
-        main = names[np.argmax(count)]
-        number, found = pdf["number"].iloc[0], []
-        for i in np.flatnonzero(group != main):
-            other = np.flatnonzero((group != group[i]) & ((group == main) | (node > node[i])))
-            equal = sketches[other] == sketches[i]
-            share = equal.mean(axis=1)
-            near = may_reach(share, size[other], np.full(len(other), size[i]), similarity)
-            if nearest_only and near.any():
-                near = [np.argmax(np.where(near, share, -1))]
-            elif near.any():  # a pair is listed in the first band that it shares
-                near &= equal.reshape(len(other), -1, BAND_ROWS).all(axis=2).argmax(axis=1) == number
-            found += [(min(node[i], x), max(node[i], x)) for x in node[other[near]]]
+        pdf = pdf.sort_values("band")
+        band, number, node, group, size = (pdf[c].to_numpy() for c in ("band", "number", "node", "group", "size"))
+        sketches = np.frombuffer(b"".join(pdf["registers"]), "<i2").reshape(-1, REGISTERS)
+        found, ends = [], [0, *(np.flatnonzero(np.diff(band)) + 1), len(band)]
+        for start, end in zip(ends, ends[1:]):
+            bucket = slice(start, end)
+            found += _pairs_in_bucket(number[start], node[bucket], group[bucket], size[bucket], sketches[bucket], similarity, nearest_only)
         return pd.DataFrame(found, columns=["a", "b"])
 
-    return rows.groupBy("band", "cell").applyInPandas(compare, "a long, b long").distinct()
+    return rows.groupBy("lot", "cell").applyInPandas(compare, "a long, b long").distinct()
+
+
+def _pairs_in_bucket(number: int, node: np.ndarray, group: np.ndarray, size: np.ndarray, sketches: np.ndarray,
+                     similarity: float, nearest_only: bool) -> list[tuple[int, int]]:
+    """The pairs of :func:`_pairs_across` in one bucket of the band ``number``."""
+    names, count = np.unique(group, return_counts=True)
+    main, found = names[np.argmax(count)], []
+    for i in np.flatnonzero(group != main):
+        other = np.flatnonzero((group != group[i]) & ((group == main) | (node > node[i])))
+        if not len(other):
+            continue
+        equal = sketches[other] == sketches[i]
+        share = equal.mean(axis=1)
+        near = may_reach(share, size[other], np.full(len(other), size[i]), similarity)
+        if nearest_only and near.any():
+            near = [np.argmax(np.where(near, share, -1))]
+        elif near.any():  # a pair is listed in the first band that it shares
+            near &= equal.reshape(len(other), -1, BAND_ROWS).all(axis=2).argmax(axis=1) == number
+        found += [(min(node[i], x), max(node[i], x)) for x in node[other[near]]]
+    return found
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
