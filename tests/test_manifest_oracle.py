@@ -29,8 +29,7 @@ def test_second_run_finds_nothing(spark, data_dir):
 
 def test_load_appends_rows_then_commits_manifest(spark, data_dir, tmp_path):
     rows_table, manifest_table = str(tmp_path / "rows"), str(tmp_path / "manifest")
-    version = MF.run_landed_load(spark, data_dir, rows_table, manifest_table)
-    assert version == 1
+    MF.run_landed_load(spark, data_dir, rows_table, manifest_table)
     written = spark.read.parquet(rows_table)
     assert written.count() == MF.parse_landed_csv(spark, data_dir).count()
     assert written.where("path IS NULL").count() == 0

@@ -179,9 +179,11 @@ def stamped(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def upsert_datapoints(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """The fact store after merging the batch: new keys inserted, changed values updated with
-    audit stamps, nothing deleted. Raises on conflicting duplicate batch keys."""
-    return M.merge_upsert(store(spark, root), batch(spark, root), KEYS, run_ts)
+    """Merge the batch into the fact store: new keys inserted, changed values updated with audit
+    stamps, nothing deleted. Raises on conflicting duplicate batch keys. Returns the stored table."""
+    folder = run_folder(spark, "fact_store")
+    run_upsert_datapoints(spark, root, f"{folder}/facts", f"{folder}/entities", run_ts)
+    return sinks.read_current(spark, f"{folder}/facts")
 
 
 def batch_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -197,12 +199,12 @@ def collapse_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_reload(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """The table after a full reload: the batch stamped with ``run_ts``, or the stored table
-    unchanged when the batch is empty."""
+    """Replace the table by the batch, stamped with ``run_ts``; an empty batch writes nothing and
+    leaves the stored table. Returns the table."""
     b = batch(spark, root)
     if b.limit(1).count() == 0:
         return store(spark, root)
-    return stamped(b, run_ts)
+    return sinks.published(stamped(b, run_ts), run_folder(spark, "fact_store"))
 
 
 def replace_provider_rows(spark: SparkSession, root: str, provider: str = "OILWATCH",
@@ -212,17 +214,21 @@ def replace_provider_rows(spark: SparkSession, root: str, provider: str = "OILWA
     return M.replace_where(store(spark, root), incoming, F.col("provider") == provider)
 
 
+def entity_members(rows: DataFrame) -> DataFrame:
+    """The entities that facts use, each with the smallest provider using it."""
+    return rows.where(F.col("entity").isNotNull() & (F.col("entity") != "None")).groupBy(F.col("entity").alias("code")) \
+        .agg(F.min("provider").alias("provider")).select("code", F.lit("entity").alias("category"), "provider")
+
+
 def new_entities(batch_df: DataFrame, store_df: DataFrame) -> DataFrame:
     """Entity codes of the batch not yet known to the store, with the smallest provider using them."""
-    cands = batch_df.where(F.col("entity").isNotNull() & (F.col("entity") != "None")) \
-        .groupBy(F.col("entity").alias("code")).agg(F.min("provider").alias("provider"))
-    fresh = M.new_members(cands, store_df.select(F.col("entity").alias("code")))
-    return fresh.select("code", F.lit("entity").alias("category"), "provider")
+    return M.new_members(entity_members(batch_df), store_df.select(F.col("entity").alias("code")))
 
 
 def insert_new_entities(spark: SparkSession, root: str) -> DataFrame:
-    """Entity members to append before the facts are posted."""
-    return new_entities(batch(spark, root), store(spark, root))
+    """Add the batch's new entities to the entity dimension, as is done before facts are posted;
+    returns them."""
+    return sinks.add_members(new_entities(batch(spark, root), store(spark, root)), run_folder(spark, "entities"))
 
 
 def change_report(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2024, 6, 1, 20),
@@ -305,7 +311,7 @@ def run_upsert_datapoints(spark: SparkSession, root: str, fact_table: str, entit
     incoming = batch(spark, root)
     merged = M.merge_upsert(target, incoming, KEYS, run_ts)
     members = new_entities(incoming, target)
-    sinks.append(members, entity_table)
+    sinks.add_members(members, entity_table)
     return sinks.publish(merged, fact_table)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators.lookup import broadcast_if_small
 from wattline.schemas import SOURCE_MANIFEST
+from wattline.session import run_folder
 from wattline.sinks import tables as sinks
 from wattline.sources import landed as L
 from wattline.sources.tables import read_table
@@ -110,33 +111,31 @@ def updated_manifest(stored: DataFrame, loaded: DataFrame, run_ts: dt.datetime)
 
 
 def commit_manifest(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """The manifest to store after loading the changed files."""
-    files = listing(spark, root, ["code", "path", "modification_time", "content"])
-    stored = manifest(spark, root)
-    loaded = changed_files(files, stored).select("code", "path", "modification_time", "checksum")
-    return updated_manifest(stored, loaded, run_ts)
-
-
-def parsed_changed_files(spark: SparkSession, root: str) -> DataFrame:
-    """Typed rows of every changed landed file, with ``code`` and ``path`` on every row."""
-    files = listing(spark, root, ["code", "path", "content"])
-    changed = changed_files(files, manifest(spark, root)).select("code", "path", "content")
-    return L.observation_rows(changed)
+    """Load the changed files, then replace the manifest; returns the stored manifest."""
+    folder = run_folder(spark, "landed_files")
+    run_landed_load(spark, root, f"{folder}/rows", f"{folder}/manifest", run_ts)
+    return sinks.read_current(spark, f"{folder}/manifest")
 
 
 def parse_landed_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the changed landed CSV files: code, line number, date, slot time, region, value."""
-    return parsed_changed_files(spark, root).select("code", "line_no", "obs_date", "obs_time", "region", "value")
+    """Load the changed landed CSV files; returns the stored rows: code, line number, date, slot time,
+    region, value."""
+    folder = run_folder(spark, "landed_files")
+    rows = run_landed_load(spark, root, f"{folder}/rows", f"{folder}/manifest")
+    return rows.select("code", "line_no", "obs_date", "obs_time", "region", "value")
 
 
 def run_landed_load(spark: SparkSession, root: str, rows_table: str, manifest_table: str,
-                    run_ts: dt.datetime = RUN_TS) -> int:
-    """Load changed files: append their rows (with the file path) first, then publish the new
-    manifest version. If the append fails, the manifest is untouched, so the next run retries."""
-    rows = parsed_changed_files(spark, root)
-    sinks.append(rows.withColumn("load_ts", F.lit(run_ts).cast("timestamp_ntz")), rows_table)
+                    run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Load the files that changed since the current manifest: write their rows (with the file path)
+    first, then publish the new manifest version. If the rows fail, the manifest is untouched; a
+    retry with the same ``run_ts`` replaces the rows of the failed run. Returns the rows table."""
     current = sinks.read_current(spark, manifest_table, SOURCE_MANIFEST)
     stored = current if current is not None else manifest(spark, root)
-    files = listing(spark, root, ["code", "path", "modification_time", "content"])
-    loaded = changed_files(files, stored).select("code", "path", "modification_time", "checksum")
-    return sinks.publish(updated_manifest(stored, loaded, run_ts), manifest_table)
+    changed = changed_files(listing(spark, root, ["code", "path", "modification_time", "content"]), stored)
+    rows = L.observation_rows(changed.select("code", "path", "content")) \
+        .withColumn("load_run", F.lit(f"run-{run_ts:%Y%m%dT%H%M%S}"))
+    sinks.overwrite_partitions(rows, rows_table, ["load_run"])
+    loaded = changed.select("code", "path", "modification_time", "checksum")
+    sinks.publish(updated_manifest(stored, loaded, run_ts), manifest_table)
+    return spark.read.schema(rows.schema).parquet(rows_table)

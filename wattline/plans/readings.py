@@ -20,6 +20,7 @@ from wattline.operators import quality as Q
 from wattline.operators import vintages as V
 from wattline.operators.lookup import REGISTER_BROADCAST_ROWS, broadcast_if_small, has_at_most, versions_at
 from wattline.plans.register import COUNTRY_ISO3_SQL, RECODE_FUELS_SQL, enriched_register
+from wattline.session import run_folder
 from wattline.sinks import tables as sinks
 from wattline.sources.tables import read_table
 
@@ -430,14 +431,16 @@ def splice_history(spark: SparkSession, root: str, plant_id: int = 7,
 
 
 def file_load_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Per landed file: rows and the rows validation would drop, by cause."""
-    return Q.file_audit(readings_table(spark, root))
+    """Write the audit of the landed files (rows, and rows validation would drop, by cause) as its own
+    table; returns it."""
+    return sinks.published(Q.file_audit(readings_table(spark, root)), run_folder(spark, "file_audit"))
 
 
 def quarantine_files(spark: SparkSession, root: str) -> DataFrame:
-    """Per landed file: rows, failing rows and the verdict (passed / quarantined)."""
-    readings = readings_table(spark, root)
-    return Q.file_verdicts(readings, read_table(spark, root, "plants", ["plant_id"]))
+    """Part the rows of good files from those of bad ones; returns each file's rows, failing rows and
+    verdict (passed / quarantined)."""
+    folder = run_folder(spark, "validated_readings")
+    return run_quarantine(spark, root, f"{folder}/clean", f"{folder}/quarantined")
 
 
 def appended_vintage(readings: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -448,8 +451,10 @@ def appended_vintage(readings: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def append_vintage(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Readings with a usable value, stamped with the run time, as appended to the observation table."""
-    return appended_vintage(readings_table(spark, root), run_ts)
+    """Append the readings with a usable value to the observation table and export them; returns the
+    appended rows."""
+    folder = run_folder(spark, "observations")
+    return run_append_vintage(spark, root, f"{folder}/table", f"{folder}/export", run_ts)
 
 
 def year_summary(readings: DataFrame) -> DataFrame:
@@ -460,8 +465,8 @@ def year_summary(readings: DataFrame) -> DataFrame:
 
 
 def archive_readings_by_year(spark: SparkSession, root: str) -> DataFrame:
-    """Summary of the year-partitioned archive of the raw readings (see :func:`run_archive_by_year`)."""
-    return year_summary(readings_table(spark, root))
+    """Write the year-partitioned archive of the raw readings; returns its summary."""
+    return run_archive_by_year(spark, root, run_folder(spark, "readings_archive"))
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -513,9 +518,13 @@ def run_generation_mix(spark: SparkSession, root: str, table: str, run_ts: dt.da
 
 
 def standardize_observations(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Readings standardised into observations; fails on empty input or an unknown country."""
-    return K.standardize(readings_table(spark, root, ["plant_id", "reading_ts", "mw"]),
+    """Append the readings, standardised into observations, to a table; fails before that on empty
+    input or an unknown country. Returns the stored rows."""
+    rows = K.standardize(readings_table(spark, root, ["plant_id", "reading_ts", "mw"]),
                          read_table(spark, root, "plants"), read_table(spark, root, "areas"), run_ts)
+    table = run_folder(spark, "standard_observations")
+    sinks.append(rows, table)
+    return spark.read.parquet(table)
 
 
 def resolved_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -534,9 +543,10 @@ def resolved_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_with_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Reject list: readings that do not resolve to a region and fuel, counted per reason and label."""
-    rows = resolved_readings(spark, root)
-    return rows.where(F.col("reason").isNotNull()).groupBy("reason", "label").agg(F.count(F.lit(1)).alias("rows"))
+    """Write readings that resolve to a region and fuel onward and the others to a reject table;
+    returns the rejects, counted per reason and label."""
+    folder = run_folder(spark, "resolved_readings")
+    return run_lookup_with_rejects(spark, root, f"{folder}/matched", f"{folder}/rejected")
 
 
 def run_lookup_with_rejects(spark: SparkSession, root: str, matched_table: str, rejects_table: str) -> DataFrame:
@@ -549,11 +559,6 @@ def run_lookup_with_rejects(spark: SparkSession, root: str, matched_table: str,
     return summary
 
 
-def run_file_audit(spark: SparkSession, root: str, table: str) -> int:
-    """Write the per-file audit as its own table version."""
-    return sinks.publish(Q.file_audit(readings_table(spark, root)), table)
-
-
 class NoFilePassedError(RuntimeError):
     """Every landed file failed validation."""
 
@@ -574,11 +579,12 @@ def run_quarantine(spark: SparkSession, root: str, clean_table: str, quarantine_
 
 def run_append_vintage(spark: SparkSession, root: str, table: str, export_folder: str,
                        run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Append the stamped readings to the observation table and write a dated CSV export."""
-    rows = append_vintage(spark, root, run_ts)
+    """Write the stamped readings as a CSV export of this run, then append them to the observation
+    table; an export that fails leaves the table as it was. Returns the run's rows in the table."""
+    rows = appended_vintage(readings_table(spark, root), run_ts)
+    sinks.export_csv(rows, export_folder, run_ts)
     sinks.append(rows, table)
-    sinks.export_csv(rows, export_folder, run_ts.date())
-    return rows
+    return spark.read.parquet(table).where(F.col("export_run") == F.lit(run_ts).cast("timestamp_ntz"))
 
 
 def run_archive_by_year(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from wattline.operators import merge as M
 from wattline.operators.lookup import convert_units as to_standard_units
 from wattline.operators.lookup import tag_texts
+from wattline.plans.facts import entity_members
 from wattline.schemas import FACT_KEYS
+from wattline.session import run_folder
 from wattline.sinks import tables as sinks
 from wattline.sources import series as S
 from wattline.sources.tables import read_table
@@ -175,8 +177,8 @@ def catalogue(parsed: DataFrame) -> DataFrame:
 
 
 def series_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """The entity dimension built from the series feed, one member per series id."""
-    return catalogue(lines(spark, root))
+    """Add the feed's series to the dimension of series, one member per id; returns the dimension."""
+    return sinks.add_members(catalogue(lines(spark, root)), run_folder(spark, "series"))
 
 
 def converted_points(points: DataFrame, unit_factors: DataFrame) -> DataFrame:
@@ -279,21 +281,19 @@ def feed_facts(parsed: DataFrame, vocabulary: DataFrame, unit_factors: DataFrame
 
 
 def bulk_series_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Tagged, unit-converted datapoint facts from the bulk series feed (every series loaded)."""
-    return feed_facts(lines(spark, root), read_table(spark, root, "term_vocabulary"), read_table(spark, root, "unit_factors"))
-
-
-def run_bulk_series_load(spark: SparkSession, root: str, fact_table: str, entity_table: str,
-                         run_ts: dt.datetime = RUN_TS) -> int:
-    """Load the feed: append unseen series members to the entity dimension, then publish the fact
-    store merged with the feed's facts as a new version."""
-    parsed = lines(spark, root)
-    facts = feed_facts(parsed, read_table(spark, root, "term_vocabulary"), read_table(spark, root, "unit_factors"))
-    members = catalogue(parsed)
-    existing = sinks.read_current(spark, entity_table)
-    if existing is not None:
-        members = M.new_members(members, existing)
-    sinks.publish(members if existing is None else existing.unionByName(members, allowMissingColumns=True), entity_table)
+    """Load the bulk series feed into the fact store; returns its tagged, unit-converted facts."""
+    folder = run_folder(spark, "series_facts")
+    return run_bulk_series_load(spark, root, f"{folder}/facts", f"{folder}/entities", f"{folder}/loaded")
+
+
+def run_bulk_series_load(spark: SparkSession, root: str, fact_table: str, entity_table: str, loaded_table: str,
+                         run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Write the feed's facts once to ``loaded_table``, add the entities that they use to the entity
+    dimension, then publish the fact store merged with them. Returns the feed's facts."""
+    facts = sinks.published(feed_facts(lines(spark, root), read_table(spark, root, "term_vocabulary"),
+                                       read_table(spark, root, "unit_factors")), loaded_table)
+    sinks.add_members(entity_members(facts), entity_table)
     current = sinks.read_current(spark, fact_table)
     target = current if current is not None else read_table(spark, root, "fact_store")
-    return sinks.publish(M.merge_upsert(target, facts, list(FACT_KEYS), run_ts), fact_table)
+    sinks.publish(M.merge_upsert(target, facts, list(FACT_KEYS), run_ts), fact_table)
+    return facts

@@ -76,6 +76,20 @@ def publish(df: DataFrame, table: str, partition_by=None, sort_within=None, file
     return nxt
 
 
+def published(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the next version of ``table`` and return that version as stored."""
+    return df.sparkSession.read.parquet(version_path(table, publish(df, table)))
+
+
+def add_members(members: DataFrame, table: str, code: str = "code") -> DataFrame:
+    """Publish the versioned dimension ``table`` with the ``members`` whose ``code`` it lacks, stored
+    ones unchanged; returns the new version."""
+    known = read_current(members.sparkSession, table)
+    if known is not None:
+        members = known.unionByName(members.join(known.select(code), code, "left_anti"), allowMissingColumns=True)
+    return published(members, table)
+
+
 def append(df: DataFrame, path: str, partition_by=None) -> None:
     """Append rows to a Parquet table (no dedup against earlier runs)."""
     writer = df.write.mode("append")
@@ -94,11 +108,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
 
 
 def export_csv(df: DataFrame, folder: str, run_date: dt.date) -> str:
-    """Write ``df`` as CSV with one header line into ``<folder>/<run_date>``; returns the path.
+    """Write ``df`` as CSV with one header line into ``<folder>/<run_date>``; returns the path. A date
+    with a time gives each run of a day its own folder.
 
     Timestamps are written as ``yyyy-MM-dd HH:mm:ss``, nulls as empty fields.
     """
-    path = f"{folder.rstrip('/')}/{run_date.isoformat()}"
+    path = f"{folder.rstrip('/')}/{run_date:{'%Y-%m-%dT%H%M%S' if isinstance(run_date, dt.datetime) else '%Y-%m-%d'}}"
     df.write.mode("errorifexists").option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss") \
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").option("emptyValue", "").csv(path)
     return path
