@@ -16,6 +16,9 @@ CASES = [
     ("stacked_year_tables", SH.stacked_year_tables, SH.STACKED_YEAR_TABLES_SQL),
     ("year_end_snapshot", SH.year_end_snapshot, SH.YEAR_END_SNAPSHOT_SQL),
     ("parse_numbers", SH.parse_numbers, SH.PARSE_NUMBERS_SQL),
+    ("slice_between", SH.slice_between, SH.SLICE_BETWEEN_SQL),
+    ("label_by_position", SH.label_by_position, SH.LABEL_BY_POSITION_SQL),
+    ("bulletin_total_check", SH.bulletin_total_check, SH.BULLETIN_TOTAL_CHECK_SQL),
     ("month_from_name", SH.month_from_name, SH.MONTH_FROM_NAME_SQL),
 ]
 

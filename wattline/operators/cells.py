@@ -36,6 +36,24 @@ def header_cells(cells: DataFrame, marker: str = "Month") -> DataFrame:
         .select(*SHEET, "header_row", "col", F.col("text").alias("name"))
 
 
+def slice_between(cells: DataFrame, start: str = "Month", stop: str = "Note", without: str = "Total") -> DataFrame:
+    """The cells strictly between the first row labelled ``start`` and the next one whose label begins
+    with ``stop`` (else the sheet's end), without the columns headed ``without``."""
+    first = header_rows(cells, start)
+    last = label_cells(cells).where(F.col("label").startswith(stop)).join(first, SHEET) \
+        .where(F.col("row") > F.col("header_row")).groupBy(*SHEET).agg(F.min("row").alias("_stop"))
+    left_out = header_cells(cells, start).where(F.col("name") == without).select(*SHEET, "col")
+    body = cells.join(first, SHEET).join(last, SHEET, "left") \
+        .where((F.col("row") > F.col("header_row")) & (F.col("_stop").isNull() | (F.col("row") < F.col("_stop"))))
+    return body.join(left_out, [*SHEET, "col"], "left_anti").select(*SHEET, "row", "col", "text")
+
+
+def label_by_position(cells: DataFrame, positions: dict[str, tuple[int, int]]) -> DataFrame:
+    """One row per sheet with the text of the cell at each named (row, col); null if it is absent."""
+    at = lambda place: (F.col("row") == place[0]) & (F.col("col") == place[1])
+    return cells.groupBy(*SHEET).agg(*[F.max(F.when(at(place), F.col("text"))).alias(name) for name, place in positions.items()])
+
+
 def label_cells(cells: DataFrame) -> DataFrame:
     """Col 0 cells, the row labels."""
     return cells.where(F.col("col") == 0).select(*SHEET, "row", F.col("text").alias("label"))

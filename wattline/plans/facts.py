@@ -209,9 +209,13 @@ def full_reload(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) ->
 
 def replace_provider_rows(spark: SparkSession, root: str, provider: str = "OILWATCH",
                           run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """The shared store with all of one provider's rows replaced by that provider's batch rows."""
-    incoming = stamped(M.fill_codes(batch(spark, root), KEYS), run_ts)
-    return M.replace_where(store(spark, root), incoming, F.col("provider") == provider)
+    """Replace all of one provider's rows in the shared store by that provider's batch rows; only the
+    provider's folder of the partitioned table is written anew. Returns the table."""
+    table = run_folder(spark, "facts_by_provider")
+    sinks.overwrite_partitions(store(spark, root), table, ["provider"])
+    incoming = stamped(M.fill_codes(batch(spark, root), KEYS), run_ts).where(F.col("provider") == provider)
+    incoming.drop("provider").write.mode("overwrite").parquet(f"{table}/provider={provider}")
+    return spark.read.schema(store(spark, root).schema).parquet(table).select(*STORE_COLUMNS)
 
 
 def entity_members(rows: DataFrame) -> DataFrame:

@@ -614,3 +614,32 @@ def utility_demand(spark: SparkSession, root: str, scale: float = 10.0) -> DataF
         (F.sum("mw") * scale).alias("value")).select(
         "utility", "local_datetime", F.to_date("local_datetime").alias("local_date"),
         F.lit("Demand").alias("metric"), F.lit("ELE").alias("product"), "value")
+
+
+READING_REVISIONS_SQL = """
+WITH r AS (SELECT plant_id, reading_ts, export_ts, max(CASE WHEN isnan(mw) THEN NULL ELSE mw END) AS mw
+           FROM plant_readings GROUP BY 1, 2, 3),
+e AS (SELECT plant_id, reading_ts, min(export_ts) AS lo, max(export_ts) AS hi FROM r GROUP BY 1, 2 HAVING count(*) > 1)
+SELECT e.plant_id, CAST(date_trunc('month', e.reading_ts) AS DATE) AS month, count(*) AS refetched,
+       count(*) FILTER (WHERE a.mw IS DISTINCT FROM b.mw) AS revised, avg(abs(b.mw - a.mw)) AS mean_abs_change
+FROM e JOIN r a ON a.plant_id = e.plant_id AND a.reading_ts = e.reading_ts AND a.export_ts = e.lo
+JOIN r b ON b.plant_id = e.plant_id AND b.reading_ts = e.reading_ts AND b.export_ts = e.hi
+GROUP BY 1, 2
+"""
+
+
+def revisions(readings: DataFrame) -> DataFrame:
+    """Per plant and month, how many times were fetched more than once, how many of these changed from the
+    first fetch to the last, and the mean change. Of rows of one fetch, the greatest output counts."""
+    mw = nan_to_null(F.col("mw"))
+    ends = readings.groupBy("plant_id", "reading_ts").agg(
+        F.min("export_ts").alias("_first"), F.max("export_ts").alias("_last"),
+        F.min_by(mw, F.struct("export_ts", mw.isNull(), -mw)).alias("first"), F.max_by(mw, F.struct("export_ts", mw)).alias("last"))
+    return ends.where("_first < _last").groupBy("plant_id", F.trunc("reading_ts", "month").alias("month")).agg(
+        F.count("*").alias("refetched"), F.count_if(~F.col("first").eqNullSafe(F.col("last"))).alias("revised"),
+        F.avg(F.abs(F.col("last") - F.col("first"))).alias("mean_abs_change"))
+
+
+def reading_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How far later fetches changed each plant's output, per month."""
+    return revisions(readings_table(spark, root, ["plant_id", "reading_ts", "export_ts", "mw"]))

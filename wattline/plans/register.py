@@ -10,6 +10,8 @@ from wattline.functions.text import make_code
 from wattline.functions.text import normalize_text as normalize
 from wattline.operators.lookup import country_iso3 as resolve_country
 from wattline.operators.lookup import REGISTER_BROADCAST_ROWS, broadcast_if_small, has_at_most, tag_texts
+from wattline.session import run_folder
+from wattline.sinks import tables as sinks
 from wattline.sources.tables import read_table
 
 # DuckDB reference for the normalised labels.
@@ -106,3 +108,19 @@ def enriched_register(plants: DataFrame, vocabulary: DataFrame, areas: DataFrame
                                 "country", areas, out="iso3", matched="country_matched", small=small)
     return plants.join(broadcast_if_small(products, small=small), "fuel_label", "left") \
         .join(broadcast_if_small(countries, small=small), "country", "left")
+
+
+def register_members(plants: DataFrame, areas: DataFrame) -> DataFrame:
+    """Dimension members (code, category, long_name) of all plants, their regions and the areas. Names that
+    give one code make one member, under the first name."""
+    named = lambda df, column, prefix, category: df.select(
+        make_code(F.col(column), prefix).alias("code"), F.lit(category).alias("category"), F.col(column).alias("long_name"))
+    members = named(plants, "plant_name", "PLANT_", "plant").unionAll(named(plants, "region", "REGION_", "region")).unionAll(
+        areas.select("code", F.lit("area").alias("category"), "long_name"))
+    return members.where("code is not null").groupBy("code", "category").agg(F.min("long_name").alias("long_name"))
+
+
+def reference_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Load plants, regions and areas into the entity dimension, without any facts; returns it."""
+    members = register_members(read_table(spark, root, "plants", ["plant_name", "region"]), read_table(spark, root, "areas"))
+    return sinks.add_members(members, run_folder(spark, "entities"))

@@ -15,6 +15,7 @@ from wattline.functions.times import month_from_name as month_number
 from wattline.operators import cells as C
 from wattline.operators import merge as M
 from wattline.schemas import FACT_KEYS
+from wattline.session import run_folder
 from wattline.sinks import tables as sinks
 from wattline.sources.tables import read_table
 
@@ -125,6 +126,34 @@ FROM (SELECT DISTINCT text AS label FROM sheet_cells WHERE col = 0 AND text IS N
 WHERE coalesce({_MONTH_NO}, CASE WHEN upper(trim(label)) = 'JLY' THEN 7 END) IS NOT NULL
 """
 
+SLICE_BETWEEN_SQL = f"""
+SELECT c.source, c.sheet, c.row, c.col, c.text
+FROM sheet_cells c JOIN ({_HDR}) h ON h.source = c.source AND h.sheet = c.sheet
+WHERE c.row > h.header_row
+  AND NOT EXISTS (SELECT 1 FROM sheet_cells n WHERE n.source = c.source AND n.sheet = c.sheet AND n.col = 0
+                  AND n.row > h.header_row AND n.row <= c.row AND n.text LIKE 'Note%')
+  AND NOT EXISTS (SELECT 1 FROM sheet_cells t WHERE t.source = c.source AND t.sheet = c.sheet AND t.row = h.header_row
+                  AND t.col = c.col AND t.text = 'Total')
+"""
+
+LABEL_BY_POSITION_SQL = f"""
+SELECT source, sheet, unit_note, source_note, {_YEAR} AS newest_year, make_date({_YEAR}, 1, 1) AS first_month
+FROM (SELECT source, sheet, max(text) FILTER (WHERE row = 0 AND col = 0) AS unit_note,
+             max(text) FILTER (WHERE row = 1 AND col = 0) AS source_note, max(text) FILTER (WHERE row = 4 AND col = 0) AS label
+      FROM sheet_cells GROUP BY 1, 2) x
+"""
+
+BULLETIN_TOTAL_CHECK_SQL = f"""
+SELECT m.source, m.sheet, m.row, m.month, max({_VALUE}) FILTER (WHERE c.col = t.total) AS stated,
+       coalesce(sum({_VALUE}) FILTER (WHERE c.col BETWEEN 1 AND t.total - 1), 0) AS summed,
+       CAST(t.total - 1 - count({_VALUE}) FILTER (WHERE c.col BETWEEN 1 AND t.total - 1) AS INTEGER) AS missing
+FROM ({_MONTH_ROWS}) m
+JOIN (SELECT source, sheet, min(col) AS total FROM ({PROMOTE_HEADER_SQL}) h WHERE name = 'Total' GROUP BY 1, 2) t
+  ON t.source = m.source AND t.sheet = m.sheet
+JOIN sheet_cells c ON c.source = m.source AND c.sheet = m.sheet AND c.row = m.row
+GROUP BY m.source, m.sheet, m.row, m.month, t.total
+"""
+
 
 def cells(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sheet_cells")
@@ -191,9 +220,9 @@ def bulletin_number(text):
     return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), t.try_cast("double"))
 
 
-def monthly_values(sheet_cells: DataFrame) -> DataFrame:
+def monthly_values(sheet_cells: DataFrame, places: bool = False) -> DataFrame:
     """One value per (source, sheet, field, month) of stacked yearly sheets, without totals,
-    year-to-date or note rows, with the unit from the sheet's first cell."""
+    year-to-date or note rows, with the unit from the sheet's first cell; with ``places`` also its row and col."""
     hdr = C.header_cells(sheet_cells).where((F.col("col") >= 1) & F.col("name").isNotNull() & (F.col("name") != "Total")) \
         .select(*C.SHEET, "col", F.col("name").alias("field"))
     months = C.month_rows(sheet_cells).where(F.col("month").isNotNull()).select(*C.SHEET, "row", "month")
@@ -201,11 +230,13 @@ def monthly_values(sheet_cells: DataFrame) -> DataFrame:
     unit_cell = sheet_cells.where((F.col("row") == 0) & (F.col("col") == 0) & (F.instr("text", "Unit: ") > 0)) \
         .select(*C.SHEET, F.expr("substr(text, instr(text, 'Unit: ') + 6)").alias("unit"))
     return grid.join(unit_cell, C.SHEET, "left").select(
-        *C.SHEET, "field", "month", "unit", bulletin_number(F.col("text")).alias("value"))
+        *C.SHEET, "field", "month", "unit", bulletin_number(F.col("text")).alias("value"), *(["row", "col"] if places else []))
 
 
 def stacked_year_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly values per source, sheet and field from stacked yearly blocks."""
+    """Monthly values per source, sheet and field from stacked yearly blocks, once they are upserted into
+    the fact store."""
+    run_stacked_year_load(spark, root, run_folder(spark, "fact_store"))
     return monthly_values(cells(spark, root))
 
 
@@ -234,6 +265,35 @@ def month_from_name(spark: SparkSession, root: str) -> DataFrame:
     return labels.select("label", month_number(F.col("label")).alias("month")).where(F.col("month").isNotNull())
 
 
+def slice_between(spark: SparkSession, root: str) -> DataFrame:
+    """The table body of each sheet: rows between its header and its footer note, without totals."""
+    return C.slice_between(cells(spark, root))
+
+
+def label_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Register of the landed sheets: unit, source note and newest year, read from fixed cells."""
+    found = C.label_by_position(cells(spark, root), {"unit_note": (0, 0), "source_note": (1, 0), "_heading": (4, 0)})
+    return found.withColumn("newest_year", C.year_heading(F.col("_heading"))).select(
+        *C.SHEET, "unit_note", "source_note", "newest_year", F.make_date("newest_year", F.lit(1), F.lit(1)).alias("first_month"))
+
+
+def total_check(sheet_cells: DataFrame) -> DataFrame:
+    """Each month row's stated total, the sum of the columns before it, and how many of these hold no number."""
+    totals = C.header_cells(sheet_cells).where(F.col("name") == "Total").groupBy(*C.SHEET).agg(F.min("col").alias("_total"))
+    rows = C.month_rows(sheet_cells).select(*C.SHEET, "row", "month").join(totals, C.SHEET)
+    number, total = bulletin_number(F.col("text")), F.col("_total")
+    field = F.when(F.col("col").between(1, total - 1), number)
+    return rows.join(sheet_cells, [*C.SHEET, "row"]).groupBy(*C.SHEET, "row", "month", "_total").agg(
+        F.max(F.when(F.col("col") == total, number)).alias("stated"), F.coalesce(F.sum(field), F.lit(0.0)).alias("summed"),
+        F.count(field).alias("_numbers")).select(
+        *C.SHEET, "row", "month", "stated", "summed", (total - 1 - F.col("_numbers")).cast("int").alias("missing"))
+
+
+def bulletin_total_check(spark: SparkSession, root: str) -> DataFrame:
+    """Stated monthly totals of the bulletins beside the sums of their field columns."""
+    return total_check(cells(spark, root))
+
+
 def monthly_facts(monthly: DataFrame, provider: str) -> DataFrame:
     """Monthly sheet values as datapoint facts: the file is the source, the sheet the flow label
     and the field the product label (both kept as given), with the ``JAN2024`` period code."""
@@ -247,10 +307,11 @@ def monthly_facts(monthly: DataFrame, provider: str) -> DataFrame:
 
 def run_stacked_year_load(spark: SparkSession, root: str, fact_table: str, provider: str = "SHEETS",
                           run_ts: dt.datetime = RUN_TS) -> int:
-    """Upsert the monthly sheet values into the fact store and publish the new version. Repeated
-    keys (a month listed twice in one sheet) keep the first by row."""
-    monthly = monthly_values(cells(spark, root))
-    facts = monthly_facts(monthly, provider).dropDuplicates(list(FACT_KEYS))
+    """Upsert the monthly sheet values into the fact store and publish the new version. Of a
+    month listed twice in one sheet, the first row counts."""
+    monthly = monthly_values(cells(spark, root), places=True).groupBy(*C.SHEET, "field", "month", "unit").agg(
+        F.min_by("value", F.struct("row", "col")).alias("value"))
+    facts = monthly_facts(monthly, provider)
     current = sinks.read_current(spark, fact_table)
     target = current if current is not None else read_table(spark, root, "fact_store")
     return sinks.publish(M.merge_upsert(target, facts, list(FACT_KEYS), run_ts), fact_table)
