@@ -103,13 +103,12 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
     sample = chosen.mapInPandas(count, "lang string, counts binary").toPandas()
     if sample.empty:
         raise ValueError("no labelled text to learn a language from")
-    counts = np.stack([np.frombuffer(c, np.float32) for c in sample["counts"]])
+    names, counts = sample["lang"].to_numpy(), np.stack([np.frombuffer(c, np.float32) for c in sample.pop("counts")])
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    rows, names = _unit(counts * idf), sample["lang"].to_numpy()
     expected = _expected(counts.sum(axis=1))
     centres, languages, floors = [], [], []
     for name in sorted(set(names)):
-        own = rows[names == name]
+        own = _unit(counts[names == name] * idf)  # one language at a time: the rows of all take much memory
         found = _clusters(own, centroids)
         centres.append(found)
         languages += [name] * len(found)
