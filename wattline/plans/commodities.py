@@ -85,19 +85,20 @@ def _days(start: Column, frequency: Column) -> Column:
 
 
 def trade_by_partner(facts: DataFrame) -> DataFrame:
-    """Imports and exports per area, partner, product and period: ``kt`` is the sum of tonnages, ``kbd``
+    """Oil imports and exports per area, partner, product and period: ``kt`` is the sum of tonnages, ``kbd``
     of the volumes in thousand barrels a day, with those in thousand barrels spread over the days of their
     period. Different feeds are never added up."""
     value, unit = nan_to_null(F.col("value")), F.col("unit")
     start = period_start(F.col("period"))
-    trade = facts.where(F.col("flow").isin("IMPORTS", "EXPORTS") & unit.isin("KT", "KBD", "KBBL") & value.isNotNull())
+    trade = facts.where(F.col("flow").isin("IMPORTS", "EXPORTS") & unit.isin("KT", "KBD", "KBBL") & value.isNotNull()
+                        & F.col("product").isin(list(OIL_PRODUCTS)))
     by_day = F.when(unit == "KBD", value).when(unit == "KBBL", value / _days(start, F.col("frequency")))
     return trade.groupBy("provider", "source", "area", F.col("to_area").alias("partner"), "flow", "product", "frequency", "period",
                          start.alias("period_start")).agg(F.sum(F.when(unit == "KT", value)).alias("kt"), F.sum(by_day).alias("kbd"))
 
 
 def customs_trade(spark: SparkSession, root: str) -> DataFrame:
-    """Trade by partner in kilotonnes and barrels a day."""
+    """Trade in oil and its products by partner, in kilotonnes and barrels a day."""
     return trade_by_partner(store(spark, root))
 
 
