@@ -140,6 +140,14 @@ def test_unigram_scores_are_exact(spark):
         assert abs(got[k] - sum(log10((learnt.count(w) + 0.5) / whole) for w in tokens(t))) < 1e-9
 
 
+def test_all_word_pairs_count(spark):
+    filler = [(i, " ".join("w%d" % (j % 50) for j in range(5000))) for i in range(60)]
+    rows = [*filler, (900, "rare pair"), (901, "rare pair"), (902, "rare"), (903, "pair")]
+    documents = table(spark, [(1, "rare pair"), (2, "pair rare"), *ODD])
+    found = {r.doc_id: r for r in language_model.score_documents(documents, table(spark, rows)).collect()}
+    assert abs(found[1].base_score - found[2].base_score) < 1e-9 and found[1].score > found[2].score + 1
+
+
 def test_neighbours_against_all_pairs(spark):
     random = np.random.RandomState(8)
     points = random.randn(600, 8) * random.rand(600, 1)

@@ -20,7 +20,6 @@ from wattline.sources.tables import read_table
 
 END = np.uint64(0x5BD1E9955BD1E995)  # stands behind the last word of every text, and before the first
 COUNTED = 262_144  # exact counts of words with at least 1/COUNTED of all tokens go to the workers: no more than so many
-FREQUENT = 65_536  # pairs are counted of words with at least 1/FREQUENT of all tokens
 SEGMENTS = 64
 SEGMENT_BITS = 1 << 22  # all segments together: 32 MB
 BITS_PER_MARK = 10
@@ -40,25 +39,14 @@ def _pairs(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
     return sequence_hashes(np.stack([before, tokens], 1).ravel(), 2)[::2]
 
 
-def _within(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    return np.isin(values, ordered) if len(ordered) == 0 else ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """``gram`` and ``n`` for every different token of the column ``text``, summed in each task first."""
     return _counted(texts, lambda tokens, text: tokens)
 
 
-def count_frequent_pairs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``gram`` and ``n`` for every two tokens in a row that are both frequent. Rarer ones are
-    scored by the word alone: their pairs hardly ever come again."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
-
-    def pairs(tokens, text):
-        known = _within(tokens, shared.value)
-        return _pairs(tokens, text)[known & np.r_[True, known[:-1]]]
-
-    return _counted(texts, pairs)
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``gram`` and ``n`` for every two tokens in a row, summed in each task first."""
+    return _counted(texts, _pairs)
 
 
 def _counted(texts: DataFrame, grams) -> DataFrame:
@@ -142,7 +130,7 @@ def score_documents(documents: DataFrame, training: DataFrame, text: str = "text
     grams, counts = common["gram"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
     order = np.argsort(grams)
     grams, counts = (np.append(x[order], last) for x, last in ((grams, np.uint64(2**64 - 1)), (counts, 0)))
-    held = build_filter(words.unionAll(count_frequent_pairs(texts, grams[counts * FREQUENT >= total])))
+    held = build_filter(words.unionAll(count_pairs(texts)))
     whole = total + 0.5 * (different + 1)
     shared = documents.sparkSession.sparkContext.broadcast((grams, counts, held))
 
@@ -154,10 +142,7 @@ def score_documents(documents: DataFrame, training: DataFrame, text: str = "text
         known = (frequent[place] == tokens) & (their_counts[place] > 0)
         summed = lambda values: np.bincount(at, values, minlength=len(column))
         own = model.counts(tokens)
-        paired = known & (their_counts[place] * FREQUENT >= total)
-        both = paired & np.r_[True, paired[:-1]]
-        together = np.zeros(len(tokens))
-        together[both] = model.counts(_pairs(tokens, at)[both])
+        together = model.counts(_pairs(tokens, at))
         context = np.r_[model.counts(np.array([END])), own[:-1]]
         follows = together / np.maximum(np.maximum(context, together), 1)
         chance = np.where(context > 0, PAIR_WEIGHT, 0) * follows + np.where(context > 0, 1 - PAIR_WEIGHT, 1) * (own + 0.5) / whole
