@@ -148,6 +148,24 @@ def test_all_word_pairs_count(spark):
     assert abs(found[1].base_score - found[2].base_score) < 1e-9 and found[1].score > found[2].score + 1
 
 
+def test_scores_do_not_depend_on_where_the_filter_is(spark):
+    random.seed(9)
+    rows = [(i, " ".join(random.choices(["the", "of", "tree"] + ["x%d" % j for j in range(3000)], k=400))) for i in range(100)] + ODD
+    documents = table(spark, rows)
+    sent, kept = (sorted(language_model.score_documents(documents, documents.where("doc_id < 70"), **limit).collect(), key=str)
+                  for limit in ({}, {"broadcast_bytes": 0}))
+    assert len(sent) == len(rows) and sent == kept
+
+
+def test_filter_holds_every_counted_gram(spark):
+    texts = spark.createDataFrame([(" ".join("n%d" % j for j in range(i, i + 20_000)),) for i in range(0, 200_000, 20_000)], "text string")
+    model = language_model._collected(language_model.filter_segments(texts, 3), 3)
+    tokens = language_model.word_hashes(" ".join("n%d" % j for j in range(200_000)))
+    assert (model.counts(tokens) >= 1).all() and len(model.bits) > 200_000 * 2 * language_model.BITS_PER_MARK // 8
+    unseen = language_model.word_hashes(" ".join("u%d" % j for j in range(10_000)))
+    assert (model.counts(unseen) > 0).mean() < 0.04
+
+
 def test_neighbours_against_all_pairs(spark):
     random = np.random.RandomState(8)
     points = random.randn(600, 8) * random.rand(600, 1)
