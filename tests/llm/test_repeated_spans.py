@@ -1,6 +1,6 @@
 import random
 
-from wattline.llm.repeated_spans import LENGTH, remove_spans, repeated_spans
+from wattline.llm.repeated_spans import LENGTH, remove_spans, repeated_spans, shared_anchor_filter
 
 
 def brute_force(rows):
@@ -29,6 +29,18 @@ def test_equals_a_search_for_every_string(spark):
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in found)
 
 
+def test_contexts_of_a_common_passage_are_dealt_over_tasks(spark):
+    random.seed(7)
+    line = lambda n: "".join(random.choice("abcdefgh é") for _ in range(n))
+    passage = line(60)
+    rows = [(i - 20, line(90) + passage + line(90)) for i in range(60)] + [(70, "a" * 300), (71, "a" * 90), (72, passage[:50]), (72, passage), (73, passage[3:] + line(9))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    assert len(shared_anchor_filter(documents, 40)[1]) > 0 and len(shared_anchor_filter(documents)[1]) == 0
+    for common in (1, 40):
+        found = remove_spans(documents, repeated_spans(documents, common=common)).collect()
+        assert sorted(((r.doc_id, bytes(r.kept)) for r in found), key=str) == brute_force(rows)
+
+
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert remove_spans(documents, repeated_spans(documents)).count() == 0

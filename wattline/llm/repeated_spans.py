@@ -5,6 +5,10 @@ therefore compared only around anchors that several documents share. Around an a
 gives one short context; all strings of LENGTH bytes in it are compared by prefix polynomial hashes,
 in one sort for each offset, and equal hashes are verified byte by byte.
 
+An anchor within a very common passage has too many contexts for one task. These contexts are dealt
+out evenly; each task sends every different string once, as a hash of 128 bits with its smallest key,
+and learns which of them have a smaller key elsewhere.
+
 A filter of fixed size tells tasks which anchors are shared. Where it fills up it lets more contexts
 pass, which costs time but changes no result.
 """
@@ -25,6 +29,9 @@ CONTEXT = REACH + LENGTH
 SEGMENTS = 64
 SEGMENT_BITS = 1 << 22  # the filter takes 32 MB
 PART_BYTES = 6_000_000  # text whose contexts a task compares at a time, at most
+COMMON = 5000  # contexts from which on an anchor's are dealt over tasks
+FEW = 8  # a task tells the number of an anchor's contexts from so many on, so counts are at most so many times too small
+STRINGS = 2_000_000  # strings of common anchors that a task compares at a time, about
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -75,33 +82,49 @@ def _bit(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - 28)).astype(np.int64)  # 64 segments of 2**22 bits
 
 
-def shared_anchor_filter(texts: DataFrame) -> np.ndarray:
-    """Bits of the anchors that several rows of the column ``text`` hold. Each task sends an anchor
-    once, with whether it has met it in two texts."""
+def _slot(grams: np.ndarray) -> np.ndarray:
+    return grams >> np.uint64(26)
+
+
+def shared_anchor_filter(texts: DataFrame, common: int = COMMON) -> tuple[np.ndarray, np.ndarray]:
+    """Bits of the anchors that several rows of the column ``text`` hold, and the sorted slots (first 38 bits) of
+    those with about ``common`` contexts or more. Each task sends an anchor once, with whether it has met it in two texts."""
     def run(batches):
         for pdf in batches:
-            found = [np.unique(anchors(_bytes(t))[1] >> np.uint64(26)) for t in pdf["text"]]
+            found = [np.unique(_slot(anchors(_bytes(t))[1]), return_counts=True) for t in pdf["text"]]
             if found:
-                slots, n = np.unique(np.concatenate(found), return_counts=True)
+                slots, n = np.unique(np.concatenate([x for x, _ in found]), return_counts=True)
+                contexts = n.copy()
+                for x, times in found:
+                    if (times > 1).any():
+                        contexts[np.searchsorted(slots, x[times > 1])] += times[times > 1] - 1
                 segment = (slots >> np.uint64(32)).astype(np.int64)
                 cuts = np.searchsorted(segment, np.arange(SEGMENTS + 1))
-                low, twice = slots.astype(np.uint32), n > 1
+                low, twice, often = slots.astype(np.uint32), n > 1, contexts >= FEW
                 yield pd.DataFrame({"segment": range(SEGMENTS), "slots": [low[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-                                    "twice": [low[a:b][twice[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]})
+                                    "twice": [low[a:b][twice[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])],
+                                    "often": [low[a:b][often[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])],
+                                    "contexts": [contexts[a:b][often[a:b]].astype(np.int64).tobytes() for a, b in zip(cuts, cuts[1:])]})
 
     def meet(pdf: pd.DataFrame) -> pd.DataFrame:
         slots = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for c in ("slots", "twice") for x in pdf[c]]))
         shared = slots[1:][slots[1:] == slots[:-1]]
         bits = np.zeros(SEGMENT_BITS, np.uint8)
         bits[shared >> np.uint32(10)] = 1
-        return pd.DataFrame({"segment": [pdf["segment"].iloc[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    made = (texts.mapInPandas(run, "segment int, slots binary, twice binary")
-            .groupBy("segment").applyInPandas(meet, "segment int, bits binary").collect())
+        first = np.flatnonzero(np.r_[True, slots[1:] != slots[:-1]][:len(slots)])
+        different, contexts = slots[first], np.diff(np.r_[first, len(slots)])
+        often, n = np.frombuffer(b"".join(pdf["often"]), np.uint32), np.frombuffer(b"".join(pdf["contexts"]), np.int64)
+        np.add.at(contexts, np.searchsorted(different, often), n)
+        return pd.DataFrame({"segment": [pdf["segment"].iloc[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()],
+                             "common": [different[contexts >= common].tobytes()]})
+
+    made = (texts.mapInPandas(run, "segment int, slots binary, twice binary, often binary, contexts binary")
+            .groupBy("segment").applyInPandas(meet, "segment int, bits binary, common binary").collect())
     bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
     for row in made:
         bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.ravel()
+    slots = [np.frombuffer(row["common"], np.uint32) + (np.uint64(row["segment"]) << np.uint64(32)) for row in made]
+    return bits.ravel(), np.sort(np.concatenate([np.empty(0, np.uint64), *slots]))
 
 
 def _inside(contexts: np.ndarray) -> np.ndarray:
@@ -143,17 +166,69 @@ def _spans(rows: np.ndarray, starts: np.ndarray, found: np.ndarray) -> tuple[np.
     return rows[row[new]], starts[row[new]] + offset[new], starts[row[new]] + offset[last] + LENGTH
 
 
-def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _strings(pdf: pd.DataFrame) -> tuple[np.ndarray, pd.DataFrame]:
+    """Which strings of the contexts lie within their text, and two hashes of each of these with its key."""
+    around = np.frombuffer(b"".join(pdf["context"]), np.uint8).reshape(-1, CONTEXT + 2)
+    inside, codes = _inside(around), around[:, :CONTEXT]
+    values = np.random.RandomState(3).randint(0, 2**63, 256, np.int64).astype(np.uint64)
+    keys = np.broadcast_to(pdf["key"].to_numpy()[:, None], inside.shape)
+    return inside, pd.DataFrame({"a": _windows(values[codes], LENGTH)[inside], "b": _windows(codes, LENGTH)[inside], "key": keys[inside]})
+
+
+def _unpacked(blocks) -> pd.DataFrame:
+    packed = np.frombuffer(b"".join(blocks), np.uint64).reshape(-1, 3)
+    return pd.DataFrame({"a": packed[:, 0], "b": packed[:, 1], "key": packed[:, 2].astype(np.int64)})
+
+
+def _packed(strings: pd.DataFrame) -> np.ndarray:
+    return np.stack([strings["a"].to_numpy(), strings["b"].to_numpy(), strings["key"].to_numpy().astype(np.uint64)], 1)
+
+
+def _spans_of_common(contexts: DataFrame, schema: str) -> DataFrame:
+    """Spans of a stored table of contexts of common anchors, which lie in even parts."""
+    ranges = contexts.count() * (REACH + 1) // STRINGS + 16
+
+    def ask(pdf: pd.DataFrame) -> pd.DataFrame:
+        packed = _packed(_strings(pdf)[1].groupby(["a", "b"], as_index=False)["key"].min())
+        at = ((packed[:, 0] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+        packed = packed[np.argsort(at, kind="stable")]
+        cuts = np.r_[0, np.cumsum(np.bincount(at, minlength=ranges))]
+        return pd.DataFrame({"range": range(ranges), "part": pdf["part"].iloc[0], "strings": [packed[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
+
+    def answer(pdf: pd.DataFrame) -> pd.DataFrame:
+        strings = _unpacked(pdf["strings"])
+        least = strings.groupby(["a", "b"])["key"].transform("min")
+        earlier, packed = (least < strings["key"]).to_numpy(), _packed(strings.assign(key=least))
+        cuts = np.r_[0, np.cumsum([len(x) // 24 for x in pdf["strings"]])]
+        return pd.DataFrame({"part": pdf["part"], "strings": [packed[a:b][earlier[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]})
+
+    def mark(pdf: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        inside, own = _strings(pdf)
+        least = pd.concat([own, _unpacked(answers["strings"])], ignore_index=True).groupby(["a", "b"])["key"].transform("min")
+        found = np.zeros(inside.shape, bool)
+        found[inside] = least.to_numpy()[:len(own)] < own["key"].to_numpy()
+        row, start, end = _spans(np.arange(len(pdf)), pdf["start"].to_numpy(), found)
+        return pd.DataFrame({"key": pdf["key"].to_numpy()[row], "text_key": pdf["text_key"].to_numpy()[row], "start": start, "end": end})
+
+    answers = (contexts.groupBy("part").applyInPandas(ask, "range long, part long, strings binary")
+               .groupBy("range").applyInPandas(answer, "part long, strings binary"))
+    return contexts.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(mark, schema)
+
+
+def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text", common: int = COMMON) -> DataFrame:
     """``key``, ``text_key`` (a hash of the text) and ``spans``, an array of (start, end) in bytes
     that a document with a smaller key holds too. Spans may overlap. Rows with a null key or text take no
-    part, and rows that share a key do not count as earlier to each other."""
+    part, and rows that share a key do not count as earlier to each other. Contexts of anchors with about
+    ``common`` of them or more are dealt over tasks."""
     texts = documents.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).cast("long").alias("key"), F.hash(text).alias("text_key"), F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
-    shared = documents.sparkSession.sparkContext.broadcast(shared_anchor_filter(texts.select("text")))
+    held_by_several, slots = shared_anchor_filter(texts.select("text"), common)
+    shared = documents.sparkSession.sparkContext.broadcast((held_by_several, np.append(slots, np.uint64(2**64 - 1))))
 
     def contexts(batches):
+        bits, dealt = shared.value
         for whole in batches:
             for begin in range(0, len(whole), 1000):
                 pdf = whole.iloc[begin:begin + 1000].sort_values("key")
@@ -162,7 +237,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                     codes = _bytes(t)
                     places, hashes = anchors(codes)
                     bit = _bit(hashes)
-                    held = (shared.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+                    held = (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
                     if held.any():
                         places = places[held]
                         padded = np.concatenate([np.zeros(REACH, np.uint8), codes, np.zeros(LENGTH, np.uint8)])
@@ -181,21 +256,30 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                 row, start, end = _spans(rows[copied], starts[copied], _inside(around[copied]))
                 yield pd.DataFrame({"part": ids[row] % parts, "key": ids[row], "text_key": text_keys[row], "start": start, "end": end, "context": None})
                 rows, starts, grams, around = (x[~copied] for x in (rows, starts, grams, around))
-                yield pd.DataFrame({"part": (grams % np.uint64(parts)).astype(np.int64), "key": ids[rows], "text_key": text_keys[rows],
-                                    "start": starts, "end": None, "context": [x.tobytes() for x in around]})
+                apart = dealt[np.searchsorted(dealt, _slot(grams))] == _slot(grams)
+                part = np.where(apart, (ids[rows] + starts) % parts, (grams % np.uint64(parts)).astype(np.int64))
+                yield pd.DataFrame({"part": part, "key": ids[rows], "text_key": text_keys[rows],
+                                    "start": starts, "end": np.where(apart, -1, 0), "context": [x.tobytes() for x in around]})
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         ready = pdf[pdf["context"].isna()]
-        pdf = pdf[pdf["context"].notna()]
+        apart = pdf[pdf["context"].notna() & (pdf["end"] == -1)]
+        pdf = pdf[pdf["context"].notna() & (pdf["end"] != -1)]
         around = np.frombuffer(b"".join(pdf["context"]), np.uint8).reshape(-1, CONTEXT + 2)
         found = earlier_strings(around, pdf["key"].to_numpy()) if len(pdf) else np.empty((0, 1), bool)
         row, start, end = _spans(np.arange(len(pdf)), pdf["start"].to_numpy(), found)
         made = pd.DataFrame({"key": pdf["key"].to_numpy()[row], "text_key": pdf["text_key"].to_numpy()[row], "start": start, "end": end})
-        return pd.concat([ready[list(made)].astype("int64"), made])
+        made = pd.concat([ready[list(made)].astype("int64"), made]).assign(part=0, context=None)
+        return pd.concat([made, apart]) if len(apart) else made
 
     schema = "key long, text_key int, start long, end long"
-    return (texts.mapInPandas(contexts, f"part long, {schema}, context binary").groupBy("part").applyInPandas(compare, schema)
-            .groupBy("key", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")).withColumnRenamed("key", key))
+    whole = f"part long, {schema}, context binary"
+    found = texts.mapInPandas(contexts, whole).groupBy("part").applyInPandas(compare, whole)
+    if len(slots):
+        found = found.checkpoint()
+        apart = _spans_of_common(found.where("context is not null"), schema)
+        found = found.where("context is null").select(*apart.columns).unionAll(apart)
+    return (found.groupBy("key", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")).withColumnRenamed("key", key))
 
 
 def remove_spans(documents: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
