@@ -13,6 +13,7 @@ from wattline.schemas import SOURCE_MANIFEST
 from wattline.session import run_folder
 from wattline.sinks import tables as sinks
 from wattline.sources import landed as L
+from wattline.sources.dialects import read_with_fallback
 from wattline.sources.tables import read_table
 
 RUN_TS = dt.datetime(2025, 1, 1)
@@ -125,6 +126,11 @@ def parse_landed_csv(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("code", "line_no", "obs_date", "obs_time", "region", "value")
 
 
+def landed_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell of every landed file, read in the dialect that fits the file best."""
+    return read_with_fallback(listing(spark, root, ["code", "path", "content"]), "code")
+
+
 def run_landed_load(spark: SparkSession, root: str, rows_table: str, manifest_table: str,
                     run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Load the files that changed since the current manifest: write their rows (with the file path)
