@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from tests.oracle import assert_same, duck
-from wattline.plans import commodities, readings, register, sheets
+from wattline.operators.lookup import with_first_rule
+from wattline.plans import commodities, production, readings, register, sheets
 
 FACT = "provider string, source string, area string, to_area string, entity string, detail string, product string, flow string, " \
        "sector string, frequency string, period string, unit string, value double"
@@ -72,3 +73,42 @@ def test_register_members_have_one_row_per_code(spark):
     areas = spark.createDataFrame([("FRA", "France")], "code string, long_name string")
     assert sorted(map(tuple, register.register_members(plants, areas).collect())) == [
         ("FRA", "area", "France"), ("PLANT_LAKE_ONE", "plant", "Lake one"), ("REGION_WEST", "region", "West")]
+
+
+@pytest.mark.parametrize("job,sql", [(commodities.seaborne_exports, commodities.SEABORNE_EXPORTS_SQL), (commodities.aligned_oil_flows, commodities.ALIGNED_OIL_FLOWS_SQL),
+                                     (production.national_oil_series, production.NATIONAL_OIL_SERIES_SQL), (readings.region_output_index, readings.REGION_OUTPUT_INDEX_SQL)],
+                         ids=["seaborne_exports", "aligned_oil_flows", "national_oil_series", "region_output_index"])
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
+def test_regional_and_trade_series_match_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), duck(root), sql)
+
+
+def test_the_first_rule_decides(spark):
+    rules = spark.createDataFrame([(2, None, "DEU", "partner"), (2, "FRA", "DEU", "both"), (1, "NOR", None, "area"), (9, None, None, "rest")],
+                                  "priority int, area string, partner string, market string")
+    rows = spark.createDataFrame([("FRA", "DEU"), ("GBR", "DEU"), ("NOR", "DEU"), ("GBR", "USA"), (None, None), ("FRA", "DEU")], "area string, partner string")
+    found = sorted(map(tuple, with_first_rule(rows, rules, ["area", "partner"]).collect()), key=str)
+    assert found == sorted([("FRA", "DEU", "both"), ("GBR", "DEU", "partner"), ("NOR", "DEU", "area"), ("GBR", "USA", "rest"), (None, None, "rest"), ("FRA", "DEU", "both")], key=str)
+    assert {r.market for r in with_first_rule(rows, rules.where("priority = 1"), ["area", "partner"]).collect()} == {"area", None}
+
+
+def test_flows_are_aligned_with_gaps(spark):
+    line = lambda flow, period, value: ("FRA", "None", "CRUDE", flow, "Monthly", period, "KBD", value)
+    found = commodities.aligned_flows(facts(spark, line("IMPORTS", "NOV2023", 1.0), line("IMPORTS", "NOV2023", 2.0), line("DEMAND", "JAN2024", 5.0)))
+    assert sorted((r.month, r.imports, r.demand, r.exports) for r in found.collect()) == [
+        (dt.date(2023, 11, 1), 3.0, None, None), (dt.date(2023, 12, 1), None, None, None), (dt.date(2024, 1, 1), None, 5.0, None)]
+
+
+def test_regions_add_up_to_the_country(spark):
+    rows = [(dt.date(2023, 2, d), region, 1000.0 * d) for d in range(1, 29) for region in ("North", "South") if d % 2 or region == "North"]
+    found = {r.region: (r.kbd, r.days, r.complete) for r in production.output_by_region(
+        spark.createDataFrame([*rows, (None, "North", 5.0), (dt.date(2023, 2, 1), "East", None)], "obs_date date, region string, value double")).collect()}
+    assert found["North"] == (406 / 28, 28, True) and found["South"] == (196 / 28, 14, False)
+    assert found[None] == (pytest.approx(602 / 28), 28, True) and len(found) == 3
+
+
+def test_output_is_set_against_its_weekday(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(7 * i) for i in range(4)] + [dt.date(2024, 1, 2)]
+    daily = spark.createDataFrame([("North", d, v) for d, v in zip(days, (10.0, 20.0, 40.0, 60.0, 0.0))], "region string, local_date date, output double")
+    assert [(r.baseline, r.share) for r in readings.weekday_index(daily).orderBy("output").collect()] == [(0, None), (30, 1 / 3), (30, 2 / 3), (30, 4 / 3), (30, 2)]

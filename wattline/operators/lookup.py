@@ -288,3 +288,24 @@ def star_join(fact: DataFrame, roles: list[tuple[DataFrame, str, str, str]], how
         renamed = dim.select(*[F.col(c).alias(f"{prefix}_{c}") for c in dim.columns])
         out = out.join(broadcast_if_small(renamed), F.col(fact_key) == F.col(f"{prefix}_{dim_key}"), how)
     return out
+
+
+def with_first_rule(rows: DataFrame, rules: DataFrame, on: list[str], priority: str = "priority") -> DataFrame:
+    """``rows`` with the other columns of the first of ``rules`` that matches; without one they are null.
+
+    A rule matches if each of its columns ``on`` is null or equals the row's; the smallest ``priority`` comes first, then the rule
+    that names more, then the order of its own values. Rules meet distinct keys only, by equality: each key looks for
+    itself with every choice of its columns left open."""
+    others = [c for c in rules.columns if c not in (*on, priority)]
+    keys = rows.select(*on).distinct()
+    kinds = range(2 ** len(on))  # bit i: column i is named
+    named = sum((F.when(F.col(c).isNotNull(), 1 << i).otherwise(0) for i, c in enumerate(on)), F.lit(0))
+    kept = lambda kind: F.struct(F.lit(kind).alias("_kind"), *(F.col(c).alias(f"_{c}") if kind >> i & 1 else F.lit(None).cast("string").alias(f"_{c}")
+                                                               for i, c in enumerate(on)))
+    asked = keys.withColumn("_ask", F.explode(F.array(*map(kept, kinds)))).select(*on, "_ask.*")
+    offered = rules.select(F.struct(F.col(priority), (-F.bit_count(named)).alias("open"), *others).alias("_rule"), named.alias("_kind"),
+                           *(F.col(c).alias(f"_{c}") for c in on))
+    match = [F.col("a._kind") == F.col("o._kind"), *(F.col(f"a._{c}").eqNullSafe(F.col(f"o._{c}")) for c in on)]
+    first = asked.alias("a").join(broadcast_if_small(offered, 100_000).alias("o"), match).groupBy(*on).agg(F.min("_rule").alias("_rule"))
+    found = first.select(*(F.col(c).alias(f"_{c}") for c in on), *(F.col(f"_rule.{c}").alias(c) for c in others))
+    return rows.join(broadcast_if_small(found), [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in on], "left").drop(*(f"_{c}" for c in on))

@@ -3,12 +3,14 @@ balances. All of them scan the store once; names come from small lookups."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.numbers import nan_to_null
 from wattline.functions.times import period_start
-from wattline.operators.lookup import broadcast_if_small
+from wattline.operators.lookup import broadcast_if_small, with_first_rule
+from wattline.operators.relational import attributed_sum
+from wattline.operators.reshape import pivot_series
 from wattline.plans.facts import KEYS, OIL_PRODUCTS, batch, store
 from wattline.sources.tables import read_table
 
@@ -119,3 +121,73 @@ def gas_lines(facts: DataFrame) -> DataFrame:
 def gas_balance(spark: SparkSession, root: str) -> DataFrame:
     """Gas supply, trade, demand and stocks per area and period."""
     return gas_lines(store(spark, root))
+
+
+OIL_FLOWS = {"INDPROD": "production", "IMPORTS": "imports", "EXPORTS": "exports", "DEMAND": "demand", "REFINOBS": "refinery_intake"}
+
+ALIGNED_OIL_FLOWS_SQL = f"""
+WITH f AS (SELECT provider, source, area, strptime('01' || period, '%d%b%Y')::DATE AS month, flow, value FROM fact_store
+           WHERE product = 'CRUDE' AND unit = 'KBD' AND frequency = 'Monthly' AND NOT isnan(value) AND flow IN ({", ".join(f"'{x}'" for x in OIL_FLOWS)})),
+g AS (SELECT provider, source, area, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM f GROUP BY 1, 2, 3)
+SELECT g.*, {", ".join(f"sum(value) FILTER (flow = '{code}') AS {name}" for code, name in OIL_FLOWS.items())}
+FROM g LEFT JOIN f USING (provider, source, area, month) GROUP BY ALL
+"""
+
+
+def aligned_flows(facts: DataFrame, flows: dict = OIL_FLOWS) -> DataFrame:
+    """Monthly crude oil flows of each feed and area side by side, in thousand barrels a day: one column for each of ``flows`` (code
+    to name). One aggregation aligns them all. Every month from the first to the last is there; what isn't known is null."""
+    keys = ["provider", "source", "area"]
+    value = nan_to_null(F.col("value"))
+    known = facts.where((F.col("product") == "CRUDE") & (F.col("unit") == "KBD") & (F.col("frequency") == "Monthly") & value.isNotNull()
+                        & F.col("flow").isin(list(flows))).select(*keys, period_start(F.col("period")).alias("month"), "flow", value.alias("value"))
+    wide = pivot_series(known.where("month is not null"), [*keys, "month"], "flow", list(flows), "value").withColumnsRenamed(flows)
+    until = F.lead("month").over(Window.partitionBy(*keys).orderBy("month"))
+    # each row also stands for the empty months up to the next one
+    months = F.sequence("month", F.coalesce(F.add_months(until, -1), "month"), F.expr("interval 1 month"))
+    spread = wide.withColumn("_all", months).select("*", F.posexplode("_all").alias("_i", "_month"))
+    return spread.select(*keys, F.col("_month").alias("month"), *(F.when(F.col("_i") == 0, F.col(name)).alias(name) for name in flows.values()))
+
+
+def aligned_oil_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Crude oil production, trade, demand and refinery intake side by side."""
+    return aligned_flows(store(spark, root))
+
+
+# Who receives seaborne oil. The first rule that matches decides; None matches everything. Neighbours that trade overland are excluded,
+# and so is the partner that stands for all others.
+SEABORNE_RULES = [
+    (1, None, "WORLD", False, "total"), (1, "WORLD", None, False, "total"),
+    *((2, a, b, False, "overland") for x, y in (("USA", "MEX"), ("FRA", "DEU"), ("DEU", "DNK"), ("CHN", "IND")) for a, b in ((x, y), (y, x))),
+    *((3, None, partner, True, "Atlantic") for partner in ("BRA", "CIV", "DEU", "DNK", "FRA", "GBR", "MEX", "NOR", "USA")),
+    *((3, None, partner, True, "Pacific and Indian Ocean") for partner in ("AUS", "CHL", "CHN", "IND", "JPN", "KOR", "NZL", "OMN", "THA")),
+    (4, None, "None", True, "Unknown"), (5, None, None, True, "Other"),
+]
+RULE_COLUMNS = "priority int, area string, partner string, include boolean, market string"
+
+SEABORNE_EXPORTS_SQL = f"""
+WITH rules(priority, r_area, r_partner, include, market) AS (VALUES
+  {", ".join("(" + ", ".join("NULL" if v is None else repr(v) for v in rule) + ")" for rule in SEABORNE_RULES)}),
+t AS (SELECT *, row_number() OVER () AS id, CASE frequency WHEN 'Monthly' THEN strptime('01' || period, '%d%b%Y')::DATE
+        WHEN 'Quarterly' THEN make_date(right(period, 4)::INTEGER, left(period, 1)::INTEGER * 3 - 2, 1) ELSE make_date(period::INTEGER, 1, 1) END AS d
+      FROM fact_store WHERE flow = 'EXPORTS' AND unit IN ('KBD', 'KBBL') AND value IS NOT NULL AND NOT isnan(value)
+        AND product IN ({", ".join(f"'{p}'" for p in OIL_PRODUCTS)})),
+x AS (SELECT *, CASE unit WHEN 'KBD' THEN value ELSE value / date_diff('day', d, (d + to_months(CASE frequency WHEN 'Monthly' THEN 1
+        WHEN 'Quarterly' THEN 3 ELSE 12 END))::DATE) END AS kbd FROM t),
+m AS (SELECT x.*, r.include, r.market FROM x JOIN rules r ON (r_area IS NULL OR r_area = area) AND (r_partner IS NULL OR r_partner = to_area)
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY priority) = 1)
+SELECT provider, source, area, market, product, frequency, period, sum(kbd) AS kbd FROM m WHERE include GROUP BY ALL
+"""
+
+
+def attributed_exports(trade: DataFrame, rules: DataFrame) -> DataFrame:
+    """Exports in thousand barrels a day (see :func:`trade_by_partner`) summed per ``market``. Each row goes where the first matching rule
+    puts it, or nowhere, so none counts twice."""
+    exports = trade.where((F.col("flow") == "EXPORTS") & F.col("kbd").isNotNull())
+    return attributed_sum(with_first_rule(exports, rules, ["area", "partner"]),
+                          ["provider", "source", "area", "market", "product", "frequency", "period"], "kbd", F.col("include"))
+
+
+def seaborne_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Seaborne oil exports of every area by the market that receives them."""
+    return attributed_exports(trade_by_partner(store(spark, root)), spark.createDataFrame(SEABORNE_RULES, RULE_COLUMNS))

@@ -44,6 +44,16 @@ FROM g JOIN f USING (code)
 """
 
 
+NATIONAL_OIL_SERIES_SQL = """
+WITH f AS (SELECT content FROM source_files QUALIFY row_number() OVER (PARTITION BY md5(content) ORDER BY code) = 1),
+c AS (SELECT string_split(trim(line, chr(13)), ';') AS c FROM (SELECT unnest(string_split(decode(content), chr(10))) AS line FROM f)),
+p AS (SELECT try_strptime(c[1], '%d/%m/%Y')::DATE AS d, c[3] AS region, TRY_CAST(replace(c[4], ',', '.') AS DOUBLE) AS v FROM c)
+SELECT CASE WHEN grouping(region) = 0 THEN region END AS region, date_trunc('month', d)::DATE AS month,
+       sum(v) / 1000 / day(last_day(min(d))) AS kbd, count(DISTINCT d) AS days, count(DISTINCT d) = day(last_day(min(d))) AS complete
+FROM p WHERE v IS NOT NULL AND d IS NOT NULL GROUP BY GROUPING SETS ((region, date_trunc('month', d)), (date_trunc('month', d)))
+"""
+
+
 def field_entities(files: DataFrame, stored: DataFrame) -> DataFrame:
     """One entity member per landed field file: code from the file name, long name from the
     manifest when known, the path and url as metadata."""
@@ -108,3 +118,23 @@ def run_field_production(spark: SparkSession, root: str, fact_table: str, entity
     loaded = changed.select("code", "path", "modification_time", "checksum")
     sinks.publish(MF.updated_manifest(stored, loaded, run_ts), manifest_table)
     return facts
+
+
+def output_by_region(rows: DataFrame) -> DataFrame:
+    """Daily volumes (barrels) as thousand barrels a day, per region and month and, with a null region, for the whole country; both come
+    from one aggregation, so the regions add up to the country. ``complete`` tells whether every ``days`` of the month has a
+    volume. Rows without a region count for the country only as long as they have a date and a value."""
+    known = rows.where("obs_date is not null and value is not null")
+    daily = known.groupBy(F.coalesce("region", F.lit("")).alias("region"), "obs_date").agg(F.sum("value").alias("volume")) \
+        .withColumn("month", F.trunc("obs_date", "month"))
+    days = F.day(F.last_day("month"))
+    totals = daily.groupingSets([["region", "month"], ["month"]], "region", "month").agg(
+        F.sum("volume").alias("volume"), F.count_distinct("obs_date").alias("days"))
+    return totals.select("region", "month", (F.col("volume") / 1000 / days).alias("kbd"), "days", (F.col("days") == days).alias("complete"))
+
+
+def national_oil_series(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly oil output of every region and of the country. A file that landed more than once counts once."""
+    files = MF.listing(spark, root, ["code", "content"])
+    first = files.groupBy(L.content_md5(F.col("content"))).agg(F.min("code").alias("code"))
+    return output_by_region(L.observation_rows(files.join(broadcast_if_small(first.select("code")), "code", "left_semi")))

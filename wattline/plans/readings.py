@@ -643,3 +643,28 @@ def revisions(readings: DataFrame) -> DataFrame:
 def reading_revisions(spark: SparkSession, root: str) -> DataFrame:
     """How far later fetches changed each plant's output, per month."""
     return revisions(readings_table(spark, root, ["plant_id", "reading_ts", "export_ts", "mw"]))
+
+
+REGION_OUTPUT_INDEX_SQL = f"""
+WITH r AS (SELECT plant_id, reading_ts, mw FROM ({LATEST_SQL}) x WHERE NOT isnan(mw) AND mw > -30000 AND mw < 1000000),
+v AS (SELECT r.*, p.region FROM r JOIN plants p ON p.plant_id = r.plant_id AND p.valid_from <= r.reading_ts::DATE
+        AND (p.valid_to IS NULL OR r.reading_ts::DATE <= p.valid_to)
+      QUALIFY row_number() OVER (PARTITION BY r.plant_id, r.reading_ts ORDER BY p.valid_from DESC, p.region NULLS LAST) = 1),
+d AS (SELECT region, reading_ts::DATE AS local_date, sum(mw) AS output FROM v WHERE region IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT *, median(output) OVER (PARTITION BY region, dayofweek(local_date)) AS baseline FROM d)
+SELECT region, local_date, output, baseline, output / nullif(baseline, 0) AS share FROM b
+"""
+
+
+def weekday_index(daily: DataFrame) -> DataFrame:
+    """Daily ``output`` per region beside its usual value: the median of the region's output on that day of the week."""
+    baseline = F.median("output").over(Window.partitionBy("region", F.dayofweek("local_date")))
+    return daily.withColumn("baseline", baseline).withColumn("share", F.try_divide("output", "baseline"))
+
+
+def region_output_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each region's daily plant output as a share of its usual output on that weekday."""
+    latest = latest_readings(readings_table(spark, root, ["plant_id", "reading_ts", "mw", "forecast_mw", "status", "file_path", "export_ts"]))
+    plants = read_table(spark, root, "plants", ["plant_id", "valid_from", "region", "valid_to"])  # equal starts: the smallest region
+    placed = attach_version(Q.bound_values(latest.select("plant_id", "reading_ts", "mw")), plants).where("region is not null")
+    return weekday_index(placed.groupBy("region", F.to_date("reading_ts").alias("local_date")).agg(F.sum("mw").alias("output")))
