@@ -36,7 +36,11 @@ def test_product_balances_sides(spark, data_dir):
     out = B.product_balances(spark, data_dir)
     sides = {(r.subcategory, r.demand_supply) for r in out.select("subcategory", "demand_supply").distinct().collect()}
     assert ("Imports", "supply") in sides and ("Production", "supply") in sides
-    assert out.count() == SH.stacked_year_tables(spark, data_dir).where("unit IS NOT NULL").count()
+    assert {r.area for r in out.select("area").distinct().collect()} == {"None"}
+    rejected = B.balance_rejects(spark, data_dir).collect()
+    assert {r.sheet for r in rejected} == {"Table 2.1"}
+    known = SH.stacked_year_tables(spark, data_dir).where("unit IS NOT NULL").count()
+    assert out.count() + sum(r.rows for r in rejected) == known
 
 
 def test_utility_demand_matches_recomputation(spark, data_dir):

@@ -178,16 +178,22 @@ def unit_lookup(unit_factors: DataFrame) -> DataFrame:
     )
 
 
+def agreed_units(unit_factors: DataFrame) -> DataFrame:
+    """(label_key, unit, factor) of :func:`unit_lookup`; fails if two labels that fold to the same key disagree
+    on unit or factor."""
+    lookup = unit_lookup(unit_factors)
+    if not lookup.where(F.col("variants") > 1).isEmpty():
+        raise ValueError("unit labels that differ only in case or spacing map to different units")
+    return lookup.drop("variants")
+
+
 def convert_units(points: DataFrame, unit_col: str, value_col: str, unit_factors: DataFrame) -> DataFrame:
     """Replace ``unit_col`` by the standard unit code and scale ``value_col`` by its factor.
 
     Points whose unit label is unknown are dropped. Fails if two labels that fold to the same
     key disagree on unit or factor.
     """
-    lookup = unit_lookup(unit_factors)
-    if lookup.where(F.col("variants") > 1).limit(1).count() > 0:
-        raise ValueError("unit labels that differ only in case or spacing map to different units")
-    lookup = broadcast_if_small(lookup.drop("variants"), 1_000_000)
+    lookup = broadcast_if_small(agreed_units(unit_factors), 1_000_000)
     key = F.lower(strip_spaces(points[unit_col]))
     lk = lookup.select("label_key", F.col("unit").alias("_std_unit"), F.col("factor").alias("_factor"))
     joined = points.join(lk, key == F.col("label_key"), "inner")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.numbers import to_kbd
 from wattline.functions.times import period_code
-from wattline.operators.lookup import tag_texts, unit_lookup
+from wattline.operators.lookup import agreed_units, tag_texts
 from wattline.operators.lookup import broadcast_if_small
 from wattline.operators import cells as C
 from wattline.plans.sheets import cells, monthly_values
@@ -26,7 +26,7 @@ def standard_units(monthly: DataFrame, unit_factors: DataFrame) -> DataFrame:
     """Monthly values with the sheet unit resolved (case-insensitive label lookup) and scaled to
     its standard unit; volumes per month (KBBL) become thousand barrels a day (KBD). Rows with an
     unknown unit are dropped."""
-    lk = unit_lookup(unit_factors).where("variants = 1").select("label_key", F.col("unit").alias("std"), "factor")
+    lk = agreed_units(unit_factors).select("label_key", F.col("unit").alias("std"), "factor")
     j = monthly.join(broadcast_if_small(lk, 100_000), F.lower(F.trim("unit")) == F.col("label_key"))
     scaled = F.col("value") * F.col("factor")
     return j.select("source", "sheet", "field", "month",
@@ -85,20 +85,29 @@ def report_production(spark: SparkSession, root: str) -> DataFrame:
         .select("source", "sheet", "field", "product", "frequency", "period", "unit", "value")
 
 
-def product_balances(spark: SparkSession, root: str) -> DataFrame:
-    """Supply and demand lines per product and month: the sheet name gives the flow, the column
-    the product (both by vocabulary tagging), and the flow decides the side of the balance."""
+def balance_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly bulletin values with the flow that their sheet's name tells and the product that their column's does."""
     vocab = read_table(spark, root, "term_vocabulary")
     c = cells(spark, root)
     monthly = standard_units(monthly_values(c), read_table(spark, root, "unit_factors"))
     sheets = tag_texts(c.select("sheet").distinct(), "sheet", vocab, ["flow"], default="None")
     fields = tag_texts(field_labels(c), "field", vocab, ["product"], default="None")
-    j = monthly.join(broadcast_if_small(sheets, 100_000), "sheet").join(broadcast_if_small(fields, 100_000), "field")
-    side = (F.when(F.col("flow").isin(list(SUPPLY_FLOWS)), "supply")
-            .when(F.col("flow").isin(list(DEMAND_FLOWS)), "demand").otherwise("other"))
-    return j.select("product", side.alias("demand_supply"), "flow", F.col("field").alias("category"),
-                    F.col("sheet").alias("subcategory"), F.col("source").alias("area"), F.col("month").alias("date"),
-                    "unit", "value")
+    return monthly.join(broadcast_if_small(sheets, 100_000), "sheet").join(broadcast_if_small(fields, 100_000), "field")
+
+
+def product_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Supply and demand lines per product, area and month. The flow decides the side of the balance; sheets that name none are
+    listed by :func:`balance_rejects`. Bulletins cover their publisher's whole area and don't name it, so ``area`` is ``None``."""
+    flow = F.col("flow")
+    side = F.when(flow.isin(list(SUPPLY_FLOWS)), "supply").when(flow.isin(list(DEMAND_FLOWS)), "demand").when(flow == "STOCKS", "stocks")
+    return balance_lines(spark, root).where(side.isNotNull()).select(
+        "product", side.alias("demand_supply"), "flow", F.col("field").alias("category"), F.col("sheet").alias("subcategory"),
+        F.lit("None").alias("area"), "source", F.col("month").alias("date"), "unit", "value")
+
+
+def balance_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Sheets whose name tells no flow, with how many values they hold."""
+    return balance_lines(spark, root).where(F.col("flow") == "None").groupBy("source", "sheet").agg(F.count("*").alias("rows"))
 
 
 def _tagged_values(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +124,7 @@ def _tagged_values(spark: SparkSession, root: str) -> DataFrame:
     labels = field_labels(c).select(clean_label(F.col("field")).alias("label")).distinct()
     fields = tag_texts(labels, "label", read_table(spark, root, "term_vocabulary"), ["product"]) \
         .groupBy("label").agg(F.max("product").alias("product"))
-    units = unit_lookup(read_table(spark, root, "unit_factors")).where("variants = 1").select("label_key", F.col("unit").alias("std_unit"), "factor")
+    units = agreed_units(read_table(spark, root, "unit_factors")).select("label_key", F.col("unit").alias("std_unit"), "factor")
     j = monthly.join(broadcast_if_small(fields, 100_000), "label", "left") \
         .join(broadcast_if_small(units, 100_000), F.lower(F.trim("unit")) == F.col("label_key"), "left")
     # Each value goes to the block of its year (an equi-join on the year, so a value never meets

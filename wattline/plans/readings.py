@@ -474,21 +474,38 @@ def profile_columns(spark: SparkSession, root: str) -> DataFrame:
     return Q.profile_columns(readings_table(spark, root))
 
 
-def plant_generation_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Total generation per country, fuel product and UTC hour."""
-    readings = readings_table(spark, root, ["plant_id", "reading_ts", "mw", "forecast_mw", "status", "file_path", "export_ts"])
+def hourly_generation(spark: SparkSession, root: str) -> DataFrame:
+    """Total generation per country, fuel product and UTC hour, computed from the landed tables."""
+    readings = readings_table(spark, root, ["plant_id", "reading_ts", "mw", "export_ts"])
     plants = read_table(spark, root, "plants")
     small = has_at_most(plants, REGISTER_BROADCAST_ROWS)
     register = enriched_register(plants, read_table(spark, root, "term_vocabulary"), read_table(spark, root, "areas"), small)
     return generation_mix(latest_readings(readings), register, small)
 
 
-# Contract product names of the generation fuels, by vocabulary product code. Codes not listed
-# (refined oil products, liquids) have no electricity product and are reported by the check.
+def plant_generation_mix(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Total generation per country, fuel product and UTC hour, as stored by this run."""
+    stored = append_generation_mix(hourly_generation(spark, root), run_folder(spark, "generation_mix"), run_ts)
+    return stored.select("country", "product", "utc_hour", "value")
+
+
+def append_generation_mix(mix: DataFrame, table: str, run_ts: dt.datetime) -> DataFrame:
+    """Check ``mix`` against the electricity observation contract, which fails before anything is written, and append it
+    to ``table`` with the run's stamp ``export_ts``. Returns the rows of this run."""
+    stamp = F.lit(run_ts).cast("timestamp_ntz")
+    held = mix.persist()
+    K.assert_valid(generation_observations(held, run_ts), K.ELECTRICITY)
+    sinks.append(held.withColumn("export_ts", stamp), table)
+    held.unpersist()
+    return mix.sparkSession.read.parquet(table).where(F.col("export_ts") == stamp)
+
+
+# Contract product names of the generation fuels, by vocabulary product code. A code that isn't listed has no
+# electricity product and is reported by the check.
 GENERATION_PRODUCTS = {
     "HYDRO": "Hydro", "WIND": "Wind", "SOLAR": "Solar", "NUCLEAR": "Nuclear", "COAL": "Coal",
     "GAS": "Natural Gas", "OIL": "Oil", "GASDIES": "Diesel", "RESFUEL": "Oil", "CRUDE": "Oil",
-    "COMRENEW": "Biomass",
+    "COMRENEW": "Biomass", "GASOLINE": "Oil", "JETKERO": "Oil", "NGL": "Oil",
 }
 
 
@@ -505,13 +522,13 @@ def generation_observations(mix: DataFrame, run_ts: dt.datetime, products: dict
 def electricity_contract_check(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Violations of the electricity observation contract by the generation observations built
     from the readings: (rule, column_name, value, rows)."""
-    return K.contract_violations(generation_observations(plant_generation_mix(spark, root), run_ts), K.ELECTRICITY)
+    return K.contract_violations(generation_observations(hourly_generation(spark, root), run_ts), K.ELECTRICITY)
 
 
 def run_generation_mix(spark: SparkSession, root: str, table: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Build the generation observations, check them against the electricity contract (raising
     on any violation, before writing), and append them with the run stamp. Returns the rows."""
-    obs = generation_observations(plant_generation_mix(spark, root), run_ts).persist()
+    obs = generation_observations(hourly_generation(spark, root), run_ts).persist()
     K.assert_valid(obs, K.ELECTRICITY)
     sinks.append(obs, table, partition_by=["utc_date"])
     return obs
@@ -664,7 +681,7 @@ def weekday_index(daily: DataFrame) -> DataFrame:
 
 def region_output_index(spark: SparkSession, root: str) -> DataFrame:
     """Each region's daily plant output as a share of its usual output on that weekday."""
-    latest = latest_readings(readings_table(spark, root, ["plant_id", "reading_ts", "mw", "forecast_mw", "status", "file_path", "export_ts"]))
+    latest = latest_readings(readings_table(spark, root, ["plant_id", "reading_ts", "mw", "export_ts"]))
     plants = read_table(spark, root, "plants", ["plant_id", "valid_from", "region", "valid_to"])  # equal starts: the smallest region
     placed = attach_version(Q.bound_values(latest.select("plant_id", "reading_ts", "mw")), plants).where("region is not null")
     return weekday_index(placed.groupBy("region", F.to_date("reading_ts").alias("local_date")).agg(F.sum("mw").alias("output")))
