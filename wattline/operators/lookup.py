@@ -29,6 +29,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = REGISTER_BROADCAST_ROWS, s
     return F.broadcast(df) if small else df
 
 
+def computed_once(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """A derived lookup to broadcast, computed here and now: its rows, if there are at most ``max_rows``, else ``df`` as it is. Counting it
+    first (:func:`broadcast_if_small`) would run all that it is made from twice."""
+    rows = df.limit(max_rows + 1).collect()
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if len(rows) <= max_rows else df
+
+
 def versions_at(
     facts: DataFrame,
     versions: DataFrame,

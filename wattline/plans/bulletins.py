@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.numbers import to_kbd
 from wattline.functions.times import period_code
-from wattline.operators.lookup import agreed_units, tag_texts
-from wattline.operators.lookup import broadcast_if_small
+from wattline.operators.lookup import agreed_units, computed_once, tag_texts
 from wattline.operators import cells as C
 from wattline.plans.sheets import cells, monthly_values
 from wattline.sources.tables import read_table
@@ -27,7 +26,7 @@ def standard_units(monthly: DataFrame, unit_factors: DataFrame) -> DataFrame:
     its standard unit; volumes per month (KBBL) become thousand barrels a day (KBD). Rows with an
     unknown unit are dropped."""
     lk = agreed_units(unit_factors).select("label_key", F.col("unit").alias("std"), "factor")
-    j = monthly.join(broadcast_if_small(lk, 100_000), F.lower(F.trim("unit")) == F.col("label_key"))
+    j = monthly.join(computed_once(lk), F.lower(F.trim("unit")) == F.col("label_key"))
     scaled = F.col("value") * F.col("factor")
     return j.select("source", "sheet", "field", "month",
                     F.when(F.col("std") == "KBBL", F.lit("KBD")).otherwise(F.col("std")).alias("unit"),
@@ -79,9 +78,9 @@ def report_production(spark: SparkSession, root: str) -> DataFrame:
     c = cells(spark, root)
     monthly = standard_units(monthly_values(c), read_table(spark, root, "unit_factors"))
     vocabulary = read_table(spark, root, "term_vocabulary")
-    totals = period_totals(monthly.join(broadcast_if_small(sheets_with_flow(c, vocabulary, "INDPROD"), 100_000), "sheet", "left_semi"))
+    totals = period_totals(monthly.join(computed_once(sheets_with_flow(c, vocabulary, "INDPROD")), "sheet", "left_semi"))
     tags = tag_texts(field_labels(c), "field", vocabulary, ["product"], default="None")
-    return totals.join(broadcast_if_small(tags, 100_000), "field") \
+    return totals.join(computed_once(tags), "field") \
         .select("source", "sheet", "field", "product", "frequency", "period", "unit", "value")
 
 
@@ -92,7 +91,7 @@ def balance_lines(spark: SparkSession, root: str) -> DataFrame:
     monthly = standard_units(monthly_values(c), read_table(spark, root, "unit_factors"))
     sheets = tag_texts(c.select("sheet").distinct(), "sheet", vocab, ["flow"], default="None")
     fields = tag_texts(field_labels(c), "field", vocab, ["product"], default="None")
-    return monthly.join(broadcast_if_small(sheets, 100_000), "sheet").join(broadcast_if_small(fields, 100_000), "field")
+    return monthly.join(computed_once(sheets), "sheet").join(computed_once(fields), "field")
 
 
 def product_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -125,8 +124,8 @@ def _tagged_values(spark: SparkSession, root: str) -> DataFrame:
     fields = tag_texts(labels, "label", read_table(spark, root, "term_vocabulary"), ["product"]) \
         .groupBy("label").agg(F.max("product").alias("product"))
     units = agreed_units(read_table(spark, root, "unit_factors")).select("label_key", F.col("unit").alias("std_unit"), "factor")
-    j = monthly.join(broadcast_if_small(fields, 100_000), "label", "left") \
-        .join(broadcast_if_small(units, 100_000), F.lower(F.trim("unit")) == F.col("label_key"), "left")
+    j = monthly.join(computed_once(fields), "label", "left") \
+        .join(computed_once(units), F.lower(F.trim("unit")) == F.col("label_key"), "left")
     # Each value goes to the block of its year (an equi-join on the year, so a value never meets
     # the other blocks of its sheet). Values of sheets without blocks keep a null block; values
     # of sheets with blocks but none of their year drop out.
@@ -143,7 +142,7 @@ def refinery_output(spark: SparkSession, root: str) -> DataFrame:
     column label maps to a refined product, on a production sheet of known unit, go on (see
     :func:`refinery_rejects` for unmapped labels). Values are in the unit shown."""
     made = sheets_with_flow(cells(spark, root), read_table(spark, root, "term_vocabulary"), "INDPROD")
-    rows = _tagged_values(spark, root).join(broadcast_if_small(made, 100_000), "sheet", "left_semi")
+    rows = _tagged_values(spark, root).join(computed_once(made), "sheet", "left_semi")
     ok = rows.where(F.col("product").isin(list(REFINED_PRODUCTS)) & F.col("std_unit").isNotNull())
     return ok.groupBy("source", "sheet", "block", "field", "product", "month", "std_unit").agg(
         F.sum(F.col("value") * F.col("factor")).alias("value")).withColumnRenamed("std_unit", "unit")

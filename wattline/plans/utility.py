@@ -36,11 +36,12 @@ def utility_generation(files: DataFrame, vocabulary: DataFrame, charset: str = "
     return daily_generation(cells.select(F.col("code").alias("utility"), F.try_to_date("date_text", "dd/MM/yyyy").alias("date"), "fuel", "value"), vocabulary)
 
 
-def daily_generation(values: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Daily generation per ``utility`` and product from values by ``fuel`` label; see :func:`utility_generation`."""
+def daily_generation(values: DataFrame, vocabulary: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Daily generation per ``utility`` and product from values by ``fuel`` label; see :func:`utility_generation`. ``labels``: a small
+    table that holds all labels in ``fuel``, so that they need not be gathered from the values."""
     # Grouping after tagging makes the product an aggregate output, so the optimizer cannot copy
     # the null test on the tag (a scan of the whole vocabulary) across the join onto every value.
-    fuels = tag_texts(values.select("fuel").distinct(), "fuel", vocabulary, ["product"]) \
+    fuels = tag_texts((values if labels is None else labels).select("fuel").distinct(), "fuel", vocabulary, ["product"]) \
         .groupBy("fuel").agg(F.max("product").alias("product"))
     tagged = values.join(broadcast_if_small(fuels, 100_000), "fuel").where(F.col("product").isNotNull())
     daily = tagged.groupBy("utility", "date", "product").agg(
@@ -56,4 +57,4 @@ def feed_generation(spark: SparkSession, root: str) -> DataFrame:
     plants = read_table(spark, root, "plants", ["plant_id", "valid_from", "valid_to", "fuel_label"])
     rows = attach_version(latest, plants).where(F.col("fuel_label").isNotNull())
     values = rows.select(feed_of().alias("utility"), F.to_date("reading_ts").alias("date"), F.trim("fuel_label").alias("fuel"), nan_to_null(F.col("mw")).alias("value"))
-    return daily_generation(values, read_table(spark, root, "term_vocabulary"))
+    return daily_generation(values, read_table(spark, root, "term_vocabulary"), plants.select(F.trim("fuel_label").alias("fuel")))
