@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wattline.llm.steps import stored
+
 CELLS = (1 << 20, 1 << 27)  # least and most cells in each of the sketch's two rows: at most 32 MB of bits
 BITMAP = 1 << 15  # bits in one of Spark's bitmaps
 ENDS = 10_000  # conversation ids joined into one string before a node's ids are hashed in order
@@ -106,7 +108,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, most_c
     more openings than ``most_cells`` can tell apart, more are grouped; the result is the same."""
     turns = turns.where("conv_id is not null")
     known = turns if conversations is None else conversations.where("conv_id is not null")
-    paths = _paths(turns, known).checkpoint()
+    paths = stored(_paths(turns, known))
     size, first = paths.agg(F.count("*"), F.min("conv_id")).first()
     cells = min(most_cells, max(CELLS[0], 1 << (8 * size).bit_length()))
     sketch = paths.sparkSession.sparkContext.broadcast(_Sketch(paths, cells))

@@ -87,7 +87,8 @@ def _clusters(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                   rows_per_language: int = 600, centroids: int = 4) -> LanguageModel:
     """Fit on about ``rows_per_language`` rows of each language, chosen by a hash of ``key``. Only
-    their fixed-size counts reach the driver. Rows without label or letters are not used."""
+    their fixed-size counts reach the driver. Rows without label or letters are not used; if no others are left, the model knows no
+    language and rejects every text."""
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).cast("string").alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     sizes = usable.groupBy("lang").count()
@@ -102,7 +103,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
 
     sample = chosen.mapInPandas(count, "lang string, counts binary").toPandas()
     if sample.empty:
-        raise ValueError("no labelled text to learn a language from")
+        return LanguageModel(np.array([], object), np.zeros((0, BUCKETS)), np.ones(BUCKETS), np.array([]))
     names, counts = sample["lang"].to_numpy(), np.stack([np.frombuffer(c, np.float32) for c in sample.pop("counts")])
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
     expected = _expected(counts.sum(axis=1))
@@ -129,7 +130,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel, text: str = "t
         out = []
         for whole in texts:
             counts = ngram_counts(whole)
-            if counts is None:
+            if counts is None or not len(m.languages):
                 out.append((UNKNOWN, 0.0, True))
                 continue
             row = counts * m.idf

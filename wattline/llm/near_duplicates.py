@@ -16,10 +16,11 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.graph import connected_components
+from wattline.llm.steps import stored
 from wattline.llm.words import shingle_set
 from wattline.sources.tables import read_table
 
@@ -29,7 +30,7 @@ MANTISSA_BITS = 9
 CELL_ROWS = 4000  # texts of one bucket that a task compares at a time
 SMALL_BUCKET = 200  # buckets of at most so many texts are compared many at a time
 LOT_ROWS = 20_000  # texts in such a lot of small buckets, about
-BROADCAST_NODES = 2_000_000  # 16 MB of node ids
+BROADCAST_NODES = 250_000  # of three numbers each, some 16 MB in a hash table
 
 
 @cache
@@ -103,8 +104,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, key: st
                percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets are as similar as asked. Sets are made anew from
     the text of one document per node, found by its key and text hash, for the nodes in question only."""
-    asked = pairs.select("a").unionAll(pairs.select("b")).distinct().join(nodes, F.col("a") == F.col("node")).select(
-        F.col("key").alias("_key"), F.col("seen").alias("_seen"), "node").checkpoint()
+    asked = stored(pairs.select("a").unionAll(pairs.select("b")).distinct().join(nodes, F.col("a") == F.col("node")).select(
+        F.col("key").alias("_key"), F.col("seen").alias("_seen"), "node"))
     if asked.count() <= BROADCAST_NODES:
         asked = F.broadcast(asked)
     source = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(text).alias("_seen"))
@@ -114,8 +115,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, key: st
         return texts.map(lambda t: shingle_set(t, words).view(np.int64))
 
     same = source["_key"].eqNullSafe(asked["_key"]) & (source["_seen"] == asked["_seen"])
-    sets = (source.join(asked, same).select("node", shingles("_text").alias("set"))
-            .dropDuplicates(["node"]).checkpoint())
+    sets = stored(source.join(asked, same).select("node", shingles("_text").alias("set")).dropDuplicates(["node"]))
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -129,17 +129,15 @@ def _bands(node_registers: Column) -> Column:
                        lambda i: F.xxhash64(i, F.substring(node_registers, i * width + 1, F.lit(width))))
 
 
-def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
-                          percent: int = 80) -> DataFrame:
-    """One row per document: ``key``, ``n_shingles``, ``component_id`` (smallest key reachable over
-    links of at least ``percent`` similarity) and ``kept`` (whether that is its own). Texts without words
-    link with nothing. A null key is larger than any other; a group of null keys only is kept."""
-    sketches = sketch(documents, key, text, words).checkpoint()
-    nodes = sketches.where("node is not null").groupBy("node").agg(
-        F.min("key").alias("key"), F.coalesce(F.min_by("seen", "key"), F.first("seen")).alias("seen"), F.first("size").alias("size"), F.first("registers").alias("registers")).checkpoint()
+def _members(documents: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """``key``, ``seen`` (a hash of the text), ``size`` of the shingle set and ``group`` of every text; texts without words have none."""
+    sketches = stored(sketch(documents, key, text, words))
+    nodes = stored(sketches.where("node is not null").groupBy("node").agg(
+        F.min("key").alias("key"), F.coalesce(F.min_by("seen", "key"), F.first("seen")).alias("seen"),
+        F.first("size").alias("size"), F.first("registers").alias("registers")))
     banded = nodes.select("node", F.posexplode(_bands(F.col("registers"))).alias("number", "band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    met = banded.join(buckets, "band").checkpoint()
+    met = stored(banded.join(buckets, "band"))
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
@@ -148,28 +146,40 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
 
     side = lambda n: nodes.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}"), F.col("registers").alias(f"registers_{n}"))
     stars = met.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    stars = (stars.join(side("a"), "a").join(side("b"), "b").where(similar("registers_a", "registers_b", "size_a", "size_b"))
-             .select("a", "b").checkpoint())
+    stars = stored(stars.join(side("a"), "a").join(side("b"), "b").where(similar("registers_a", "registers_b", "size_a", "size_b")).select("a", "b"))
     check = lambda pairs: _confirmed(pairs, nodes.select("node", "key", "seen"), documents, key, text, words, percent)
-    links = check(stars).checkpoint()
-    groups = connected_components(links)
+    groups = connected_components(check(stars))
     for nearest_only in (True, False):  # most texts join by their nearest partner; the rest look at all
-        across = _pairs_across(met, nodes, groups, percent / 100, nearest_only).checkpoint()
-        if not across.isEmpty():
-            links = links.unionAll(check(across)).checkpoint()
-            groups = connected_components(links)
-    member = sketches.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+        across = stored(_pairs_across(met, nodes, groups, percent / 100, nearest_only))
+        if not across.isEmpty():  # a node's link to its group's smallest one stands for all links within the group
+            groups = connected_components(check(across).unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    return sketches.join(groups, "node", "left").select("key", "seen", "size", F.coalesce("component", "node").alias("group"))
+
+
+def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
+                          percent: int = 80) -> DataFrame:
+    """One row per document: ``key``, ``n_shingles``, ``component_id`` (smallest key reachable over
+    links of at least ``percent`` similarity) and ``kept`` (whether that is its own). Texts without words
+    link with nothing. A null key is larger than any other; a group of null keys only is kept."""
+    member = _members(documents, key, text, words, percent)
     least = member.where("group is not null").groupBy("group").agg(F.min("key").alias("least"))
     found = member.join(least, "group", "left").withColumn("component_id", F.when(F.col("group").isNull(), F.col("key")).otherwise(F.col("least")))
     return found.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), "component_id",
                         F.col("key").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``documents`` with one row of each near-duplicate group: the one with the smallest ``key``. Rows
-    that repeat a kept key stay, unless their key is null; of a group of null keys all stay."""
-    kept = near_duplicate_groups(documents, key, text, **options).where("kept").select(F.col(key).alias("_kept")).distinct()
-    return documents.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
+def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group: the one with the smallest ``key`` (null keys last), and of several
+    texts under that key the one with the smallest hash. Texts without words all stay."""
+    member = stored(_members(documents, key, text, words, percent))
+    first = F.min(F.struct(F.col("key").isNull(), "key", "seen")).alias("first")
+    chosen = member.where("group is not null").groupBy("group").agg(first).select("first.key", "first.seen", F.lit(True).alias("_one"))
+    chosen = chosen.unionAll(member.where("group is null").select("key", "seen", F.lit(False)).distinct())
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.xxhash64(text).eqNullSafe(F.col("_seen"))
+    kept = documents.join(chosen.withColumnsRenamed({"key": "_key", "seen": "_seen"}), same)
+    if not member.groupBy("key", "seen").count().where("count > 1").isEmpty():  # rows that repeat both key and text
+        kept = kept.withColumn("_copy", F.row_number().over(Window.partitionBy("_key", "_seen").orderBy("_one"))).where("_copy = 1 or not _one")
+    return kept.select(*documents.columns)
 
 
 def _pairs_across(met: DataFrame, nodes: DataFrame, groups: DataFrame, similarity: float,
