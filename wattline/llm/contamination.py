@@ -26,6 +26,7 @@ EDIT_SHARE = 0.06  # edits allowed for each byte of an item
 BLOCK_BYTES = 4_000_000  # benchmark text sent to the tasks at a time
 SLICE = 4_000_000  # bytes of a text looked at at a time
 FILTER_BITS = 22
+LOT_HITS = 1_000_000  # shared q-grams counted at a time
 
 
 def normalized(text: str | None) -> bytes:
@@ -55,73 +56,115 @@ def gram_hashes(text: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """A block of benchmark items: every q-gram with its item and offset, sorted by hash."""
+    """A block of benchmark items: every q-gram with its item and offset, sorted by hash. Equal q-grams that follow each
+    other are one entry with their number, ``run``."""
 
     items: list
     texts: list[bytes]
     grams: np.ndarray
     owner: np.ndarray
     offset: np.ndarray
+    run: np.ndarray
     seen: np.ndarray
 
 
+def _runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal hashes begins, and its length."""
+    starts = np.flatnonzero(np.r_[len(hashes) > 0, hashes[1:] != hashes[:-1]])
+    return starts, np.diff(np.r_[starts, len(hashes)])
+
+
 def index_items(items: list[tuple[object, str]]) -> ItemIndex:
     texts = [normalized(text) for _, text in items]
     hashes = [gram_hashes(np.frombuffer(t, np.uint8)) for t in texts]
-    grams = np.concatenate([np.empty(0, np.uint64), *hashes])
-    owner = np.repeat(np.arange(len(texts)), [len(h) for h in hashes])
-    offset = np.concatenate([np.empty(0, np.int64), *(np.arange(len(h)) for h in hashes)])
+    runs = [_runs(h) for h in hashes]
+    grams = np.concatenate([np.empty(0, np.uint64), *(h[starts] for h, (starts, _) in zip(hashes, runs))])
+    owner = np.repeat(np.arange(len(texts)), [len(starts) for starts, _ in runs])
+    offset, run = (np.concatenate([np.empty(0, np.int64), *(r[i] for r in runs)]) for i in (0, 1))
     order = np.argsort(grams, kind="stable")
     seen = np.zeros(1 << FILTER_BITS, bool)
     seen[grams >> np.uint64(64 - FILTER_BITS)] = True
-    return ItemIndex([i for i, _ in items], texts, grams[order], owner[order], offset[order], seen)
+    return ItemIndex([i for i, _ in items], texts, grams[order], owner[order], offset[order], run[order], seen)
+
 
+def _on_or_above(diagonal: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Of all pairs of one of ``rows`` places in the text with one of ``columns`` in an item, how many lie on this diagonal or above."""
+    triangle = lambda n: np.maximum(n, 0) * (np.maximum(n, 0) + 1) // 2
+    return triangle(rows - diagonal) - triangle(-diagonal) - triangle(rows - diagonal - columns) + triangle(-diagonal - columns)
 
-def _regions(text: np.ndarray, index: ItemIndex):
-    """(item, first diagonal, last diagonal) of each band that shares enough q-grams."""
+
+def _regions(text: np.ndarray, index: ItemIndex) -> list[tuple[int, int, int]]:
+    """(item, first diagonal, last diagonal) of the bands that share enough q-grams, those that overlap as one. Runs of equal q-grams
+    are counted at once, so a long line of dashes costs no more than other text."""
     hashes = gram_hashes(text)
-    places = np.flatnonzero(index.seen[hashes >> np.uint64(64 - FILTER_BITS)])
+    places, lengths = _runs(hashes)
+    known = index.seen[hashes[places] >> np.uint64(64 - FILTER_BITS)]
+    places, lengths = places[known], lengths[known]
     low, high = (np.searchsorted(index.grams, hashes[places], side) for side in ("left", "right"))
-    width = high - low
-    if not width.sum():
+    hit = high > low
+    places, lengths, low, width = places[hit], lengths[hit], low[hit], (high - low)[hit]
+    if not len(places):
         return []
-    rows = np.repeat(low - np.r_[0, np.cumsum(width)[:-1]], width) + np.arange(width.sum())
-    item, diagonal = index.owner[rows], np.repeat(places, width) - index.offset[rows]
-    lengths = np.array([len(t) for t in index.texts])
-    budgets = np.array([edit_budget(n) for n in lengths])
-    least = lengths + 1 - Q * (budgets + 1)
-    step = budgets[item] + 1
-    found = set()
-    for shift in (0, 1):  # bands of twice the step, each overlapping the next by half
-        band = (diagonal + shift * step) // (2 * step)
-        keys, count = np.unique(np.stack([item, band], 1), axis=0, return_counts=True)
-        for (i, b), n in zip(keys.tolist(), count.tolist()):
-            if n >= least[i]:
-                s = int(budgets[i]) + 1
-                found.add((i, (2 * b - shift) * s, (2 * b - shift + 2) * s - 1))
-    return sorted(found)
-
-
-def align(item: bytes, text: bytes, budget: int) -> tuple[int, int, int] | None:
-    """Fewest edits between ``item`` and any part of ``text``, with that part's start and end; None
-    beyond the budget. Among equal parts the first ends first."""
-    at = text.find(item)
+    sizes = np.array([len(t) for t in index.texts])
+    steps = np.array([edit_budget(n) for n in sizes]) + 1
+    counted = [[], []]
+    lots = np.cumsum(width) // LOT_HITS
+    for lot in np.unique(lots):
+        part = lots == lot
+        own, first = width[part], low[part]
+        rows = np.repeat(first - np.r_[0, np.cumsum(own)[:-1]], own) + np.arange(own.sum())
+        item, inside, long = index.owner[rows], index.run[rows], np.repeat(lengths[part], own)
+        base, step = np.repeat(places[part], own) - index.offset[rows], steps[index.owner[rows]]
+        for shift in (0, 1):  # bands of twice the step, each overlapping the next by half
+            bottom, top = ((d + shift * step) // (2 * step) for d in (base - inside + 1, base + long - 1))
+            spread = top - bottom + 1
+            each = np.repeat(np.arange(len(base)), spread)
+            band = bottom[each] + np.arange(len(each)) - np.repeat(np.cumsum(spread) - spread, spread)
+            edge = (2 * band - shift) * step[each] - base[each]
+            shared = _on_or_above(edge, long[each], inside[each]) - _on_or_above(edge + 2 * step[each], long[each], inside[each])
+            keys, at = np.unique((item[each] << 40) + band + (1 << 39), return_inverse=True)
+            counted[shift].append((keys, np.bincount(at, shared)))
+    least = sizes + 1 - Q * steps
+    bands = []
+    for shift, parts in enumerate(counted):
+        keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+        item, band = keys >> 40, (keys & ((1 << 40) - 1)) - (1 << 39)
+        enough = np.bincount(at, np.concatenate([n for _, n in parts])) >= least[item]
+        start = ((2 * band - shift) * steps[item])[enough]
+        bands += zip(item[enough].tolist(), start.tolist(), (start + 2 * steps[item[enough]] - 1).tolist())
+    found = []
+    for i, first, last in sorted(bands):
+        if found and found[-1][0] == i and first <= found[-1][2]:
+            found[-1] = (i, found[-1][1], max(last, found[-1][2]))
+        else:
+            found.append((i, first, last))
+    return found
+
+
+def align(item: bytes, text: bytes, first: int, last: int, budget: int) -> tuple[int, int, int] | None:
+    """Fewest edits between ``item`` and any part of ``text`` that lies between these diagonals, give or take the budget, with that part's
+    start and end; None beyond the budget. Among equal parts the first ends first."""
+    low, high = first - budget, last + budget
+    at = text.find(item, max(0, low), max(0, high + len(item)))
     if at >= 0:
         return 0, at, at + len(item)
     if not budget:
         return None
-    t = np.frombuffer(text, np.uint8)
-    columns = np.arange(len(t) + 1)
-    cost, start = np.zeros(len(t) + 1, np.int64), columns.copy()
-    scale = len(t) + 2  # costs and starts are packed together, so that minima carry their start
-    row = cost * scale + start
-    for byte in item:
-        up = row + scale
-        through = np.r_[up[0], np.minimum(up[1:], row[:-1] + np.where(t == byte, 0, scale))]
-        row = np.minimum.accumulate(through - columns * scale) + columns * scale
+    width = high - low + 1
+    band = np.zeros(width + len(item), np.uint8)  # the text that the band passes; zeros stand beyond its ends
+    part = np.frombuffer(text, np.uint8)[max(0, low):max(0, high + len(item))]
+    band[max(0, -low):max(0, -low) + len(part)] = part
+    columns = np.arange(width)
+    scale = width + 1  # costs and starts are packed together, so that minima carry their start
+    row, slope = columns.copy(), columns * scale
+    for i, byte in enumerate(item):  # each step moves the row by one place, so a column is a diagonal
+        through = row + np.where(band[i:i + width] == byte, 0, scale)
+        through[:-1] = np.minimum(through[:-1], row[1:] + scale)
+        row = np.minimum.accumulate(through - slope) + slope
     best = int(np.argmin(row // scale))
     edits, begin = divmod(int(row[best]), scale)
-    return (edits, begin, best) if edits <= budget else None
+    inside = lambda place: min(max(0, place), len(text))
+    return (edits, inside(low + begin), inside(low + best + len(item))) if edits <= budget else None
 
 
 def leaks_in(text: str | None, index: ItemIndex) -> list[tuple]:
@@ -133,12 +176,9 @@ def leaks_in(text: str | None, index: ItemIndex) -> list[tuple]:
     for begin in range(0, max(1, len(whole)), SLICE):
         piece = whole[begin:begin + SLICE + 2 * longest]
         for i, first, last in _regions(np.frombuffer(piece, np.uint8), index):
-            item = index.texts[i]
-            budget = edit_budget(len(item))
-            low = max(0, first - budget)
-            place = align(item, piece[low:max(0, last + len(item) + budget + 1)], budget)
+            place = align(index.texts[i], piece, first, last, edit_budget(len(index.texts[i])))
             if place:
-                found.add((i, begin + low + place[1], begin + low + place[2], place[0]))
+                found.add((i, begin + place[1], begin + place[2], place[0]))
     return [(index.items[i], *rest) for i, *rest in sorted(found)]
 
 
