@@ -100,12 +100,10 @@ def _node(hashes: np.ndarray) -> int:
     return int(np.uint64(xxh3_64_intdigest(hashes.tobytes())).astype(np.int64))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, key: str, text: str, words: int,
-               percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full shingle sets are as similar as asked. Sets are made anew from
-    the text of one document per node, found by its key and text hash, for the nodes in question only."""
-    asked = stored(pairs.select("a").unionAll(pairs.select("b")).distinct().join(nodes, F.col("a") == F.col("node")).select(
-        F.col("key").alias("_key"), F.col("seen").alias("_seen"), "node"))
+def _sets(asked: DataFrame, nodes: DataFrame, documents: DataFrame, key: str, text: str, words: int) -> DataFrame:
+    """``node`` and full shingle ``set`` of the nodes in ``asked`` only, made anew from the text of one document per node,
+    which is found by its key and text hash."""
+    asked = stored(asked.join(nodes, "node").select(F.col("key").alias("_key"), F.col("seen").alias("_seen"), "node"))
     if asked.count() <= BROADCAST_NODES:
         asked = F.broadcast(asked)
     source = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(text).alias("_seen"))
@@ -115,7 +113,11 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, key: st
         return texts.map(lambda t: shingle_set(t, words).view(np.int64))
 
     same = source["_key"].eqNullSafe(asked["_key"]) & (source["_seen"] == asked["_seen"])
-    sets = stored(source.join(asked, same).select("node", shingles("_text").alias("set")).dropDuplicates(["node"]))
+    return stored(source.join(asked, same).select("node", shingles("_text").alias("set")).dropDuplicates(["node"]))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose full shingle sets are as similar as asked."""
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -147,12 +149,17 @@ def _members(documents: DataFrame, key: str, text: str, words: int, percent: int
     side = lambda n: nodes.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}"), F.col("registers").alias(f"registers_{n}"))
     stars = met.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     stars = stored(stars.join(side("a"), "a").join(side("b"), "b").where(similar("registers_a", "registers_b", "size_a", "size_b")).select("a", "b"))
-    check = lambda pairs: _confirmed(pairs, nodes.select("node", "key", "seen"), documents, key, text, words, percent)
-    groups = connected_components(check(stars))
-    for nearest_only in (True, False):  # most texts join by their nearest partner; the rest look at all
-        across = stored(_pairs_across(met, nodes, groups, percent / 100, nearest_only))
-        if not across.isEmpty():  # a node's link to its group's smallest one stands for all links within the group
-            groups = connected_components(check(across).unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    sets = lambda asked: _sets(asked.distinct(), nodes.select("node", "key", "seen"), documents, key, text, words)
+    ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    groups = connected_components(_confirmed(stars, sets(ends(stars)), percent))
+    # A node's link to its group's smallest one stands for all links within the group.
+    joined = lambda links: connected_components(links.unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    nearest = stored(_across(met, nodes, groups, percent / 100, True).select(F.col("node").alias("a"), F.col("partner").alias("b")).distinct())
+    if not nearest.isEmpty():  # most texts join by their nearest partner
+        groups = joined(_confirmed(nearest, sets(ends(nearest)), percent))
+    open_nodes = stored(_across(met, nodes, groups, percent / 100, False))
+    if not open_nodes.isEmpty():  # the rest are compared with all
+        groups = joined(_links_in_buckets(open_nodes, sets(open_nodes.select("node")), percent))
     return sketches.join(groups, "node", "left").select("key", "seen", "size", F.coalesce("component", "node").alias("group"))
 
 
@@ -182,11 +189,13 @@ def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str
     return kept.select(*documents.columns)
 
 
-def _pairs_across(met: DataFrame, nodes: DataFrame, groups: DataFrame, similarity: float,
-                  nearest_only: bool) -> DataFrame:
-    """Pairs (a, b) of nodes that share a band but no group yet and may be as similar as asked; with
-    ``nearest_only`` just the likeliest one of each node outside a bucket's main group. A large bucket is
-    dealt out in cells: the members of its hub's group to one cell each, all others to every cell. Small
+def _across(met: DataFrame, nodes: DataFrame, groups: DataFrame, similarity: float, nearest_only: bool) -> DataFrame:
+    """Nodes that share a band with one of another group and may be as similar as asked: ``node``, its ``group``, the ``lot``,
+    ``cell`` and ``band`` where they meet, and the likeliest ``partner`` of each node outside a bucket's main group. With
+    ``nearest_only`` just these nodes are given, else both sides of each pair, in the first band that it shares: as many rows as
+    nodes in buckets, never as pairs.
+
+    A large bucket is dealt out in cells: the members of its hub's group to one cell each, all others to every cell. Small
     buckets go to Python in lots."""
     grouped = met.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
@@ -201,36 +210,64 @@ def _pairs_across(met: DataFrame, nodes: DataFrame, groups: DataFrame, similarit
             .select("lot", "cell", "band", "number", "node", "group", "size", "registers"))
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("band")
-        band, number, node, group, size = (pdf[c].to_numpy() for c in ("band", "number", "node", "group", "size"))
+        pdf = pdf.sort_values("band", ignore_index=True)
+        number, node, group, size = (pdf[c].to_numpy() for c in ("number", "node", "group", "size"))
         sketches = np.frombuffer(b"".join(pdf["registers"]), "<i2").reshape(-1, REGISTERS)
-        found, ends = [], [0, *(np.flatnonzero(np.diff(band)) + 1), len(band)]
-        for start, end in zip(ends, ends[1:]):
-            bucket = slice(start, end)
-            found += _pairs_in_bucket(number[start], node[bucket], group[bucket], size[bucket], sketches[bucket], similarity, nearest_only)
-        return pd.DataFrame(found, columns=["a", "b"])
+        partner = np.full(len(pdf), -1)
+        for bucket in _buckets(pdf["band"].to_numpy()):
+            _partners_in_bucket(number[bucket.start], group[bucket], size[bucket], sketches[bucket], similarity, nearest_only, partner[bucket], bucket.start)
+        found = np.flatnonzero(partner >= 0)
+        return pdf.loc[found, ["lot", "cell", "band", "node", "group"]].assign(partner=node[partner[found]])
+
+    return rows.groupBy("lot", "cell").applyInPandas(compare, "lot long, cell int, band long, node long, group long, partner long")
 
-    return rows.groupBy("lot", "cell").applyInPandas(compare, "a long, b long").distinct()
 
+def _buckets(band: np.ndarray) -> list[slice]:
+    """Where each bucket lies in rows sorted by band."""
+    ends = [0, *(np.flatnonzero(np.diff(band)) + 1).tolist(), len(band)]
+    return [slice(start, end) for start, end in zip(ends, ends[1:])]
 
-def _pairs_in_bucket(number: int, node: np.ndarray, group: np.ndarray, size: np.ndarray, sketches: np.ndarray,
-                     similarity: float, nearest_only: bool) -> list[tuple[int, int]]:
-    """The pairs of :func:`_pairs_across` in one bucket of the band ``number``."""
+
+def _main_group(group: np.ndarray):
     names, count = np.unique(group, return_counts=True)
-    main, found = names[np.argmax(count)], []
+    return names[np.argmax(count)]
+
+
+def _partners_in_bucket(number: int, group: np.ndarray, size: np.ndarray, sketches: np.ndarray, similarity: float, nearest_only: bool,
+                        partner: np.ndarray, start: int) -> None:
+    """Fill in the ``partner`` of each row of one bucket of the band ``number``, which begins at row ``start``; see :func:`_across`."""
+    main = _main_group(group)
     for i in np.flatnonzero(group != main):
-        other = np.flatnonzero((group != group[i]) & ((group == main) | (node > node[i])))
-        if not len(other):
-            continue
+        other = np.flatnonzero(group != group[i])
         equal = sketches[other] == sketches[i]
         share = equal.mean(axis=1)
         near = may_reach(share, size[other], np.full(len(other), size[i]), similarity)
-        if nearest_only and near.any():
-            near = [np.argmax(np.where(near, share, -1))]
-        elif near.any():  # a pair is listed in the first band that it shares
-            near &= equal.reshape(len(other), -1, BAND_ROWS).all(axis=2).argmax(axis=1) == number
-        found += [(min(node[i], x), max(node[i], x)) for x in node[other[near]]]
-    return found
+        if not nearest_only:  # a pair is looked at in the first band that it shares
+            near[near] = equal[near].reshape(-1, REGISTERS // BAND_ROWS, BAND_ROWS).all(axis=2).argmax(axis=1) == number
+        if near.any():
+            partner[i] = start + other[np.argmax(np.where(near, share, -1))]
+            if not nearest_only:
+                partner[other[near]] = start + i
+
+
+def _links_in_buckets(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the groups that meet in a bucket, by the full sets: for each node outside its main group one link to every
+    other group that it has any with."""
+    def link(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, found = pdf.sort_values("band", ignore_index=True), []
+        for bucket in _buckets(pdf["band"].to_numpy()):
+            node, group, own = (pdf[c].to_numpy()[bucket] for c in ("node", "group", "set"))
+            size = np.array([len(s) for s in own])
+            owner, hashes, main = np.repeat(np.arange(len(own)), size), np.concatenate(own), _main_group(group)
+            for i in np.flatnonzero(group != main):
+                mine = np.sort(own[i])
+                place = np.minimum(np.searchsorted(mine, hashes), len(mine) - 1)
+                shared = np.bincount(owner[mine[place] == hashes], minlength=len(own))
+                alike = np.flatnonzero((100 * shared >= percent * (size + size[i] - shared)) & (group != group[i]))
+                found += [(node[i], node[j]) for j in alike[np.unique(group[alike], return_index=True)[1]]]
+        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+
+    return met.join(sets, "node").groupBy("lot", "cell").applyInPandas(link, "a long, b long").distinct()
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
