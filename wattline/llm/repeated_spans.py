@@ -1,25 +1,28 @@
 """Removal of byte strings that an earlier document holds already.
 
-Any two equal strings of LENGTH bytes hold the same smallest q-gram, their anchor. Texts are
-therefore compared only around anchors that several documents share. Around an anchor, each text
-gives one short context; all strings of LENGTH bytes in it are compared by prefix polynomial hashes,
-in one sort for each offset, and equal hashes are verified byte by byte.
+Whole copies of an earlier text go at once. The other texts are compared only around anchors that several
+of them share: any two equal strings of LENGTH bytes hold the same smallest q-gram, their anchor. Around an
+anchor, each text gives one short context. The suffixes of these contexts are merge-sorted; prefix polynomial
+hashes and binary search find how far two suffixes agree. Equal strings then stand side by side. The bytes of
+all neighbours are compared, so that a hash collision changes no result.
 
 An anchor within a very common passage has too many contexts for one task. These contexts are dealt
-out evenly; each task sends every different string once, as a hash of 128 bits with its smallest key,
-and learns which of them have a smaller key elsewhere.
+out evenly; each task sends every different string once, with its smallest key, and learns which of them
+have a smaller key elsewhere.
 
-A filter of fixed size tells tasks which anchors are shared. Where it fills up it lets more contexts
-pass, which costs time but changes no result.
+Two filters of fixed size tell tasks which anchors are shared and which texts are copies. Where they fill up
+they let more through, which costs time but changes no result.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.llm.steps import stored
 from wattline.sources.tables import read_table
 
 LENGTH = 50
@@ -28,10 +31,12 @@ REACH = LENGTH - GRAM  # bytes that a string may begin before its anchor
 CONTEXT = REACH + LENGTH
 SEGMENTS = 64
 SEGMENT_BITS = 1 << 22  # the filter takes 32 MB
-PART_BYTES = 6_000_000  # text whose contexts a task compares at a time, at most
+PART_BYTES = 16_000_000  # text whose contexts form one group, about
+LOT = 3000  # contexts whose suffixes are sorted at a time, if no anchor has more
+TEXT_BITS = 1 << 26  # the filter of first texts takes 8 MB
 COMMON = 5000  # contexts from which on an anchor's are dealt over tasks
 FEW = 8  # a task tells the number of an anchor's contexts from so many on, so counts are at most so many times too small
-STRINGS = 2_000_000  # strings of common anchors that a task compares at a time, about
+STRINGS = 1_000_000  # strings of common anchors that a task compares at a time, about
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -86,11 +91,11 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return grams >> np.uint64(26)
 
 
-def shared_anchor_filter(texts: DataFrame, common: int = COMMON) -> tuple[np.ndarray, np.ndarray]:
+def shared_anchor_filter(texts: DataFrame, common: int = COMMON, chosen=iter) -> tuple[np.ndarray, np.ndarray]:
     """Bits of the anchors that several rows of the column ``text`` hold, and the sorted slots (first 38 bits) of
-    those with about ``common`` contexts or more. Each task sends an anchor once, with whether it has met it in two texts."""
+    those with about ``common`` contexts or more. ``chosen`` picks the rows that count from a task's batches. Each task sends an anchor once, with whether it has met it in two texts."""
     def run(batches):
-        for pdf in batches:
+        for pdf in chosen(batches):
             found = [np.unique(_slot(anchors(_bytes(t))[1]), return_counts=True) for t in pdf["text"]]
             if found:
                 slots, n = np.unique(np.concatenate([x for x, _ in found]), return_counts=True)
@@ -134,28 +139,129 @@ def _inside(contexts: np.ndarray) -> np.ndarray:
     return (offsets >= before) & (offsets + LENGTH <= CONTEXT - behind.astype(np.int64))
 
 
-def earlier_strings(contexts: np.ndarray, keys_of: np.ndarray) -> np.ndarray:
-    """For each context and offset, whether a smaller key holds the same string of LENGTH bytes at
-    that offset."""
-    inside, contexts = _inside(contexts), contexts[:, :CONTEXT]
-    hashes = _windows(contexts, LENGTH)
-    found = np.zeros(hashes.shape, bool)
-    for offset in range(hashes.shape[1]):
-        strings = contexts[:, offset:offset + LENGTH]
-        keys = hashes[:, offset]
-        ids = np.where(inside[:, offset], keys_of, np.iinfo(np.int64).max)
-        order = np.lexsort((ids, keys))
-        first = np.r_[True, keys[order][1:] != keys[order][:-1]]
-        leader = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-        if not (strings[order] == strings[leader]).all():  # different strings with one hash: sort the strings themselves
-            _, keys = np.unique(np.ascontiguousarray(strings).view(f"V{LENGTH}").ravel(), return_inverse=True)
-            order = np.lexsort((ids, keys))
-            first = np.r_[True, keys[order][1:] != keys[order][:-1]]
-            leader = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-        found[order, offset] = ids[leader] < ids[order]
+def _suffix_order(codes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Row numbers of ``codes`` for each offset (one line each), so that the suffixes from there on are in order
+    within each group. ``first`` and ``size`` tell each row's group of neighbouring rows.
+
+    A merge sort of all groups and offsets at once: each suffix finds its place in the neighbouring run by binary
+    search. Two suffixes are compared by the byte behind their common start, which prefix hashes find in six steps."""
+    rows, width = codes.shape
+    codes = np.concatenate([codes.T, np.zeros((REACH + 64 - width, rows), np.uint8)])
+    prefix = np.zeros((len(codes) + 1, rows), np.uint64)
+    for i, line in enumerate(codes):
+        prefix[i + 1] = prefix[i] * np.uint64(_FACTOR) + line + np.uint64(1)
+    prefix, codes = prefix.ravel(), codes.ravel()
+    steps = [(n, np.uint64(pow(_FACTOR, n, 2**64))) for n in (32, 16, 8, 4, 2, 1)]
+
+    def precedes(a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
+        """Whether suffix ``a`` stands before ``b``; both are places in the first line of their offset."""
+        a, b = a.copy(), b.copy()
+        hash_a, hash_b = prefix[a], prefix[b]
+        for n, factor in steps:
+            next_a, next_b = prefix[a + n * rows], prefix[b + n * rows]
+            same = next_a - next_b == (hash_a - hash_b) * factor
+            a += same * (n * rows)
+            b += same * (n * rows)
+            hash_a, hash_b = np.where(same, next_a, hash_a), np.where(same, next_b, hash_b)
+        end = len(codes) - 1
+        byte_a, byte_b = codes[np.minimum(a, end)], codes[np.minimum(b, end)]
+        return (byte_a < byte_b) | (or_equal & (byte_a == byte_b))
+
+    offsets = np.arange(REACH + 1)[:, None] * rows
+    order = (offsets + np.arange(rows)).ravel()
+    first, size = (offsets + first).ravel(), np.tile(size, REACH + 1)
+    run = 1
+    while (active := np.flatnonzero(size > run)).size:
+        start, place = first[active], active - first[active]
+        right = place // run % 2 == 1
+        other = (place // run ^ 1) * run
+        low, high = np.zeros(len(active), np.int64), np.clip(size[active] - other, 0, run)
+        own = order[active]
+        for _ in range(run.bit_length()):
+            middle = (low + high) // 2
+            open_ = low < high
+            met = order[np.where(open_, start + other + middle, active)]
+            before = precedes(met, own, right) & open_
+            low, high = np.where(before, middle + 1, low), np.where(before | ~open_, high, middle)
+        order[start + np.minimum(other, place // run * run) + place % run + low] = own
+        run *= 2
+    return order.reshape(REACH + 1, rows) - offsets
+
+
+def earlier_strings(contexts: np.ndarray, keys_of: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each context and offset, whether a smaller key holds the same string of LENGTH bytes at that offset
+    in a context of the same group. Rows of one group are neighbours."""
+    inside, codes = _inside(contexts), np.ascontiguousarray(contexts[:, :CONTEXT])
+    found = np.zeros(inside.shape, bool)
+    new = np.r_[True, groups[1:] != groups[:-1]][:len(groups)]
+    starts = np.flatnonzero(new)
+    sizes = np.diff(np.r_[starts, len(groups)])
+    order = _suffix_order(codes, np.repeat(starts, sizes), np.repeat(sizes, sizes))
+    strings = np.lib.stride_tricks.sliding_window_view(codes, LENGTH, axis=1)
+    for offset, rows in enumerate(order):
+        sorted_ = strings[rows, offset]
+        differ = sorted_[1:] != sorted_[:-1]
+        at, line = differ.argmax(axis=1), np.arange(len(rows) - 1)
+        other = differ[line, at]
+        if (other & ~new[1:] & (sorted_[1:][line, at] < sorted_[:-1][line, at])).any():  # a hash collision misled the sort
+            _, ranks = np.unique(np.ascontiguousarray(strings[:, offset]).view(f"V{LENGTH}").ravel(), return_inverse=True)
+            rows = np.lexsort((ranks, np.cumsum(new)))
+            other = ranks[rows][1:] != ranks[rows][:-1]
+        runs = np.flatnonzero(np.r_[True, other | new[1:]])
+        keys = np.where(inside[rows, offset], keys_of[rows], np.iinfo(np.int64).max)
+        found[rows, offset] = np.repeat(np.minimum.reduceat(keys, runs), np.diff(np.r_[runs, len(rows)])) < keys
     return found & inside
 
 
+def _compared(around: np.ndarray, keys: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """:func:`earlier_strings` for contexts in any order, in lots of whole groups. Equal contexts are compared once."""
+    whole = np.ascontiguousarray(around).view(f"V{CONTEXT + 2}").ravel()
+    mixed = _mixed(around)
+    order = np.lexsort((keys, mixed, grams))
+    new = np.r_[True, (grams[order][1:] != grams[order][:-1]) | (whole[order][1:] != whole[order][:-1])][:len(order)]
+    chosen = order[new]  # the smallest key of each different context
+    groups, found = grams[chosen], np.zeros((len(chosen), REACH + 1), bool)
+    starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]][:len(groups)])
+    sizes = np.diff(np.r_[starts, len(groups)])
+    several = np.flatnonzero(np.repeat(sizes > 1, sizes))  # other contexts have nothing to be compared with
+    ends = np.cumsum(sizes[sizes > 1])
+    begin = 0
+    while begin < len(several):
+        end = ends[max(np.searchsorted(ends, begin + LOT, "right") - 1, np.searchsorted(ends, begin, "right"))]
+        lot = several[begin:end]
+        found[lot] = earlier_strings(around[chosen[lot]], keys[chosen[lot]], groups[lot])
+        begin = end
+    out, which = np.empty((len(order), REACH + 1), bool), np.cumsum(new) - 1
+    out[order] = found[which] | (keys[chosen][which] < keys[order])[:, None]
+    return out & _inside(around)
+
+
+def _mixed(around: np.ndarray) -> np.ndarray:
+    """One hash of each context, to bring equal ones together."""
+    out = np.zeros(len(around), np.uint64)
+    for column in around.T:
+        out = out * np.uint64(_FACTOR) + column + np.uint64(1)
+    return out
+
+
+def packed(*columns: np.ndarray) -> bytes:
+    """Columns of equal length as one compressed value."""
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(c.tobytes() for c in columns))
+
+
+def unpacked(values, types: tuple[str, ...]) -> list[np.ndarray]:
+    """The columns of all packed values, one behind the other."""
+    out = [[np.empty(0, t)] for t in types]
+    widths = [np.dtype(t).itemsize for t in types]
+    for value in values:
+        raw, at = zstandard.ZstdDecompressor().decompress(value), 0
+        n = len(raw) // sum(widths)
+        for column, t, width in zip(out, types, widths):
+            column.append(np.frombuffer(raw, t, n, at))
+            at += n * width
+    return [np.concatenate(column) for column in out]
+
+
 def _spans(rows: np.ndarray, starts: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, start, end) of what the found strings of each context cover, one span for each run."""
     row, offset = np.nonzero(found)
@@ -166,72 +272,120 @@ def _spans(rows: np.ndarray, starts: np.ndarray, found: np.ndarray) -> tuple[np.
     return rows[row[new]], starts[row[new]] + offset[new], starts[row[new]] + offset[last] + LENGTH
 
 
-def _strings(pdf: pd.DataFrame) -> tuple[np.ndarray, pd.DataFrame]:
-    """Which strings of the contexts lie within their text, and two hashes of each of these with its key."""
-    around = np.frombuffer(b"".join(pdf["context"]), np.uint8).reshape(-1, CONTEXT + 2)
-    inside, codes = _inside(around), around[:, :CONTEXT]
-    values = np.random.RandomState(3).randint(0, 2**63, 256, np.int64).astype(np.uint64)
-    keys = np.broadcast_to(pdf["key"].to_numpy()[:, None], inside.shape)
-    return inside, pd.DataFrame({"a": _windows(values[codes], LENGTH)[inside], "b": _windows(codes, LENGTH)[inside], "key": keys[inside]})
+STRING = ("u8", "i8", f"V{LENGTH}")  # hash, key, bytes
+PLACED = ("u8", "i8", "i4", "i4", f"V{CONTEXT + 2}")  # anchor, key, hash of the text, start, context
 
 
-def _unpacked(blocks) -> pd.DataFrame:
-    packed = np.frombuffer(b"".join(blocks), np.uint64).reshape(-1, 3)
-    return pd.DataFrame({"a": packed[:, 0], "b": packed[:, 1], "key": packed[:, 2].astype(np.int64)})
+def _least_keys(hashes: np.ndarray, keys: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest key among equal strings, for each string, and one row number of each different string."""
+    order = np.lexsort((keys, hashes))
+    new = np.r_[True, hashes[order][1:] != hashes[order][:-1]][:len(order)]
+    if (~new[1:] & (strings[order][1:] != strings[order][:-1])).any():  # different strings with one hash
+        _, ranks = np.unique(strings, return_inverse=True)
+        order = np.lexsort((keys, ranks))
+        new = np.r_[True, ranks[order][1:] != ranks[order][:-1]]
+    least = np.empty(len(keys), np.int64)
+    least[order] = keys[order[new]][np.cumsum(new) - 1]
+    return least, order[new]
 
 
-def _packed(strings: pd.DataFrame) -> np.ndarray:
-    return np.stack([strings["a"].to_numpy(), strings["b"].to_numpy(), strings["key"].to_numpy().astype(np.uint64)], 1)
+def _strings(around: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Which strings of the contexts lie within their text, and the hash, key and bytes of each of these."""
+    inside, codes = _inside(around), np.ascontiguousarray(around[:, :CONTEXT])
+    strings = np.lib.stride_tricks.sliding_window_view(codes, LENGTH, axis=1)[inside]
+    return inside, [_windows(codes, LENGTH)[inside], np.broadcast_to(keys[:, None], inside.shape)[inside],
+                    np.ascontiguousarray(strings).view(f"V{LENGTH}").ravel()]
 
 
 def _spans_of_common(contexts: DataFrame, schema: str) -> DataFrame:
-    """Spans of a stored table of contexts of common anchors, which lie in even parts."""
-    ranges = contexts.count() * (REACH + 1) // STRINGS + 16
+    """Spans of a stored table of packed contexts of common anchors, which lie in even parts."""
+    ranges = (contexts.agg(F.sum("start")).first()[0] or 0) * (REACH + 1) // STRINGS + 16
+
+    def placed(pdf: pd.DataFrame):
+        _, keys, text_keys, starts, around = unpacked(pdf["data"], PLACED)
+        return keys, text_keys, starts, around.view(np.uint8).reshape(-1, CONTEXT + 2)
 
     def ask(pdf: pd.DataFrame) -> pd.DataFrame:
-        packed = _packed(_strings(pdf)[1].groupby(["a", "b"], as_index=False)["key"].min())
-        at = ((packed[:, 0] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-        packed = packed[np.argsort(at, kind="stable")]
-        cuts = np.r_[0, np.cumsum(np.bincount(at, minlength=ranges))]
-        return pd.DataFrame({"range": range(ranges), "part": pdf["part"].iloc[0], "strings": [packed[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
+        keys, _, _, around = placed(pdf)
+        strings = _strings(around, keys)[1]
+        strings = [x[_least_keys(*strings)[1]] for x in strings]
+        at = ((strings[0] * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(at, kind="stable")
+        used, cuts = np.unique(at[order], return_index=True)
+        pieces = zip(cuts, np.r_[cuts[1:], len(order)])
+        return pd.DataFrame({"range": used, "part": pdf["part"].iloc[0], "strings": [packed(*(x[order[a:b]] for x in strings)) for a, b in pieces]})
 
     def answer(pdf: pd.DataFrame) -> pd.DataFrame:
-        strings = _unpacked(pdf["strings"])
-        least = strings.groupby(["a", "b"])["key"].transform("min")
-        earlier, packed = (least < strings["key"]).to_numpy(), _packed(strings.assign(key=least))
-        cuts = np.r_[0, np.cumsum([len(x) // 24 for x in pdf["strings"]])]
-        return pd.DataFrame({"part": pdf["part"], "strings": [packed[a:b][earlier[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]})
+        asked = [unpacked([x], STRING) for x in pdf["strings"]]
+        hashes, keys, strings = map(np.concatenate, zip(*asked))
+        least, at, out = _least_keys(hashes, keys, strings)[0], 0, []
+        for own in asked:
+            lower = least[at:at + len(own[1])]
+            earlier = lower < own[1]
+            out.append(packed(own[0][earlier], lower[earlier], own[2][earlier]))
+            at += len(lower)
+        return pd.DataFrame({"part": pdf["part"], "strings": out})
 
     def mark(pdf: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        inside, own = _strings(pdf)
-        least = pd.concat([own, _unpacked(answers["strings"])], ignore_index=True).groupby(["a", "b"])["key"].transform("min")
+        keys, text_keys, starts, around = placed(pdf)
+        inside, own = _strings(around, keys)
+        least = _least_keys(*map(np.concatenate, zip(own, unpacked(answers["strings"], STRING))))[0][:len(own[1])]
         found = np.zeros(inside.shape, bool)
-        found[inside] = least.to_numpy()[:len(own)] < own["key"].to_numpy()
-        row, start, end = _spans(np.arange(len(pdf)), pdf["start"].to_numpy(), found)
-        return pd.DataFrame({"key": pdf["key"].to_numpy()[row], "text_key": pdf["text_key"].to_numpy()[row], "start": start, "end": end})
+        found[inside] = least < own[1]
+        row, start, end = _spans(np.arange(len(keys)), starts, found)
+        return pd.DataFrame({"key": keys[row], "text_key": text_keys[row], "start": start, "end": end})
 
     answers = (contexts.groupBy("part").applyInPandas(ask, "range long, part long, strings binary")
                .groupBy("range").applyInPandas(answer, "part long, strings binary"))
     return contexts.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(mark, schema)
 
 
+def first_texts(texts: DataFrame) -> np.ndarray:
+    """Bits of the rows that hold their text first, by the column ``bit``: a row whose bit is missing is a copy."""
+    first = texts.groupBy(F.sha2("text", 256)).agg(F.min(F.struct("key", "bit")).alias("first")).select((F.col("first.bit") + 1).alias("bit"))
+    bit = F.col("bit")  # bitmaps count from 1
+    bits = np.zeros((TEXT_BITS // 32768, 4096), np.uint8)
+    for bucket, found in first.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect():
+        bits[bucket - 1] = np.frombuffer(found, np.uint8)
+    return bits.ravel()
+
+
 def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text", common: int = COMMON) -> DataFrame:
     """``key``, ``text_key`` (a hash of the text) and ``spans``, an array of (start, end) in bytes
     that a document with a smaller key holds too. Spans may overlap. Rows with a null key or text take no
     part, and rows that share a key do not count as earlier to each other. Contexts of anchors with about
     ``common`` of them or more are dealt over tasks."""
+    context = documents.sparkSession.sparkContext
     texts = documents.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(key).cast("long").alias("key"), F.hash(text).alias("text_key"), F.col(text).alias("text"))
+        F.col(key).cast("long").alias("key"), F.hash(text).alias("text_key"), F.col(text).alias("text"),
+        F.pmod(F.xxhash64(F.col(key).cast("long"), text), F.lit(TEXT_BITS)).alias("bit"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
-    held_by_several, slots = shared_anchor_filter(texts.select("text"), common)
-    shared = documents.sparkSession.sparkContext.broadcast((held_by_several, np.append(slots, np.uint64(2**64 - 1))))
+    first = context.broadcast(first_texts(texts))
+
+    def is_first(bit: pd.Series) -> np.ndarray:
+        bit = bit.to_numpy()
+        return first.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+
+    def without_copies(batches):
+        for pdf in batches:
+            yield pdf.loc[is_first(pdf["bit"]), ["text"]]
+
+    held_by_several, slots = shared_anchor_filter(texts.select("text", "bit"), common, without_copies)
+    shared = context.broadcast((held_by_several, np.append(slots, np.uint64(2**64 - 1))))
+
+    def spans_of(keys, text_keys, start, end) -> pd.DataFrame:
+        return pd.DataFrame({"part": keys % parts, "key": keys, "text_key": text_keys, "start": start, "end": end, "data": None})
 
     def contexts(batches):
         bits, dealt = shared.value
         for whole in batches:
-            for begin in range(0, len(whole), 1000):
-                pdf = whole.iloc[begin:begin + 1000].sort_values("key")
+            new = is_first(whole["bit"])
+            copies = whole[~new]
+            ends = np.array([len(_bytes(t)) for t in copies["text"]], np.int64)
+            yield spans_of(copies["key"].to_numpy(), copies["text_key"].to_numpy(), 0, ends)[ends >= LENGTH]
+            whole = whole[new].sort_values("key")
+            for _, pdf in whole.groupby(whole["text"].str.len().cumsum() // PART_BYTES):
                 rows, starts, grams, around = [], [], [], []
                 for row, t in enumerate(pdf["text"]):
                     codes = _bytes(t)
@@ -242,7 +396,8 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                         places = places[held]
                         padded = np.concatenate([np.zeros(REACH, np.uint8), codes, np.zeros(LENGTH, np.uint8)])
                         behind = np.clip(places + LENGTH - len(codes), 0, LENGTH)
-                        around.append(np.c_[padded[places[:, None] + np.arange(CONTEXT)], np.clip(REACH - places, 0, REACH), behind].astype(np.uint8))
+                        near = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[places]
+                        around.append(np.c_[near, np.clip(REACH - places, 0, REACH).astype(np.uint8), behind.astype(np.uint8)])
                         rows.append(np.full(len(places), row))
                         starts.append(places - REACH)
                         grams.append(hashes[held])
@@ -250,35 +405,29 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                     continue
                 rows, starts, grams, around = map(np.concatenate, (rows, starts, grams, around))
                 ids, text_keys = pdf["key"].to_numpy(), pdf["text_key"].to_numpy()
-                # A context that an earlier text of this batch has too needs no look elsewhere.
-                _, first, back = np.unique(around.view(f"V{CONTEXT + 2}").ravel(), return_index=True, return_inverse=True)
-                copied = ids[rows[first[back]]] < ids[rows]
-                row, start, end = _spans(rows[copied], starts[copied], _inside(around[copied]))
-                yield pd.DataFrame({"part": ids[row] % parts, "key": ids[row], "text_key": text_keys[row], "start": start, "end": end, "context": None})
-                rows, starts, grams, around = (x[~copied] for x in (rows, starts, grams, around))
                 apart = dealt[np.searchsorted(dealt, _slot(grams))] == _slot(grams)
-                part = np.where(apart, (ids[rows] + starts) % parts, (grams % np.uint64(parts)).astype(np.int64))
-                yield pd.DataFrame({"part": part, "key": ids[rows], "text_key": text_keys[rows],
-                                    "start": starts, "end": np.where(apart, -1, 0), "context": [x.tobytes() for x in around]})
+                part = np.where(apart, (ids[rows] + starts) % parts, (grams % np.uint64(parts)).astype(np.int64)) * 2 + apart
+                order = np.argsort(part, kind="stable")
+                used, cuts = np.unique(part[order], return_index=True)
+                pieces = [order[a:b] for a, b in zip(cuts, np.r_[cuts[1:], len(order)])]
+                yield pd.DataFrame({"part": used // 2, "key": None, "text_key": None, "start": [len(x) for x in pieces], "end": used % 2, "data": [
+                    packed(grams[x], ids[rows[x]], text_keys[rows[x]].astype("i4"), starts[x].astype("i4"), around[x]) for x in pieces]})
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        ready = pdf[pdf["context"].isna()]
-        apart = pdf[pdf["context"].notna() & (pdf["end"] == -1)]
-        pdf = pdf[pdf["context"].notna() & (pdf["end"] != -1)]
-        around = np.frombuffer(b"".join(pdf["context"]), np.uint8).reshape(-1, CONTEXT + 2)
-        found = earlier_strings(around, pdf["key"].to_numpy()) if len(pdf) else np.empty((0, 1), bool)
-        row, start, end = _spans(np.arange(len(pdf)), pdf["start"].to_numpy(), found)
-        made = pd.DataFrame({"key": pdf["key"].to_numpy()[row], "text_key": pdf["text_key"].to_numpy()[row], "start": start, "end": end})
-        made = pd.concat([ready[list(made)].astype("int64"), made]).assign(part=0, context=None)
-        return pd.concat([made, apart]) if len(apart) else made
+        ready = pdf["data"].isna()
+        apart = ~ready & (pdf["end"] == 1)
+        grams, keys, text_keys, starts, around = unpacked(pdf["data"][~ready & ~apart], PLACED)
+        found = _compared(around.view(np.uint8).reshape(-1, CONTEXT + 2), keys, grams)
+        row, start, end = _spans(np.arange(len(keys)), starts, found)
+        return pd.concat([pdf[ready | apart], spans_of(keys[row], text_keys[row], start, end)])
 
     schema = "key long, text_key int, start long, end long"
-    whole = f"part long, {schema}, context binary"
+    whole = f"part long, {schema}, data binary"
     found = texts.mapInPandas(contexts, whole).groupBy("part").applyInPandas(compare, whole)
     if len(slots):
-        found = found.checkpoint()
-        apart = _spans_of_common(found.where("context is not null"), schema)
-        found = found.where("context is null").select(*apart.columns).unionAll(apart)
+        found = stored(found)
+        apart = _spans_of_common(found.where("data is not null"), schema)
+        found = found.where("data is null").select(*apart.columns).unionAll(apart)
     return (found.groupBy("key", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")).withColumnRenamed("key", key))
 
 
