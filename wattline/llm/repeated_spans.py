@@ -36,7 +36,8 @@ LOT = 3000  # contexts whose suffixes are sorted at a time, if no anchor has mor
 TEXT_BITS = 1 << 26  # the filter of first texts takes 8 MB
 COMMON = 5000  # contexts from which on an anchor's are dealt over tasks
 FEW = 8  # a task tells the number of an anchor's contexts from so many on, so counts are at most so many times too small
-STRINGS = 1_000_000  # strings of common anchors that a task compares at a time, about
+SPREAD = 8  # times as many groups for contexts of common anchors, whose strings are listed one by one
+STRINGS = 500_000  # strings of common anchors that a task compares at a time, about
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -237,7 +238,7 @@ def _compared(around: np.ndarray, keys: np.ndarray, grams: np.ndarray) -> np.nda
 
 
 def _mixed(around: np.ndarray) -> np.ndarray:
-    """One hash of each context, to bring equal ones together."""
+    """One hash of each row, to bring equal ones together."""
     out = np.zeros(len(around), np.uint64)
     for column in around.T:
         out = out * np.uint64(_FACTOR) + column + np.uint64(1)
@@ -263,17 +264,14 @@ def unpacked(values, types: tuple[str, ...]) -> list[np.ndarray]:
 
 
 def _spans(rows: np.ndarray, starts: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, start, end) of what the found strings of each context cover, one span for each run."""
-    row, offset = np.nonzero(found)
-    if not len(row):
-        return row, row, row
-    new = np.r_[True, (row[1:] != row[:-1]) | (offset[1:] > offset[:-1] + LENGTH)]
-    last = np.r_[np.flatnonzero(new)[1:] - 1, len(row) - 1]
-    return rows[row[new]], starts[row[new]] + offset[new], starts[row[new]] + offset[last] + LENGTH
+    """(row, start, end) of what the found strings of each context cover. It is one span: all of them hold the anchor."""
+    row = np.flatnonzero(found.any(axis=1))
+    found = found[row]
+    return rows[row], starts[row] + found.argmax(axis=1), starts[row] + REACH - found[:, ::-1].argmax(axis=1) + LENGTH
 
 
 STRING = ("u8", "i8", f"V{LENGTH}")  # hash, key, bytes
-PLACED = ("u8", "i8", "i4", "i4", f"V{CONTEXT + 2}")  # anchor, key, hash of the text, start, context
+PLACED = ("i8", "i4", "i4", f"V{CONTEXT + 2}")  # key, hash of the text, start, context
 
 
 def _least_keys(hashes: np.ndarray, keys: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -302,12 +300,14 @@ def _spans_of_common(contexts: DataFrame, schema: str) -> DataFrame:
     ranges = (contexts.agg(F.sum("start")).first()[0] or 0) * (REACH + 1) // STRINGS + 16
 
     def placed(pdf: pd.DataFrame):
-        _, keys, text_keys, starts, around = unpacked(pdf["data"], PLACED)
+        keys, text_keys, starts, around = unpacked(pdf["data"], PLACED)
         return keys, text_keys, starts, around.view(np.uint8).reshape(-1, CONTEXT + 2)
 
     def ask(pdf: pd.DataFrame) -> pd.DataFrame:
         keys, _, _, around = placed(pdf)
-        strings = _strings(around, keys)[1]
+        order = np.lexsort((keys, _mixed(around)))
+        chosen = order[np.r_[True, (around[order[1:]] != around[order[:-1]]).any(axis=1)][:len(order)]]
+        strings = _strings(around[chosen], keys[chosen])[1]  # of the smallest key of each different context
         strings = [x[_least_keys(*strings)[1]] for x in strings]
         at = ((strings[0] * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
         order = np.argsort(at, kind="stable")
@@ -385,7 +385,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
             ends = np.array([len(_bytes(t)) for t in copies["text"]], np.int64)
             yield spans_of(copies["key"].to_numpy(), copies["text_key"].to_numpy(), 0, ends)[ends >= LENGTH]
             whole = whole[new].sort_values("key")
-            for _, pdf in whole.groupby(whole["text"].str.len().cumsum() // PART_BYTES):
+            for _, pdf in whole.groupby(whole["text"].str.len().cumsum() // (PART_BYTES // 2)):
                 rows, starts, grams, around = [], [], [], []
                 for row, t in enumerate(pdf["text"]):
                     codes = _bytes(t)
@@ -406,18 +406,19 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                 rows, starts, grams, around = map(np.concatenate, (rows, starts, grams, around))
                 ids, text_keys = pdf["key"].to_numpy(), pdf["text_key"].to_numpy()
                 apart = dealt[np.searchsorted(dealt, _slot(grams))] == _slot(grams)
-                part = np.where(apart, (ids[rows] + starts) % parts, (grams % np.uint64(parts)).astype(np.int64)) * 2 + apart
+                part = np.where(apart, (ids[rows] + starts) % (SPREAD * parts), (grams % np.uint64(parts)).astype(np.int64)) * 2 + apart
                 order = np.argsort(part, kind="stable")
                 used, cuts = np.unique(part[order], return_index=True)
                 pieces = [order[a:b] for a, b in zip(cuts, np.r_[cuts[1:], len(order)])]
                 yield pd.DataFrame({"part": used // 2, "key": None, "text_key": None, "start": [len(x) for x in pieces], "end": used % 2, "data": [
-                    packed(grams[x], ids[rows[x]], text_keys[rows[x]].astype("i4"), starts[x].astype("i4"), around[x]) for x in pieces]})
+                    packed(ids[rows[x]], text_keys[rows[x]].astype("i4"), starts[x].astype("i4"), around[x]) for x in pieces]})
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         ready = pdf["data"].isna()
         apart = ~ready & (pdf["end"] == 1)
-        grams, keys, text_keys, starts, around = unpacked(pdf["data"][~ready & ~apart], PLACED)
-        found = _compared(around.view(np.uint8).reshape(-1, CONTEXT + 2), keys, grams)
+        keys, text_keys, starts, around = unpacked(pdf["data"][~ready & ~apart], PLACED)
+        around = around.view(np.uint8).reshape(-1, CONTEXT + 2)
+        found = _compared(around, keys, _mixed(around[:, REACH:REACH + GRAM]))
         row, start, end = _spans(np.arange(len(keys)), starts, found)
         return pd.concat([pdf[ready | apart], spans_of(keys[row], text_keys[row], start, end)])
 
@@ -428,7 +429,9 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
         found = stored(found)
         apart = _spans_of_common(found.where("data is not null"), schema)
         found = found.where("data is null").select(*apart.columns).unionAll(apart)
-    return (found.groupBy("key", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")).withColumnRenamed("key", key))
+    both = F.shiftleft("start", 32).bitwiseOR(F.col("end"))  # one number for each span, as these are shuffled
+    return (found.groupBy("key", "text_key").agg(F.collect_set(both).alias("spans")).select(F.col("key").alias(key), "text_key", F.transform(
+        "spans", lambda x: F.struct(F.shiftright(x, 32).alias("start"), x.bitwiseAND(F.lit(2**32 - 1)).alias("end"))).alias("spans")))
 
 
 def remove_spans(documents: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
