@@ -1,6 +1,10 @@
 import random
 
-from wattline.llm.repeated_spans import LENGTH, remove_spans, repeated_spans, shared_anchor_filter
+import numpy as np
+import pytest
+
+import wattline.llm.repeated_spans as repeated_spans_module
+from wattline.llm.repeated_spans import CONTEXT, LENGTH, earlier_strings, remove_spans, repeated_spans, shared_anchor_filter
 
 
 def brute_force(rows):
@@ -44,3 +48,20 @@ def test_contexts_of_a_common_passage_are_dealt_over_tasks(spark):
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert remove_spans(documents, repeated_spans(documents)).count() == 0
+
+
+@pytest.mark.parametrize("factor", [repeated_spans_module._FACTOR, 1])  # with 1, permuted bytes have one hash
+def test_suffixes_are_sorted_right_in_spite_of_collisions(monkeypatch, factor):
+    monkeypatch.setattr(repeated_spans_module, "_FACTOR", factor)
+    rng = np.random.RandomState(1)
+    for rows in (1, 2, 60, 300):
+        passages = rng.randint(0, 2, (5, CONTEXT + 2))
+        contexts = (passages[rng.randint(0, 5, rows)] ^ (rng.rand(rows, CONTEXT + 2) < 0.02)).astype(np.uint8)
+        contexts[:, -2:] = 0
+        keys, groups = rng.randint(-5, 60, rows), np.sort(rng.randint(0, 4, rows))
+        found, least = earlier_strings(contexts, keys, groups), {}
+        strings = [[(g, o, c[o:o + LENGTH].tobytes()) for o in range(found.shape[1])] for g, c in zip(groups, contexts)]
+        for key, line in zip(keys, strings):
+            for string in line:
+                least[string] = min(key, least.get(string, key))
+        assert found.tolist() == [[bool(least[string] < key) for string in line] for key, line in zip(keys, strings)]
