@@ -65,3 +65,16 @@ def test_suffixes_are_sorted_right_in_spite_of_collisions(monkeypatch, factor):
             for string in line:
                 least[string] = min(key, least.get(string, key))
         assert found.tolist() == [[bool(least[string] < key) for string in line] for key, line in zip(keys, strings)]
+
+
+def test_anchor_filter_grows_with_the_texts(spark, monkeypatch):
+    random.seed(3)
+    line = lambda n: "".join(random.choice("abcdefgh é") for _ in range(n))
+    passage = line(200)
+    rows = [(i, line(90) + passage[i:] + line(90)) for i in range(20)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    sizes = [len(shared_anchor_filter(documents, doublings=n)[0]) for n in (0, 2)]
+    assert sizes[1] == 4 * sizes[0]
+    monkeypatch.setattr(repeated_spans_module, "FILTER_BYTES", 1000)
+    found = remove_spans(documents, repeated_spans(documents)).collect()
+    assert sorted(((r.doc_id, bytes(r.kept)) for r in found), key=str) == brute_force(rows)

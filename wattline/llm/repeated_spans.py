@@ -10,8 +10,8 @@ An anchor within a very common passage has too many contexts for one task. These
 out evenly; each task sends every different string once, with its smallest key, and learns which of them
 have a smaller key elsewhere.
 
-Two filters of fixed size tell tasks which anchors are shared and which texts are copies. Where they fill up
-they let more through, which costs time but changes no result.
+Two filters tell tasks which anchors are shared and which texts are copies. Where they fill up they let more
+through, which costs time but changes no result; so the first one grows with the texts, up to a bound.
 """
 
 from __future__ import annotations
@@ -30,13 +30,16 @@ GRAM = 24
 REACH = LENGTH - GRAM  # bytes that a string may begin before its anchor
 CONTEXT = REACH + LENGTH
 SEGMENTS = 64
-SEGMENT_BITS = 1 << 22  # the filter takes 32 MB
+SEGMENT_BITS = 1 << 22  # the filter takes 32 MB, or up to four times as much for texts of more than FILTER_BYTES
+FILTER_BYTES = 1 << 31
 PART_BYTES = 16_000_000  # text whose contexts form one group, about
 LOT = 3000  # contexts whose suffixes are sorted at a time, if no anchor has more
 TEXT_BITS = 1 << 26  # the filter of first texts takes 8 MB
 COMMON = 5000  # contexts from which on an anchor's are dealt over tasks
 FEW = 8  # a task tells the number of an anchor's contexts from so many on, so counts are at most so many times too small
-SPREAD = 8  # times as many groups for contexts of common anchors, whose strings are listed one by one
+SPREAD = 8  # times as many groups for contexts of common anchors, as long as their number isn't known
+DEALT = 2000  # neighbouring contexts of common anchors that stay together when these are dealt out
+TOGETHER = 8000  # contexts of common anchors whose strings a task lists at a time, about
 STRINGS = 500_000  # strings of common anchors that a task compares at a time, about
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -84,17 +87,20 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def _bit(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - 28)).astype(np.int64)  # 64 segments of 2**22 bits
+def _bit(grams: np.ndarray, doublings: int = 0) -> np.ndarray:
+    return (grams >> np.uint64(64 - 28 - doublings)).astype(np.int64)  # 64 segments of 2**22 bits or more
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
     return grams >> np.uint64(26)
 
 
-def shared_anchor_filter(texts: DataFrame, common: int = COMMON, chosen=iter) -> tuple[np.ndarray, np.ndarray]:
+def shared_anchor_filter(texts: DataFrame, common: int = COMMON, chosen=iter, doublings: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Bits of the anchors that several rows of the column ``text`` hold, and the sorted slots (first 38 bits) of
-    those with about ``common`` contexts or more. ``chosen`` picks the rows that count from a task's batches. Each task sends an anchor once, with whether it has met it in two texts."""
+    those with about ``common`` contexts or more. ``chosen`` picks the rows that count from a task's batches; ``doublings`` of the
+    filter's size, ten at most, keep it sparse. Each task sends an anchor once, with whether it has met it in two texts."""
+    segment_bits = SEGMENT_BITS << doublings
+
     def run(batches):
         for pdf in chosen(batches):
             found = [np.unique(_slot(anchors(_bytes(t))[1]), return_counts=True) for t in pdf["text"]]
@@ -115,8 +121,8 @@ def shared_anchor_filter(texts: DataFrame, common: int = COMMON, chosen=iter) ->
     def meet(pdf: pd.DataFrame) -> pd.DataFrame:
         slots = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for c in ("slots", "twice") for x in pdf[c]]))
         shared = slots[1:][slots[1:] == slots[:-1]]
-        bits = np.zeros(SEGMENT_BITS, np.uint8)
-        bits[shared >> np.uint32(10)] = 1
+        bits = np.zeros(segment_bits, np.uint8)
+        bits[shared >> np.uint32(10 - doublings)] = 1
         first = np.flatnonzero(np.r_[True, slots[1:] != slots[:-1]][:len(slots)])
         different, contexts = slots[first], np.diff(np.r_[first, len(slots)])
         often, n = np.frombuffer(b"".join(pdf["often"]), np.uint32), np.frombuffer(b"".join(pdf["contexts"]), np.int64)
@@ -126,7 +132,7 @@ def shared_anchor_filter(texts: DataFrame, common: int = COMMON, chosen=iter) ->
 
     made = (texts.mapInPandas(run, "segment int, slots binary, twice binary, often binary, contexts binary")
             .groupBy("segment").applyInPandas(meet, "segment int, bits binary, common binary").collect())
-    bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
+    bits = np.zeros((SEGMENTS, segment_bits // 8), np.uint8)
     for row in made:
         bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
     slots = [np.frombuffer(row["common"], np.uint32) + (np.uint64(row["segment"]) << np.uint64(32)) for row in made]
@@ -296,8 +302,11 @@ def _strings(around: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, list[np.
 
 
 def _spans_of_common(contexts: DataFrame, schema: str) -> DataFrame:
-    """Spans of a stored table of packed contexts of common anchors, which lie in even parts."""
-    ranges = (contexts.agg(F.sum("start")).first()[0] or 0) * (REACH + 1) // STRINGS + 16
+    """Spans of a stored table of packed contexts of common anchors, which lie in even parts. These are joined to
+    about TOGETHER contexts each: every part sends strings to every range, so many small ones would mean very many pieces."""
+    total = contexts.agg(F.sum("start")).first()[0] or 0
+    ranges = total * (REACH + 1) // STRINGS + 16
+    contexts = contexts.withColumn("part", F.pmod("part", F.lit(total // TOGETHER + 1)))
 
     def placed(pdf: pd.DataFrame):
         keys, text_keys, starts, around = unpacked(pdf["data"], PLACED)
@@ -371,7 +380,8 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
         for pdf in batches:
             yield pdf.loc[is_first(pdf["bit"]), ["text"]]
 
-    held_by_several, slots = shared_anchor_filter(texts.select("text", "bit"), common, without_copies)
+    doublings = min(2, (size // FILTER_BYTES).bit_length())
+    held_by_several, slots = shared_anchor_filter(texts.select("text", "bit"), common, without_copies, doublings)
     shared = context.broadcast((held_by_several, np.append(slots, np.uint64(2**64 - 1))))
 
     def spans_of(keys, text_keys, start, end) -> pd.DataFrame:
@@ -390,7 +400,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                 for row, t in enumerate(pdf["text"]):
                     codes = _bytes(t)
                     places, hashes = anchors(codes)
-                    bit = _bit(hashes)
+                    bit = _bit(hashes, doublings)
                     held = (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
                     if held.any():
                         places = places[held]
@@ -406,7 +416,8 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                 rows, starts, grams, around = map(np.concatenate, (rows, starts, grams, around))
                 ids, text_keys = pdf["key"].to_numpy(), pdf["text_key"].to_numpy()
                 apart = dealt[np.searchsorted(dealt, _slot(grams))] == _slot(grams)
-                part = np.where(apart, (ids[rows] + starts) % (SPREAD * parts), (grams % np.uint64(parts)).astype(np.int64)) * 2 + apart
+                lot = (ids[0] + np.cumsum(apart) // DEALT).astype(np.uint64) * np.uint64(_FACTOR) >> np.uint64(32)
+                part = (np.where(apart, lot % np.uint64(SPREAD * parts), grams % np.uint64(parts)) * np.uint64(2)).astype(np.int64) + apart
                 order = np.argsort(part, kind="stable")
                 used, cuts = np.unique(part[order], return_index=True)
                 pieces = [order[a:b] for a, b in zip(cuts, np.r_[cuts[1:], len(order)])]
