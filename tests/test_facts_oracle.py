@@ -65,3 +65,12 @@ def test_merge_null_safety(spark):
     assert safe.value == 1.0 and safe.date_modified == run
     plain = merge_upsert(target, batch, ["provider"], run, null_safe=False).collect()[0]
     assert plain.value is None and plain.date_modified is None
+
+
+def test_large_batch_is_not_broadcast(spark):
+    store = spark.sql("SELECT 'a' AS code, 1D AS value, true AS original, TIMESTAMP_NTZ '2024-01-01' AS date_created, "
+                      "CAST(NULL AS TIMESTAMP_NTZ) AS date_modified")
+    batch = spark.range(300_000).selectExpr("CAST(id AS STRING) AS code", "2D AS value", "true AS original")
+    merged = merge_upsert(store, batch, ["code"], FX.RUN_TS)
+    assert "broadcast" not in merged._jdf.queryExecution().analyzed().toString()
+    assert merged.count() == 300_001
