@@ -4,6 +4,7 @@ import datetime as dt
 
 from wattline.plans import manifest, readings, series
 from wattline.sinks import tables as sinks
+from wattline.streaming import loads
 
 
 def test_second_landed_load_adds_no_rows(spark, data_dir, tmp_path):
@@ -29,3 +30,13 @@ def test_entities_of_series_facts_are_in_the_dimension(spark, data_dir, tmp_path
     before = sinks.read_current(spark, facts).count()
     series.run_bulk_series_load(spark, data_dir, facts, entities, loaded)
     assert sinks.read_current(spark, facts).count() == before and sinks.read_current(spark, entities).count() == known.count()
+
+
+def test_clean_table_reads_as_empty_while_every_file_is_quarantined(spark, tmp_path):
+    clean, bad = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    row = (1, dt.datetime(2024, 1, 1), None, None, "A", "f1", dt.datetime(2024, 1, 2))  # no output: the file is bad
+    batch = spark.createDataFrame([row], loads.PLANT_READINGS)
+    loads.drop_folder_batch(spark.createDataFrame([(1,)], "plant_id long"), clean, bad)(batch, 0)
+    found = loads.read_appended(spark, clean, loads.PLANT_READINGS)
+    assert found.count() == 0 and found.columns == loads.READING_COLUMNS
+    assert loads.read_appended(spark, bad, loads.PLANT_READINGS).count() == 1

@@ -76,9 +76,11 @@ def start_drop_folder(stream: DataFrame, plants: DataFrame, clean_table: str, qu
     return _start(stream, drop_folder_batch(plants, clean_table, quarantine_table), checkpoint, available_now)
 
 
-def read_appended(spark: SparkSession, table: str) -> DataFrame:
-    """Rows of a batch-keyed append table without the batch and date columns."""
-    return spark.read.parquet(table).drop("batch_id", "reading_date")
+def read_appended(spark: SparkSession, table: str, schema=None) -> DataFrame:
+    """Rows of a batch-keyed append table without the batch and date columns. With ``schema``, a table
+    to which no batch has added a row yet reads as empty."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table).drop("batch_id", "reading_date")
 
 
 # --- keyed latest-vintage target ----------------------------------------------------------------
