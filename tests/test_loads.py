@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from wattline.plans import manifest, readings, series
+from wattline.plans import facts, manifest, readings, series
 from wattline.sinks import tables as sinks
 from wattline.streaming import loads
 
@@ -40,3 +40,10 @@ def test_clean_table_reads_as_empty_while_every_file_is_quarantined(spark, tmp_p
     found = loads.read_appended(spark, clean, loads.PLANT_READINGS)
     assert found.count() == 0 and found.columns == loads.READING_COLUMNS
     assert loads.read_appended(spark, bad, loads.PLANT_READINGS).count() == 1
+
+
+def test_compaction_deals_many_rows_over_files(spark, tmp_path):
+    rows = spark.range(1_500_000)
+    facts.compact(rows, str(tmp_path / "table"), ["id"])
+    assert len(list((tmp_path / "table").rglob("part-*.parquet"))) == 2
+    assert sinks.read_current(spark, str(tmp_path / "table")).distinct().count() == 1_500_000
