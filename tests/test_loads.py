@@ -42,6 +42,15 @@ def test_clean_table_reads_as_empty_while_every_file_is_quarantined(spark, tmp_p
     assert loads.read_appended(spark, bad, loads.PLANT_READINGS).count() == 1
 
 
+def test_late_rows_are_merged_into_the_table_without_a_copy_of_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", None)
+    table, day = str(tmp_path / "latest"), dt.datetime(2024, 1, 1)
+    for number, (plant, mw, fetched) in enumerate([(1, 5.0, 2), (2, 6.0, 2), (1, 7.0, 3), (2, 8.0, 1)]):
+        row = (plant, day, mw, None, "A", f"f{number}", dt.datetime(2024, 1, fetched))
+        loads.upsert_latest_batch(table)(spark.createDataFrame([row], loads.PLANT_READINGS), number)
+    assert sorted((r.plant_id, r.mw) for r in loads.read_latest(spark, table).collect()) == [(1, 7.0), (2, 6.0)]
+
+
 def test_compaction_deals_many_rows_over_files(spark, tmp_path):
     rows = spark.range(1_500_000)
     facts.compact(rows, str(tmp_path / "table"), ["id"])

@@ -102,8 +102,8 @@ def upsert_latest_batch(target_table: str):
         if _exists(spark, target_table):
             stored = spark.read.schema(incoming.schema).parquet(target_table)
             merged = merged.unionByName(_touched(stored, dates, "reading_date"))
-        latest = V.latest_vintage(merged).checkpoint()  # cut lineage: the target is read and overwritten
-        sinks.overwrite_partitions(latest, target_table, ["reading_date"])
+        # The target is read and overwritten in one job: partitions are replaced only once all new ones are written.
+        sinks.overwrite_partitions(V.latest_vintage(merged), target_table, ["reading_date"])
 
     return run
 
@@ -174,7 +174,7 @@ def generation_mix_batch(register: DataFrame, latest_table: str, mix_table: str,
         markers = utc_days.select(F.lit(None).cast("string").alias("country"), F.lit(None).cast("string").alias("product"),
                                   F.lit(None).cast("timestamp_ntz").alias("utc_hour"), F.lit(None).cast("double").alias("value"),
                                   "utc_date")
-        out = totals.select("country", "product", "utc_hour", "value", "utc_date").unionByName(markers).checkpoint()
+        out = totals.select("country", "product", "utc_hour", "value", "utc_date").unionByName(markers)
         sinks.overwrite_partitions(out, mix_table, ["utc_date"])
 
     return run
