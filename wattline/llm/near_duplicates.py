@@ -29,6 +29,7 @@ BAND_ROWS = 4  # 32 bands: a pair at similarity 0.8 is missed once in twenty mil
 MANTISSA_BITS = 9
 CELL_ROWS = 4000  # texts of one bucket that a task compares at a time
 SMALL_BUCKET = 200  # buckets of at most so many texts are compared many at a time
+TEXTS = 1000  # texts whose shingle sets a task holds at a time
 LOT_ROWS = 20_000  # texts in such a lot of small buckets, about
 BROADCAST_NODES = 250_000  # of three numbers each, some 16 MB in a hash table
 
@@ -82,7 +83,7 @@ def sketch(documents: DataFrame, key: str, text: str, words: int) -> DataFrame:
     """``key``, ``seen`` (a hash of the text), ``size`` of the shingle set, ``node`` (a 64-bit hash of
     the set; null for an empty one) and ``registers`` of every text."""
     def run(batches):
-        for pdf in batches:
+        for pdf in _slices(batches):
             sets = [shingle_set(t, words) for t in pdf["text"]]
             yield pd.DataFrame({
                 "key": pdf["key"], "seen": pdf["seen"], "size": [len(s) for s in sets],
@@ -94,6 +95,12 @@ def sketch(documents: DataFrame, key: str, text: str, words: int) -> DataFrame:
         run, f"key {kind}, seen long, size long, node long, registers binary")
 
 
+def _slices(batches):
+    for pdf in batches:
+        for start in range(0, len(pdf), TEXTS):
+            yield pdf.iloc[start:start + TEXTS]
+
+
 def _node(hashes: np.ndarray) -> int:
     from xxhash import xxh3_64_intdigest
 
@@ -108,12 +115,12 @@ def _sets(asked: DataFrame, nodes: DataFrame, documents: DataFrame, key: str, te
         asked = F.broadcast(asked)
     source = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(text).alias("_seen"))
 
-    @F.pandas_udf("array<long>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shingle_set(t, words).view(np.int64))
+    def shingles(batches):
+        for pdf in _slices(batches):
+            yield pd.DataFrame({"node": pdf["node"], "set": [shingle_set(t, words).view(np.int64) for t in pdf["_text"]]})
 
     same = source["_key"].eqNullSafe(asked["_key"]) & (source["_seen"] == asked["_seen"])
-    return stored(source.join(asked, same).select("node", shingles("_text").alias("set")).dropDuplicates(["node"]))
+    return stored(source.join(asked, same).select("node", "_text").mapInPandas(shingles, "node long, set array<long>").dropDuplicates(["node"]))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
